@@ -61,9 +61,9 @@ def error_lines(key, value):
     return value.contains("ERROR")
 
 
-def arrow_joiner(order, address):
-    """Example caller joiner: ``<order> -> <ADDRESS>``."""
-    return F.concat(order, F.lit(" -> "), F.upper(address))
+def ship_to_joiner(order, address):
+    """Example caller joiner: ``<order> | ship to <address>``."""
+    return F.concat(order, F.lit(" | ship to "), address)
 
 
 def _all_records(spark: SparkSession, sf_dir: str, topics=RECORD_TOPICS) -> DataFrame:
@@ -270,7 +270,7 @@ def order_join_incremental(spark: SparkSession, sf_dir: str, since: str = DEFAUL
     )
 
 
-def custom_joiner_join(spark: SparkSession, sf_dir: str, joiner=arrow_joiner) -> DataFrame:
+def custom_joiner_join(spark: SparkSession, sf_dir: str, joiner=ship_to_joiner) -> DataFrame:
     """The enrichment with a caller's joiner."""
     orders, addresses = _orders_addresses(spark, sf_dir)
     return stream_table_join(orders, addresses, joiner=joiner, topic=None)
