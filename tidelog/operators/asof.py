@@ -84,6 +84,8 @@ def asof_lookup(
     )
     pr = pr_all.where(F.col("_k").isNotNull())
 
+    rows = ch.unionByName(pr)
+
     # Level 1: carry the last change forward inside each (key, bucket).
     w1 = (
         Window.partitionBy("_k", "_b")
@@ -91,28 +93,24 @@ def asof_lookup(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     level1 = (
-        ch.unionByName(pr)
-        .withColumn("_in_bucket", F.last("_cv", ignorenulls=True).over(w1))
+        rows.withColumn("_in_bucket", F.last("_cv", ignorenulls=True).over(w1))
         .where(F.col("_side") == 1)
         .select("_k", "_b", "_p", "_in_bucket")
     )
 
-    # Level 2: per key, the last change of all earlier buckets.
-    bucket_last = ch.groupBy("_k", "_b").agg(
-        F.max_by("_cv", F.struct("_t", "_o")).alias("_cv")
-    ).select("_k", "_b", F.lit(1).alias("_tag"), "_cv")
-    probe_buckets = pr.select("_k", "_b").distinct().select(
-        "_k", "_b", F.lit(0).alias("_tag"), F.lit(None).cast(ch.schema["_cv"].dataType).alias("_cv")
-    )
-    w2 = (
-        Window.partitionBy("_k")
-        .orderBy("_b", "_tag")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Level 2: one row per (key, bucket) with its last change and whether it
+    # holds probes; per key, each probe bucket takes the last change of the
+    # buckets before it. This branch reads only the narrow columns (the
+    # effective-time stages below are shared with level 1) and folds each
+    # bucket map-side before its shuffle.
+    summary = rows.groupBy("_k", "_b").agg(
+        F.max_by("_cv", F.when(F.col("_side") == 0, F.struct("_t", "_o"))).alias("_last"),
+        F.max("_side").alias("_probes"),
     )
+    w2 = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     start = (
-        bucket_last.unionByName(probe_buckets)
-        .withColumn("_before", F.last("_cv", ignorenulls=True).over(w2))
-        .where(F.col("_tag") == 0)
+        summary.withColumn("_before", F.last("_last", ignorenulls=True).over(w2))
+        .where(F.col("_probes") > 0)
         .select("_k", "_b", "_before")
     )
 
