@@ -95,3 +95,30 @@ def test_join_stream_equals_batch_across_batches_and_restarts(spark, tmp_path):
     got = spark.read.parquet(out).collect()
     assert {r.offset: r.value for r in got} == EXPECTED
     assert len(got) == len(EXPECTED)
+
+
+def test_join_key_batch_orders_ties_and_deletes():
+    import pandas as pd
+
+    from tidelog.streaming.join import ADDRESS, ORDER, join_key_batch
+
+    t = pd.to_datetime(["1970-01-01 00:00:30"] * 3 + ["1970-01-01 00:00:50", "1970-01-01 00:01:00"])
+    pdf = pd.DataFrame(
+        {
+            "side": [ORDER, ADDRESS, ORDER, ADDRESS, ORDER],
+            "key": ["a"] * 5,
+            "value": ["lamp", "Busan", "pen", None, "cup"],
+            "partition": [0] * 5,
+            "offset": [2, 1, 0, 2, 3],
+            "timestamp": t,
+            "effective_ts": t,
+        }
+    )
+    out, after = join_key_batch(pdf, "Seoul")
+    # At equal effective time the address goes first, so both orders see Busan; the delete then hides it.
+    assert sorted(zip(out["offset"], out["value"])) == [(0, "pen send to Busan"), (2, "lamp send to Busan")]
+    assert after is None
+    out, after = join_key_batch(pdf.iloc[[0, 2]], "Seoul")
+    assert sorted(out["value"]) == ["lamp send to Seoul", "pen send to Seoul"]
+    # No address record in the batch: the state is left as it is.
+    assert after not in (None, "Seoul")

@@ -7,10 +7,11 @@ is built from two keyed stateful processors in one plan:
 1. ``EffectiveTimeProcessor``, keyed by (side, partition): sorts the batch's
    records of one topic partition by offset and stamps each with the running
    maximum timestamp, carried across batches in state;
-2. ``AddressJoinProcessor``, keyed by the record key: orders the key's records
-   by (effective time, address before order, offset), carries the address
-   forward from state, emits matched orders and saves the last address
-   (a delete clears it).
+2. ``AddressJoinProcessor``, keyed by the record key: orders the key's
+   records by (effective time, address before order, offset), carries the
+   address forward from state, emits matched orders and saves the last
+   address (a delete clears it). The per-key work is :func:`join_key_batch`,
+   plain numpy over the key's rows.
 
 Copies are dropped first by a keyed dedup over (side, partition, offset).
 The result equals the batch join when records arrive in batches of ascending
@@ -43,30 +44,82 @@ JOINED_SCHEMA = "key string, value string, partition int, offset long, timestamp
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _one_frame(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    chunks = list(chunks)
+    return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+
+
+def _as_int64(col: pd.Series) -> np.ndarray:
+    """Timestamps (as Spark hands them to pandas: naive, session time zone) as int64."""
+    return col.to_numpy(dtype="datetime64[ns]").view("int64")
+
+
 class EffectiveTimeProcessor(StatefulProcessor):
-    """Running max timestamp of one topic partition, across batches."""
+    """Running max timestamp of one topic partition, across batches.
+
+    The state is the partition's largest timestamp so far, as int64
+    nanoseconds in the session time zone's wall clock (how pandas sees
+    Spark timestamps).
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.max_ts = handle.getValueState("max_ts", "max_ts timestamp")
+        self.max_ts = handle.getValueState("max_ts", "max_ts long")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values("offset", kind="stable")
-        running = pdf["timestamp"].cummax()
+        pdf = _one_frame(rows)
+        order = np.argsort(pdf["offset"].to_numpy(), kind="stable")
+        pdf = pdf.iloc[order].reset_index(drop=True)
+        running = np.maximum.accumulate(_as_int64(pdf["timestamp"]))
         if self.max_ts.exists():
-            prior = pd.Timestamp(self.max_ts.get()[0])
-            if running.dt.tz is not None and prior.tzinfo is None:
-                prior = prior.tz_localize(running.dt.tz)
-            running = running.where(running > prior, prior)
-        pdf["effective_ts"] = running
-        self.max_ts.update((running.iloc[-1].to_pydatetime(),))
+            running = np.maximum(running, self.max_ts.get()[0])
+        self.max_ts.update((int(running[-1]),))
+        pdf["effective_ts"] = running.view("datetime64[ns]")
         yield pdf[["side", "key", "value", "partition", "offset", "timestamp", "effective_ts"]]
 
     def close(self) -> None:
         pass
 
 
+_UNCHANGED = object()
+
+
+def join_key_batch(pdf: pd.DataFrame, current: str | None, separator: str = SEND_TO):
+    """One key's records of one batch -> (joined orders or None, new address).
+
+    ``current`` is the key's address before the batch (None: none or
+    deleted). Rows go in order of (effective time, address before order,
+    offset); each order takes the last address before it, or ``current``.
+    The second result is the key's address after the batch, or
+    ``_UNCHANGED`` when the batch held no address record.
+    """
+    side = pdf["side"].to_numpy()
+    offset = pdf["offset"].to_numpy()
+    order = np.lexsort((offset, side, _as_int64(pdf["effective_ts"])))
+    side = side[order]
+    values = pdf["value"].to_numpy(dtype=object)[order]
+    is_address = side == ADDRESS
+    # Position of the last address record at or before each row (-1: none in this batch).
+    last = np.maximum.accumulate(np.where(is_address, np.arange(len(side)), -1))
+    carried = np.where(last >= 0, values[np.maximum(last, 0)], current)
+    hit = (~is_address) & pd.notna(values) & pd.notna(carried)
+    after = values[last[-1]] if is_address.any() else _UNCHANGED
+    if not hit.any():
+        return None, after
+    rows = order[hit]
+    out = pd.DataFrame(
+        {
+            "key": pdf["key"].to_numpy(dtype=object)[rows],
+            "value": [o + separator + a for o, a in zip(values[hit], carried[hit])],
+            "partition": pdf["partition"].to_numpy()[rows],
+            "offset": offset[rows],
+            "timestamp": pdf["timestamp"].to_numpy()[rows],
+        }
+    )
+    return out, after
+
+
 class AddressJoinProcessor(StatefulProcessor):
-    """Per key: the current address (state) and the orders it enriches."""
+    """Per key: the current address (value state) and the orders it enriches."""
 
     def __init__(self, separator: str = SEND_TO):
         self.separator = separator
@@ -75,28 +128,14 @@ class AddressJoinProcessor(StatefulProcessor):
         self.address = handle.getValueState("address", "value string")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(
-            ["effective_ts", "side", "offset"], kind="stable"
-        ).reset_index(drop=True)
-        is_address = (pdf["side"] == ADDRESS).to_numpy()
-        values = pdf["value"].to_numpy(dtype=object)
-        # Position of the last address record at or before each row (-1: none in this batch).
-        last = np.maximum.accumulate(np.where(is_address, np.arange(len(pdf)), -1))
-        have_state = self.address.exists()
-        state_value = self.address.get()[0] if have_state else None
-        carried = np.where(last >= 0, values[np.maximum(last, 0)], state_value)
-        orders = (~is_address) & pd.notna(pdf["value"]).to_numpy()
-        hit = orders & pd.notna(pd.Series(carried)).to_numpy()
-        if is_address.any():
-            final = values[last[-1]] if last[-1] >= 0 else None
-            if final is None:
-                self.address.clear()
-            else:
-                self.address.update((final,))
-        if hit.any():
-            out = pdf.loc[hit, ["key", "partition", "offset", "timestamp"]].copy()
-            out["value"] = [o + self.separator + a for o, a in zip(values[hit], carried[hit])]
-            yield out[["key", "value", "partition", "offset", "timestamp"]]
+        current = self.address.get()[0] if self.address.exists() else None
+        out, after = join_key_batch(_one_frame(rows), current, self.separator)
+        if after is None:
+            self.address.clear()
+        elif after is not _UNCHANGED:
+            self.address.update((after,))
+        if out is not None:
+            yield out
 
     def close(self) -> None:
         pass
