@@ -123,6 +123,8 @@ WHERE a."value" IS NOT NULL"""
 
 RECORD_DEDUP_SQL = _records("stream_log")
 
+STREAM_LOG_TEXT_SQL = _decoded("stream_log")
+
 STREAM_SOURCE_SQL = f'SELECT "key", "value", topic, "partition", "offset", "timestamp" FROM ({_decoded("stream_log")})'
 
 PARTITION_SCAN_SQL = (
@@ -215,10 +217,20 @@ TEST_CONSUMER_JOB_SQL = f"""
 WITH {_CONSUMER_READ}
 SELECT topic, "partition", "offset", {_audit_line()} AS line FROM rd"""
 
-TEST_CONSUMER_STREAMING_SQL = (
+TEST_AUDIT_LINES_SQL = (
     f'SELECT topic, "partition", "offset", {_audit_line()} AS line FROM ({_decoded("test_log")})'
 )
 
+RESUME_FROM_OFFSETS_SQL = f"""
+WITH {_CONSUMER_READ}
+SELECT "key", "value", topic, "partition", "offset", "timestamp" FROM rd"""
+
+OFFSETS_FOR_TIME_SQL = f"""
+SELECT topic, "partition",
+       coalesce(min(CASE WHEN "timestamp" >= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' THEN "offset" END),
+                max("offset") + 1) AS next_offset
+FROM ({_ALL_RECORDS}) GROUP BY ALL"""
+
 POSITIONS_MERGE_SQL = f"""
 WITH {_CONSUMER_READ},
 got AS (SELECT topic, "partition", max("offset") + 1 AS n FROM rd GROUP BY ALL)
@@ -317,11 +329,18 @@ REFERENCE_SQL = {
     "filter_stream_log_streaming": FILTER_STREAM_LOG_SQL,
     "changelog_table_streaming": ADDRESS_TABLE_SQL,
     "stream_table_join_streaming": ORDER_ADDRESS_JOIN_SQL,
-    "test_consumer_streaming": TEST_CONSUMER_STREAMING_SQL,
+    "test_consumer_streaming": TEST_AUDIT_LINES_SQL,
+    "record_audit_log": TEST_AUDIT_LINES_SQL,
+    "string_serde": STREAM_LOG_TEXT_SQL,
+    "stream_copy": COPY_STREAM_LOG_SQL,
+    "stream_filter": FILTER_STREAM_LOG_SQL,
+    "changelog_table": ADDRESS_TABLE_SQL,
+    "stream_table_join": ORDER_ADDRESS_JOIN_SQL,
+    "resume_from_offsets": RESUME_FROM_OFFSETS_SQL,
+    "offsets_for_time_query": OFFSETS_FOR_TIME_SQL,
     "copy_stream_log_job": COPY_STREAM_LOG_SQL,
     "filter_stream_log_job": FILTER_STREAM_LOG_SQL,
     "order_address_join_job": ORDER_ADDRESS_JOIN_SQL,
-    "order_address_join": ORDER_ADDRESS_JOIN_SQL,
     "test_consumer_job": TEST_CONSUMER_JOB_SQL,
     "address_table_job": ADDRESS_TABLE_SQL,
 }

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.operators.changelog import table_as_of, versions
-from tidelog.operators.join import late_order_mismatches, stream_table_join
+from tidelog.operators.changelog import latest_table, table_as_of, versions
+from tidelog.operators.join import late_order_mismatches, stream_table_join as join_orders
 from tidelog.operators.offsets import (
     committed_positions as fold_commits,
     consumer_lag as lag_of,
@@ -26,7 +26,7 @@ from tidelog.operators.offsets import (
     offsets_for_time,
     read_past_positions,
 )
-from tidelog.operators.records import filter_records
+from tidelog.operators.records import audit_records, copy_records, filter_by_length, filter_records
 from tidelog.plans import jobs
 from tidelog.plans.state import new_run_dir
 from tidelog.sources.envelope import RAW_SCHEMA, TEXT_COLUMNS, TEXT_COLUMNS_WITH_HEADERS
@@ -120,6 +120,32 @@ def string_encode(spark: SparkSession, sf_dir: str, topic: str = DEFAULT_TOPIC)
     return encode_records(text).select("partition", "offset", "key", "value")
 
 
+def string_serde(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole stream_log table as text records (headers kept)."""
+    return decode_records(dedup_records(read_topic(spark, sf_dir, "stream_log")), headers=True).select(
+        *TEXT_COLUMNS_WITH_HEADERS
+    )
+
+
+def stream_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stream_log record once, decoded, as topic stream_log_copy (no sink)."""
+    return copy_records(read_topic(spark, sf_dir, "stream_log"), "stream_log_copy").select(
+        *TEXT_COLUMNS_WITH_HEADERS
+    )
+
+
+def stream_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """stream_log records longer than five UTF-16 units, as topic stream_log_filter (no sink)."""
+    return filter_by_length(read_topic(spark, sf_dir, "stream_log"), "stream_log_filter").select(
+        *TEXT_COLUMNS_WITH_HEADERS
+    )
+
+
+def record_audit_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One audit line per record of topic test."""
+    return audit_records(read_topic(spark, sf_dir, "test"))
+
+
 def predicate_filter(spark: SparkSession, sf_dir: str, predicate=error_lines) -> DataFrame:
     """stream_log records for which a caller's predicate over key and value holds."""
     return filter_records(read_topic(spark, sf_dir, "stream_log"), predicate).select(*TEXT_COLUMNS)
@@ -161,6 +187,18 @@ def topic_subscribe(spark: SparkSession, sf_dir: str, group_id: str = DEFAULT_GR
     return open_stream(read_past_positions(records, positions, missing="latest")).select(*TEXT_COLUMNS)
 
 
+def resume_from_offsets(spark: SparkSession, sf_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
+    """Records of topic test at or past the group's positions (from the start where it has none)."""
+    positions = group_positions(read_commit_history(spark, sf_dir), group_id, ["test"])
+    read = read_past_positions(read_topic(spark, sf_dir, "test"), positions, missing="earliest")
+    return open_stream(read).select(*TEXT_COLUMNS)
+
+
+def offsets_for_time_query(spark: SparkSession, sf_dir: str, at: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per topic partition, the first offset whose record time is at or after ``at``."""
+    return offsets_for_time(_all_records(spark, sf_dir).select("topic", "partition", "offset", "timestamp"), at)
+
+
 def positions_merge(spark: SparkSession, sf_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """The group's positions saved after one consumer run over topic test."""
     _, positions = jobs.run_consumer(
@@ -230,6 +268,11 @@ def changelog_table_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
     return address_table_job(spark, sf_dir)
 
 
+def changelog_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest-value address table in one batch pass."""
+    return latest_table(read_topic(spark, sf_dir, "address"))
+
+
 def address_table_as_of(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The address table as it stood at a moment of effective time."""
     return table_as_of(read_topic(spark, sf_dir, "address"), as_of)
@@ -242,10 +285,10 @@ def address_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -- stream-table join ----------------------------------------------------------
 
-def order_address_join(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each order enriched with the address in force when it is processed."""
+def stream_table_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each order enriched with the address in force when it is processed (batch replay)."""
     orders, addresses = _orders_addresses(spark, sf_dir)
-    return stream_table_join(orders, addresses)
+    return join_orders(orders, addresses)
 
 
 def order_address_join_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -273,7 +316,7 @@ def order_join_incremental(spark: SparkSession, sf_dir: str, since: str = DEFAUL
 def custom_joiner_join(spark: SparkSession, sf_dir: str, joiner=ship_to_joiner) -> DataFrame:
     """The enrichment with a caller's joiner."""
     orders, addresses = _orders_addresses(spark, sf_dir)
-    return stream_table_join(orders, addresses, joiner=joiner, topic=None)
+    return join_orders(orders, addresses, joiner=joiner, topic=None)
 
 
 def unmatched_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
