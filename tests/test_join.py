@@ -133,3 +133,38 @@ def test_result_ignores_shuffle_partitions(spark):
         assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_hot_key_is_split_over_tasks(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from tidelog.operators.asof import asof_lookup
+    from tidelog.operators.join import timed_records
+
+    rng = random.Random(7)
+    hours = 48
+    # One key holds a third of the orders, spread over two days; other keys share the rest.
+    orders, addresses, off = [], [], 0
+    for i in range(900):
+        key = "hot" if i % 3 == 0 else f"k{rng.randrange(60)}"
+        orders.append((i, rng.randrange(hours * 3600), key, f"o{i}", i % 4))
+    for j in range(200):
+        key = "hot" if j % 4 == 0 else f"k{rng.randrange(60)}"
+        value = None if rng.random() < 0.2 else f"a{j}"
+        addresses.append((j, rng.randrange(hours * 3600), key, value, j % 4))
+    o = records(spark, orders, topic="order")
+    a = records(spark, addresses, topic="address")
+    looked = asof_lookup(timed_records(o), timed_records(a), probe_time="effective_ts", out_col="address")
+    tasks = (
+        looked.where(F.col("key") == "hot")
+        .select(F.spark_partition_id().alias("task"))
+        .distinct()
+        .count()
+    )
+    assert tasks > 1
+    to_model = lambda rows: [(p, off, t, k, v) for off, t, k, v, p in rows]
+    want = model.join(to_model(orders), to_model(addresses))
+    got = {(r.partition, r.offset, r.key, r.value) for r in stream_table_join(o, a).collect()}
+    assert got == want

@@ -125,17 +125,20 @@ def versions(
     the key's next bucket, from a table with one row per key and bucket.
     Output: key, value, offset, valid_from, valid_to.
     """
-    counted = (
+    rows = (
         timed_changes(records, block_bits)
         .where(F.col("key").isNotNull())
-        .groupBy("key", "effective_ts")
-        .agg(F.max_by(F.struct("value", "offset"), "offset").alias("w"))
-        .select("key", "effective_ts", "w.value", "w.offset")
         .withColumn("_b", time_bucket("effective_ts", bucket_seconds))
     )
-    w_in = Window.partitionBy("key", "_b").orderBy("effective_ts")
-    with_next = counted.withColumn("_next_in", F.lead("effective_ts").over(w_in))
-    firsts = counted.groupBy("key", "_b").agg(F.min("effective_ts").alias("_first"))
+    # Inside a (key, bucket), ordered by (effective time, offset): a record
+    # counts when the next one has a later effective time (it is the highest
+    # offset of its time), and that next time is where its version ends.
+    w_in = Window.partitionBy("key", "_b").orderBy("effective_ts", "offset")
+    with_next = rows.withColumn("_next_in", F.lead("effective_ts").over(w_in)).where(
+        F.col("_next_in").isNull() | (F.col("_next_in") != F.col("effective_ts"))
+    )
+    # A bucket's last version ends at the first effective time of the key's next bucket.
+    firsts = rows.groupBy("key", "_b").agg(F.min("effective_ts").alias("_first"))
     w_b = Window.partitionBy("key").orderBy("_b")
     next_bucket = firsts.select("key", "_b", F.lead("_first").over(w_b).alias("_next_b"))
     return (
