@@ -157,12 +157,18 @@ def test_hot_key_is_split_over_tasks(spark):
     o = records(spark, orders, topic="order")
     a = records(spark, addresses, topic="address")
     looked = asof_lookup(timed_records(o), timed_records(a), probe_time="effective_ts", out_col="address")
-    tasks = (
-        looked.where(F.col("key") == "hot")
-        .select(F.spark_partition_id().alias("task"))
-        .distinct()
-        .count()
-    )
+    # Small inputs would be merged into one task; look at the hash layout itself.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = (
+            looked.where(F.col("key") == "hot")
+            .select(F.spark_partition_id().alias("task"))
+            .distinct()
+            .count()
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert tasks > 1
     to_model = lambda rows: [(p, off, t, k, v) for off, t, k, v, p in rows]
     want = model.join(to_model(orders), to_model(addresses))
