@@ -18,6 +18,13 @@ from tidelog.operators.join import Joiner, stream_table_join
 from tidelog.operators.offsets import group_positions, merge_positions, read_past_positions
 from tidelog.operators.records import audit_records, split_quarantine
 from tidelog.plans.progress import PositionStore, read_versioned_output
+from tidelog.sources.envelope import (
+    AUDIT_SCHEMA,
+    JOINED_SCHEMA,
+    QUARANTINE_SCHEMA,
+    TEXT_SCHEMA,
+    UNMATCHED_SCHEMA,
+)
 from tidelog.sources.topics import read_records
 from tidelog.streaming import changelog as changelog_stream
 from tidelog.streaming import topics as topic_stream
@@ -35,7 +42,7 @@ def run_copy(spark: SparkSession, source: str, run_dir: str, topic: str = "strea
     """
     out, ck = _paths(run_dir)
     topic_stream.start_copy(spark, source, out, ck, topic=topic).awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(TEXT_SCHEMA).parquet(out)
 
 
 def run_filter(
@@ -43,13 +50,13 @@ def run_filter(
 ) -> DataFrame:
     out, ck = _paths(run_dir)
     topic_stream.start_filter(spark, source, out, ck, topic=topic, min_exclusive=min_exclusive).awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(TEXT_SCHEMA).parquet(out)
 
 
 def run_audit_stream(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
     out, ck = _paths(run_dir)
     topic_stream.start_audit(spark, source, out, ck).awaitTermination()
-    return spark.read.parquet(out)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(out)
 
 
 def run_changelog_table(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
@@ -93,9 +100,7 @@ def run_order_join(
         read = read_past_positions(read, since)
     old = since if since is not None else spark.createDataFrame([], "topic string, partition int, next_offset long")
     store.save(seq, merge_positions(old, read))
-    return read_versioned_output(spark, out, store).select(
-        "key", "value", "topic", "partition", "offset", "timestamp"
-    )
+    return read_versioned_output(spark, out, store, JOINED_SCHEMA).select(*JOINED_SCHEMA.fieldNames())
 
 
 def run_consumer(
@@ -122,7 +127,7 @@ def run_consumer(
     read = read_past_positions(records, old)
     audit_records(read).write.mode("overwrite").parquet(os.path.join(out, f"run={seq}"))
     store.save(seq, merge_positions(old, read.select("topic", "partition", "offset")))
-    lines = read_versioned_output(spark, out, store).select("topic", "partition", "offset", "line")
+    lines = read_versioned_output(spark, out, store, AUDIT_SCHEMA).select(*AUDIT_SCHEMA.fieldNames())
     return lines, store.read()
 
 
@@ -139,9 +144,7 @@ def run_quarantine(spark: SparkSession, sources: list[str], run_dir: str) -> tup
     bad, good = split_quarantine(records)
     path = os.path.join(run_dir, "quarantine")
     bad.write.mode("overwrite").partitionBy("topic").parquet(path)
-    table = spark.read.parquet(path).select(
-        "topic", "partition", "offset", "bad_key", "bad_value", "no_timestamp", "key", "value"
-    )
+    table = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
     return table, good
 
 
@@ -150,7 +153,7 @@ def run_unmatched_orders(spark: SparkSession, orders: DataFrame, addresses: Data
 
     path = os.path.join(run_dir, "unmatched_orders")
     unmatched_orders(orders, addresses).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(UNMATCHED_SCHEMA).parquet(path)
 
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:

@@ -13,9 +13,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelog.plans.state import committed_versions
-from tidelog.sources.envelope import POSITION_COLUMNS
+from tidelog.sources.envelope import POSITION_COLUMNS, POSITIONS_SCHEMA
 
 
 class PositionStore:
@@ -38,7 +39,8 @@ class PositionStore:
         version = self.latest() if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(os.path.join(self.path, f"seq={version}")).select(*POSITION_COLUMNS)
+        path = os.path.join(self.path, f"seq={version}")
+        return self.spark.read.schema(POSITIONS_SCHEMA).parquet(path).select(*POSITION_COLUMNS)
 
     def save(self, version: int, positions: DataFrame) -> None:
         # One row per topic partition: a single file is plenty.
@@ -47,10 +49,13 @@ class PositionStore:
         )
 
 
-def read_versioned_output(spark: SparkSession, out: str, store: PositionStore) -> DataFrame:
-    """Rows of every run whose positions were saved (column ``run`` dropped)."""
+def read_versioned_output(spark: SparkSession, out: str, store: PositionStore, schema: T.StructType) -> DataFrame:
+    """Rows of every run whose positions were saved (column ``run`` dropped).
+
+    ``schema`` is the rows' schema; the ``run`` folder column is added to it.
+    """
     last = store.latest()
-    df = spark.read.parquet(out)
+    df = spark.read.schema(T.StructType(schema.fields + [T.StructField("run", T.IntegerType())])).parquet(out)
     if last is None:
         return df.where(F.lit(False)).drop("run")
     return df.where(F.col("run") <= last).drop("run")

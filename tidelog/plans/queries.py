@@ -29,7 +29,13 @@ from tidelog.operators.offsets import (
 from tidelog.operators.records import audit_records, copy_records, filter_by_length, filter_records
 from tidelog.plans import jobs
 from tidelog.plans.state import new_run_dir
-from tidelog.sources.envelope import RAW_SCHEMA, TEXT_COLUMNS, TEXT_COLUMNS_WITH_HEADERS
+from tidelog.sources.envelope import (
+    BINARY_SCHEMA,
+    JOINED_SCHEMA,
+    RAW_SCHEMA,
+    TEXT_COLUMNS,
+    TEXT_COLUMNS_WITH_HEADERS,
+)
 from tidelog.sources.sinks import as_topic, encode_records, write_topic
 from tidelog.sources.topics import (
     decode_records,
@@ -156,9 +162,7 @@ def topic_sink(spark: SparkSession, sf_dir: str, topic: str = DEFAULT_SINK_TOPIC
     text = decode_records(dedup_records(read_topic(spark, sf_dir, "stream_log")), headers=True)
     path = new_run_dir(spark, "topic_sink")
     write_topic(as_topic(encode_records(text), topic), path)
-    return spark.read.parquet(path).select(
-        "key", "value", "topic", "partition", "offset", "timestamp", "headers"
-    )
+    return spark.read.schema(BINARY_SCHEMA).parquet(path).select(*BINARY_SCHEMA.fieldNames())
 
 
 # -- positions --------------------------------------------------------------
@@ -340,4 +344,4 @@ def stream_table_join_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
     start_join(
         spark, topic_path(sf_dir, "order"), topic_path(sf_dir, "address"), out, f"{run}/checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(out).select("key", "value", "topic", "partition", "offset", "timestamp")
+    return spark.read.schema(JOINED_SCHEMA).parquet(out).select(*JOINED_SCHEMA.fieldNames())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidelog.functions.text import encode_utf8
 
@@ -35,10 +36,12 @@ def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     records.write.mode(mode).partitionBy("partition").parquet(path)
 
 
-def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a topic folder written by :func:`write_topic` or a topic stream sink."""
-    df = spark.read.parquet(path)
-    return df
+def read_topic_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a topic folder written by :func:`write_topic` or a topic stream sink.
+
+    The schema is given, so an output with no rows yet reads as empty.
+    """
+    return spark.read.schema(schema).parquet(path)
 
 
 def topic_stream_writer(records: DataFrame, path: str, checkpoint: str):

@@ -29,8 +29,8 @@ def topic_path(base_dir: str, topic: str) -> str:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of one landed topic table (a file or a folder)."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    """Batch read of one landed topic table: a file, or a folder of files at any depth."""
+    return spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.operators.changelog import latest_table
+from tidelog.sources.envelope import TABLE_SCHEMA
 from tidelog.sources.topics import decode_records, read_records_stream
 from tidelog.streaming.topics import AVAILABLE_NOW
 
@@ -72,5 +73,5 @@ def start_changelog_table(
 
 def read_changelog_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table: per key the highest-offset change, deletes left out."""
-    changes = spark.read.parquet(_changes_dir(table_path)).select(*TABLE_COLUMNS)
+    changes = spark.read.schema(TABLE_SCHEMA).parquet(_changes_dir(table_path)).select(*TABLE_COLUMNS)
     return latest_table(changes)
