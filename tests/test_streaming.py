@@ -122,3 +122,19 @@ def test_join_key_batch_orders_ties_and_deletes():
     assert sorted(out["value"]) == ["lamp send to Seoul", "pen send to Seoul"]
     # No address record in the batch: the state is left as it is.
     assert after not in (None, "Seoul")
+
+
+def test_changelog_compaction_keeps_deletes(spark, tmp_path):
+    from tidelog.streaming.changelog import compact_changelog_table
+
+    src, table, ck = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ck")
+    _land(spark, src, "part0", ADDRESSES[:4], "address")
+    start_changelog_table(spark, src, table, ck).awaitTermination()
+    assert compact_changelog_table(spark, table) is not None
+    assert {r.key: r.value for r in read_changelog_table(spark, table).collect()} == {"a": "Jeju"}
+    # After the snapshot: key a is deleted, then c arrives; an older record of a changes nothing.
+    _land(spark, src, "part1", [(10, 130, "a", None), (11, 131, "c", "Suwon"), (1, 30, "a", "Busan")], "address")
+    start_changelog_table(spark, src, table, ck).awaitTermination()
+    assert {r.key: r.value for r in read_changelog_table(spark, table).collect()} == {"c": "Suwon"}
+    compact_changelog_table(spark, table)
+    assert {r.key: r.value for r in read_changelog_table(spark, table).collect()} == {"c": "Suwon"}

@@ -60,9 +60,15 @@ def run_audit_stream(spark: SparkSession, source: str, run_dir: str) -> DataFram
 
 
 def run_changelog_table(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
-    """Bring the stored latest-value table of ``source`` up to date; return it."""
+    """Bring the stored latest-value table of ``source`` up to date; return it.
+
+    The streaming fold applies what arrived since the last run (progress and
+    per-key state in the checkpoint); a snapshot is then written so readers
+    scan the table plus later changes only.
+    """
     table, ck = _paths(run_dir)
     changelog_stream.start_changelog_table(spark, source, table, ck).awaitTermination()
+    changelog_stream.compact_changelog_table(spark, table)
     return changelog_stream.read_changelog_table(spark, table)
 
 
