@@ -97,31 +97,46 @@ def test_join_stream_equals_batch_across_batches_and_restarts(spark, tmp_path):
     assert len(got) == len(EXPECTED)
 
 
-def test_join_key_batch_orders_ties_and_deletes():
+def test_join_bucket_batch_orders_ties_and_deletes():
     import pandas as pd
 
-    from tidelog.streaming.join import ADDRESS, ORDER, join_key_batch
+    from tidelog.streaming.join import ADDRESS, ORDER, join_bucket_batch
 
-    t = pd.to_datetime(["1970-01-01 00:00:30"] * 3 + ["1970-01-01 00:00:50", "1970-01-01 00:01:00"])
+    t = pd.to_datetime(
+        ["1970-01-01 00:00:30"] * 3 + ["1970-01-01 00:00:50", "1970-01-01 00:01:00"]
+        + ["1970-01-01 00:00:10", "1970-01-01 00:00:20", "1970-01-01 00:00:40"]
+    )
     pdf = pd.DataFrame(
         {
-            "side": [ORDER, ADDRESS, ORDER, ADDRESS, ORDER],
-            "key": ["a"] * 5,
-            "value": ["lamp", "Busan", "pen", None, "cup"],
-            "partition": [0] * 5,
-            "offset": [2, 1, 0, 2, 3],
+            "side": [ORDER, ADDRESS, ORDER, ADDRESS, ORDER, ORDER, ADDRESS, ORDER],
+            "key": ["a"] * 5 + ["b", "b", "c"],
+            "value": ["lamp", "Busan", "pen", None, "cup", "book", "Daegu", "mat"],
+            "partition": [0] * 8,
+            "offset": [2, 1, 0, 2, 3, 4, 5, 6],
             "timestamp": t,
             "effective_ts": t,
         }
     )
-    out, after = join_key_batch(pdf, "Seoul")
-    # At equal effective time the address goes first, so both orders see Busan; the delete then hides it.
-    assert sorted(zip(out["offset"], out["value"])) == [(0, "pen send to Busan"), (2, "lamp send to Busan")]
-    assert after is None
-    out, after = join_key_batch(pdf.iloc[[0, 2]], "Seoul")
+    # Made-up prior state: a lives in Seoul, b and c have no address.
+    state = {"a": "Seoul"}
+    asked = []
+
+    def lookup(k):
+        asked.append(k)
+        return state.get(k)
+
+    out, after = join_bucket_batch(pdf, lookup)
+    # At equal effective time the address goes first, so both a-orders see Busan; the delete then hides it.
+    assert sorted(zip(out["key"], out["offset"], out["value"])) == [
+        ("a", 0, "pen send to Busan"),
+        ("a", 2, "lamp send to Busan"),
+    ]
+    assert after == {"a": None, "b": "Daegu"}
+    # Only keys with an order before any address of theirs in the batch are looked up.
+    assert sorted(asked) == ["b", "c"]
+    out, after = join_bucket_batch(pdf.iloc[[0, 2, 7]], lookup)
     assert sorted(out["value"]) == ["lamp send to Seoul", "pen send to Seoul"]
-    # No address record in the batch: the state is left as it is.
-    assert after not in (None, "Seoul")
+    assert after == {}
 
 
 def test_changelog_compaction_keeps_deletes(spark, tmp_path):

@@ -7,11 +7,12 @@ is built from two keyed stateful processors in one plan:
 1. ``EffectiveTimeProcessor``, keyed by (side, partition): sorts the batch's
    records of one topic partition by offset and stamps each with the running
    maximum timestamp, carried across batches in state;
-2. ``AddressJoinProcessor``, keyed by the record key: orders the key's
-   records by (effective time, address before order, offset), carries the
-   address forward from state, emits matched orders and saves the last
-   address (a delete clears it). The per-key work is :func:`join_key_batch`,
-   plain numpy over the key's rows.
+2. ``AddressJoinProcessor``, keyed by a hash bucket of the record key with
+   one map-state entry per key: orders each key's records by (effective
+   time, address before order, offset), carries the address forward from
+   state, emits matched orders and saves the last address (a delete removes
+   it). The work is :func:`join_bucket_batch`, numpy over all keys of the
+   bucket at once.
 
 Copies are dropped first by a keyed dedup over (side, partition, offset).
 The result equals the batch join when records arrive in batches of ascending
@@ -41,6 +42,9 @@ TIMED_SCHEMA = (
 )
 JOINED_SCHEMA = "key string, value string, partition int, offset long, timestamp timestamp"
 
+# Hash buckets of keys for the per-key step (one Python call per bucket and batch).
+DEFAULT_KEY_BUCKETS = 1024
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -80,38 +84,50 @@ class EffectiveTimeProcessor(StatefulProcessor):
         pass
 
 
-_UNCHANGED = object()
-
-
-def join_key_batch(pdf: pd.DataFrame, current: str | None, separator: str = SEND_TO):
-    """One key's records of one batch -> (joined orders or None, new address).
+def join_bucket_batch(pdf: pd.DataFrame, lookup, separator: str = SEND_TO):
+    """Records of many keys from one batch -> (joined orders or None, {key: address after}).
 
-    ``current`` is the key's address before the batch (None: none or
-    deleted). Rows go in order of (effective time, address before order,
-    offset); each order takes the last address before it, or ``current``.
-    The second result is the key's address after the batch, or
-    ``_UNCHANGED`` when the batch held no address record.
+    ``lookup(key)`` gives a key's address before the batch (None: none or
+    deleted); it is called only for keys with an order that has no address
+    record of its key before it in the batch. Rows go per key in order of
+    (effective time, address before order, offset); each order takes the last
+    address before it. The dict holds, for every key with an address record
+    in the batch, its address after the batch (None for a delete).
     """
+    keys = pdf["key"].to_numpy(dtype=object)
+    codes, uniques = pd.factorize(keys)
     side = pdf["side"].to_numpy()
     offset = pdf["offset"].to_numpy()
-    order = np.lexsort((offset, side, _as_int64(pdf["effective_ts"])))
-    side = side[order]
+    order = np.lexsort((offset, side, _as_int64(pdf["effective_ts"]), codes))
+    codes, side, offset = codes[order], side[order], offset[order]
     values = pdf["value"].to_numpy(dtype=object)[order]
+    n = len(order)
+    idx = np.arange(n)
+    first_of_key = np.r_[True, codes[1:] != codes[:-1]]
+    segment_start = np.maximum.accumulate(np.where(first_of_key, idx, 0))
     is_address = side == ADDRESS
-    # Position of the last address record at or before each row (-1: none in this batch).
-    last = np.maximum.accumulate(np.where(is_address, np.arange(len(side)), -1))
-    carried = np.where(last >= 0, values[np.maximum(last, 0)], current)
-    hit = (~is_address) & pd.notna(values) & pd.notna(carried)
-    after = values[last[-1]] if is_address.any() else _UNCHANGED
+    running = np.maximum.accumulate(np.where(is_address, idx, -1))
+    # Last address record of the same key at or before each row (-1: none in this batch).
+    last = np.where(running >= segment_start, running, -1)
+    is_order = ~is_address & pd.notna(values)
+    carried = np.where(last >= 0, values[np.maximum(last, 0)], None)
+    need = is_order & (last < 0)
+    if need.any():
+        before = {c: lookup(uniques[c]) for c in np.unique(codes[need])}
+        carried[need] = [before[c] for c in codes[need]]
+    hit = is_order & pd.notna(carried)
+    last_of_key = np.r_[codes[1:] != codes[:-1], True]
+    ends = last_of_key & (last >= 0)
+    after = {uniques[c]: values[i] for c, i in zip(codes[ends], last[ends])}
     if not hit.any():
         return None, after
     rows = order[hit]
     out = pd.DataFrame(
         {
-            "key": pdf["key"].to_numpy(dtype=object)[rows],
+            "key": keys[rows],
             "value": [o + separator + a for o, a in zip(values[hit], carried[hit])],
             "partition": pdf["partition"].to_numpy()[rows],
-            "offset": offset[rows],
+            "offset": offset[hit],
             "timestamp": pdf["timestamp"].to_numpy()[rows],
         }
     )
@@ -119,21 +135,30 @@ def join_key_batch(pdf: pd.DataFrame, current: str | None, separator: str = SEND
 
 
 class AddressJoinProcessor(StatefulProcessor):
-    """Per key: the current address (value state) and the orders it enriches."""
+    """One bucket of keys: each key's current address (map state) and the orders it enriches.
+
+    Grouping by a hash bucket of the key rather than by the key makes one
+    Python call per bucket and batch; the state is still one entry per key,
+    so a batch reads and writes only the keys it touches.
+    """
 
     def __init__(self, separator: str = SEND_TO):
         self.separator = separator
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.address = handle.getValueState("address", "value string")
+        self.addresses = handle.getMapState("address", "key string", "value string")
+
+    def _lookup(self, key: str):
+        got = self.addresses.getValue((key,))
+        return None if got is None else got[0]
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        current = self.address.get()[0] if self.address.exists() else None
-        out, after = join_key_batch(_one_frame(rows), current, self.separator)
-        if after is None:
-            self.address.clear()
-        elif after is not _UNCHANGED:
-            self.address.update((after,))
+        out, after = join_bucket_batch(_one_frame(rows), self._lookup, self.separator)
+        for k, v in after.items():
+            if v is None:
+                self.addresses.removeKey((k,))
+            else:
+                self.addresses.updateValue((k,), (v,))
         if out is not None:
             yield out
 
@@ -152,8 +177,18 @@ def _side(records: DataFrame, side: int) -> DataFrame:
     )
 
 
-def join_stream(orders: DataFrame, addresses: DataFrame, separator: str = SEND_TO, topic: str = "order_join") -> DataFrame:
-    """The streaming join as a DataFrame (no sink yet)."""
+def join_stream(
+    orders: DataFrame,
+    addresses: DataFrame,
+    separator: str = SEND_TO,
+    topic: str = "order_join",
+    key_buckets: int = DEFAULT_KEY_BUCKETS,
+) -> DataFrame:
+    """The streaming join as a DataFrame (no sink yet).
+
+    ``key_buckets`` is part of the state layout: a query restarted on a
+    checkpoint must keep the value it started with.
+    """
     both = _side(addresses, ADDRESS).unionByName(_side(orders, ORDER))
     timed = (
         both.dropDuplicates(["side", "partition", "offset"])
@@ -162,7 +197,8 @@ def join_stream(orders: DataFrame, addresses: DataFrame, separator: str = SEND_T
     )
     joined = (
         timed.where(F.col("key").isNotNull())
-        .groupBy("key")
+        .withColumn("key_bucket", F.pmod(F.xxhash64("key"), F.lit(key_buckets)))
+        .groupBy("key_bucket")
         .transformWithStateInPandas(AddressJoinProcessor(separator), JOINED_SCHEMA, "append", "None")
     )
     return joined.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp")
@@ -177,6 +213,7 @@ def start_join(
     topic: str = "order_join",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    key_buckets: int = DEFAULT_KEY_BUCKETS,
 ) -> StreamingQuery:
     """Run the join continuously from two topic sources into the topic folder ``out``.
 
@@ -187,5 +224,5 @@ def start_join(
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     orders = read_records_stream(spark, orders_source, max_files_per_trigger)
     addresses = read_records_stream(spark, addresses_source, max_files_per_trigger)
-    df = join_stream(orders, addresses, topic=topic)
+    df = join_stream(orders, addresses, topic=topic, key_buckets=key_buckets)
     return topic_stream_writer(df, out, checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
