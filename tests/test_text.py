@@ -74,3 +74,25 @@ def test_audit_line_prints_nulls(spark):
         "topic=test partition=0 offset=1 key=k value=null",
         "topic=test partition=3 offset=17 key=null value=v ",
     ]
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    import datetime as dt
+
+    from tidelog.functions import before_epoch, utc_timestamp
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+        row = spark.range(1).select(
+            F.unix_micros(utc_timestamp("2026-05-08 00:00:00")).alias("a"),
+            F.unix_micros(utc_timestamp(dt.datetime(2026, 5, 8))).alias("b"),
+            F.unix_micros(utc_timestamp("2026-05-08T09:00:00+09:00")).alias("c"),
+            before_epoch(F.timestamp_micros(F.lit(-1000))).alias("d"),
+            before_epoch(F.timestamp_micros(F.lit(0))).alias("e"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = int(dt.datetime(2026, 5, 8, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert row.a == row.b == row.c == want
+    assert row.d is True and row.e is False

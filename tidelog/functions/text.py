@@ -9,6 +9,9 @@ whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +65,27 @@ def longer_than(c: Column | str, n: int) -> Column:
     )
 
 
+def utc_timestamp(value) -> Column:
+    """A moment as a timestamp literal, independent of the session time zone.
+
+    ``value`` is a ``datetime`` (naive ones are read as UTC) or ISO text
+    (text without a zone offset is read as UTC).
+    """
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    text = str(value).strip()
+    if not (text.endswith("Z") or re.search(r"[+-]\d\d:?\d\d$", text)):
+        text += "+00:00"
+    return F.lit(text).cast("timestamp")
+
+
+def before_epoch(c: Column | str) -> Column:
+    """True for a timestamp before 1970-01-01 00:00:00 UTC (a producer that set no time)."""
+    return F.unix_micros(_col(c)) < 0
+
+
 def send_to(order: Column | str, address: Column | str) -> Column:
     """Default joiner: ``<order> send to <address>``."""
     return F.concat(_col(order), F.lit(SEND_TO), _col(address))

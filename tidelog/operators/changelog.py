@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.text import decode_utf8
+from tidelog.functions.text import decode_utf8, utc_timestamp
 from tidelog.operators.asof import DEFAULT_BUCKET_SECONDS, time_bucket
 from tidelog.operators.timeline import DEFAULT_BLOCK_BITS, effective_time
 from tidelog.sources.topics import decode_records
@@ -85,13 +85,13 @@ def table_as_of(
     as_of,
     block_bits: int = DEFAULT_BLOCK_BITS,
 ) -> DataFrame:
-    """The table as it stood at effective time ``as_of``.
+    """The table as it stood at effective time ``as_of`` (see :func:`utc_timestamp`).
 
     Only records whose effective time is at or before ``as_of`` count; per key
     the latest effective time wins, then the highest offset; a winning delete
     leaves the key out. Output: key, value, offset, timestamp.
     """
-    t = F.lit(as_of).cast("timestamp")
+    t = utc_timestamp(as_of)
     counted = timed_changes(records, block_bits).where(
         F.col("key").isNotNull() & (F.col("effective_ts") <= t)
     )

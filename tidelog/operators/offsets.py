@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.functions.text import utc_timestamp
 from tidelog.operators.smalljoin import broadcast_if_small
 
 TP = ["topic", "partition"]
@@ -94,7 +95,7 @@ def offsets_for_time(records: DataFrame, at) -> DataFrame:
     no such record get their end position. Output: topic, partition,
     next_offset.
     """
-    t = F.lit(at).cast("timestamp")
+    t = utc_timestamp(at)
     return (
         records.groupBy(*TP)
         .agg(

@@ -7,16 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.functions.text import audit_line, is_well_formed_utf8, longer_than
+from tidelog.functions.text import audit_line, before_epoch, is_well_formed_utf8, longer_than
 from tidelog.sources.envelope import RECORD_ID
 from tidelog.sources.sinks import as_topic
 from tidelog.sources.topics import decode_records, dedup_records
 
 Predicate = Callable[[Column, Column], Column]
 
-EPOCH = "1970-01-01 00:00:00"
-
-
 def copy_records(records: DataFrame, topic: str) -> DataFrame:
     """Every record once, decoded, renamed to ``topic``; headers kept.
 
@@ -54,7 +51,7 @@ def quarantine_flags(records: DataFrame) -> DataFrame:
         *records.columns,
         (~is_well_formed_utf8("key")).alias("bad_key"),
         (~is_well_formed_utf8("value")).alias("bad_value"),
-        (F.col("timestamp") < F.lit(EPOCH).cast("timestamp")).alias("no_timestamp"),
+        before_epoch("timestamp").alias("no_timestamp"),
     )
 
 
