@@ -82,3 +82,53 @@ def test_latest_table_matches_model(spark, evs):
     df = records(spark, [(o, t, k, v, p) for p, o, t, k, v in rows + rows[:2]])
     got = {r.key: r.value for r in latest_table(df).collect()}
     assert got == model.latest(rows)
+
+
+def _random_changelog(seed, n=120):
+    import random
+
+    rng = random.Random(seed)
+    rows, nxt = [], {}
+    for _ in range(n):
+        p = rng.randrange(3)
+        nxt[p] = nxt.get(p, 0) + rng.randrange(1, 4)
+        key = rng.choice(["k1", "k2", "K1", "k1 ", None])
+        value = rng.choice(["x", "y", "", None, "x"])
+        rows.append((nxt[p], rng.randrange(0, 600), key, value, p))
+    return rows
+
+
+def test_versions_agree_with_table_as_of(spark):
+    rows = _random_changelog(3)
+    df = records(spark, rows + rows[:5], topic="address")
+    vs = [
+        (r.key, r.value, seconds(r.valid_from), None if r.valid_to is None else seconds(r.valid_to))
+        for r in versions(df, bucket_seconds=50).collect()
+    ]
+    by_key = {}
+    for k, v, start, end in vs:
+        by_key.setdefault(k, []).append((start, end, v))
+    for spans in by_key.values():
+        spans.sort()
+        for (s1, e1, _), (s2, _, _) in zip(spans, spans[1:]):
+            assert e1 is not None and e1 <= s2
+    for t in (0, 75, 150, 299, 450, 700):
+        at = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=t)
+        table = {r.key: r.value for r in table_as_of(df, at).collect()}
+        in_force = {
+            k: v for k, spans in by_key.items() for s, e, v in spans if s <= t and (e is None or t < e)
+        }
+        assert in_force == table, t
+
+
+def test_join_uses_the_table_as_of_the_order_time(spark):
+    from test_join import ORDERS
+    from tidelog.operators.join import match_orders
+
+    addresses = _addresses(spark)
+    orders = records(spark, ORDERS, topic="order")
+    for r in match_orders(orders, addresses).collect():
+        if r.key is None or r.value is None or r.address is None or r.address.value is None:
+            continue
+        table = {t.key: t.value for t in table_as_of(addresses, r.effective_ts).collect()}
+        assert table.get(r.key) == r.address.value
