@@ -25,6 +25,7 @@ from tidelog.sources.envelope import (
     TEXT_SCHEMA,
     UNMATCHED_SCHEMA,
 )
+from tidelog.sources.sinks import arrange_for_write, write_topic
 from tidelog.sources.topics import read_records
 from tidelog.streaming import changelog as changelog_stream
 from tidelog.streaming import topics as topic_stream
@@ -100,7 +101,7 @@ def run_order_join(
     orders = read_records(spark, orders_source)
     addresses = read_records(spark, addresses_source)
     rows = stream_table_join(orders, addresses, joiner=joiner, topic=topic, since=since)
-    rows.write.mode("overwrite").partitionBy("partition").parquet(os.path.join(out, f"run={seq}"))
+    write_topic(rows, os.path.join(out, f"run={seq}"), mode="overwrite")
     read = orders.select("topic", "partition", "offset")
     if since is not None:
         read = read_past_positions(read, since)
@@ -149,7 +150,7 @@ def run_quarantine(spark: SparkSession, sources: list[str], run_dir: str) -> tup
         records = df if records is None else records.unionByName(df)
     bad, good = split_quarantine(records)
     path = os.path.join(run_dir, "quarantine")
-    bad.write.mode("overwrite").partitionBy("topic").parquet(path)
+    arrange_for_write(bad, by=("topic",)).write.mode("overwrite").partitionBy("topic").parquet(path)
     table = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
     return table, good
 

@@ -31,9 +31,31 @@ def encode_records(records: DataFrame) -> DataFrame:
     return records.select(*cols)
 
 
+# Offsets per output file group, as a power of two.
+WRITE_BLOCK_BITS = 20
+
+
+def arrange_for_write(records: DataFrame, block_bits: int = WRITE_BLOCK_BITS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Cluster rows by (partition, offset block) and sort them by offset.
+
+    Written straight after a shuffle, every task would put a file into every
+    partition folder (tasks x partitions small files). Clustered this way a
+    task writes one file per block it holds, the files of a partition cover
+    disjoint offset ranges, and Parquet min/max statistics on ``offset`` let
+    later reads from a position skip whole row groups.
+    """
+    block = F.shiftright(F.col("offset"), block_bits)
+    keys = [F.col(c) for c in by] + [F.col("partition"), block]
+    clustered = records.repartition(*keys)
+    if records.isStreaming:
+        # Streams cannot sort; each micro-batch's files are still clustered.
+        return clustered
+    return clustered.sortWithinPartitions(*by, "partition", "offset")
+
+
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     """Batch write of records as a topic folder, one sub-folder per partition."""
-    records.write.mode(mode).partitionBy("partition").parquet(path)
+    arrange_for_write(records).write.mode(mode).partitionBy("partition").parquet(path)
 
 
 def read_topic_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -47,7 +69,8 @@ def read_topic_folder(spark: SparkSession, path: str, schema: StructType) -> Dat
 def topic_stream_writer(records: DataFrame, path: str, checkpoint: str):
     """Streaming append of records to a topic folder (exactly-once file sink)."""
     return (
-        records.writeStream.format("parquet")
+        arrange_for_write(records)
+        .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .partitionBy("partition")
