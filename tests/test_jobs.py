@@ -103,3 +103,17 @@ def test_kafka_writer_projection(spark):
     assert dict(out.dtypes) == {"key": "binary", "value": "binary"}
     saved = spark.createDataFrame([("test", 0, 5), ("test", 2, 7)], "topic string, partition int, next_offset long")
     assert kafka.positions_to_starting(saved) == {"test": {0: 5, 2: 7}}
+
+
+def test_command_line_runs_jobs(spark, tmp_path):
+    from tidelog.cli import main
+
+    orders, addr = str(tmp_path / "orders"), str(tmp_path / "address")
+    _land(spark, addr, ADDRESSES, "address")
+    _land(spark, orders, ORDERS, "order")
+    run = str(tmp_path / "run")
+    out = main(["order-join", "--orders", orders, "--addresses", addr, "--run-dir", run], spark=spark)
+    assert {r.offset: r.value for r in out.collect()} == EXPECTED
+    main(["stream-join", "--orders", orders, "--addresses", addr, "--out", str(tmp_path / "s"),
+          "--checkpoint", str(tmp_path / "ck"), "--once"], spark=spark)
+    assert {r.offset for r in spark.read.parquet(str(tmp_path / "s")).collect()} == set(EXPECTED)
