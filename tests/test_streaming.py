@@ -1,9 +1,13 @@
 import os
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from conftest import records
 from test_join import ADDRESSES, EXPECTED, ORDERS
 from tidelog.operators.changelog import latest_table
 from tidelog.operators.records import copy_records, filter_by_length
+from tidelog.sources.envelope import TEXT_SCHEMA
 from tidelog.streaming.changelog import read_changelog_table, start_changelog_table
 from tidelog.streaming.join import start_join
 from tidelog.streaming.topics import start_audit, start_copy, start_filter
@@ -153,3 +157,30 @@ def test_changelog_compaction_keeps_deletes(spark, tmp_path):
     assert {r.key: r.value for r in read_changelog_table(spark, table).collect()} == {"c": "Suwon"}
     compact_changelog_table(spark, table)
     assert {r.key: r.value for r in read_changelog_table(spark, table).collect()} == {"c": "Suwon"}
+
+
+_texts_st = st.one_of(st.none(), st.sampled_from(["", "short", "longer text", "😀😀😀", "가나다라마바", b"\xff\xfeab"]))
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.sampled_from(["k", None, "K "]), _texts_st), min_size=1, max_size=30),
+    st.lists(st.integers(1, 29), max_size=3),
+    st.integers(0, 4),
+)
+def test_copy_and_filter_any_split(spark, tmp_path_factory, recs, cuts, copies):
+    base = tmp_path_factory.mktemp("split")
+    rows, nxt = [], {}
+    for p, k, v in recs:
+        nxt[p] = nxt.get(p, 0) + 1
+        rows.append((nxt[p], nxt[p], k, v, p))
+    landed = rows + rows[:copies]
+    bounds = sorted({c for c in cuts if c < len(landed)})
+    pieces = [landed[a:b] for a, b in zip([0] + bounds, bounds + [len(landed)])]
+    for name, start, fn in (("copy", start_copy, copy_records), ("filter", start_filter, filter_by_length)):
+        src, out, ck = str(base / name / "in"), str(base / name / "out"), str(base / name / "ck")
+        for i, piece in enumerate(pieces):
+            _land(spark, src, f"p{i}", piece, "stream_log")
+            start(spark, src, out, ck, topic=name, max_files_per_trigger=1).awaitTermination()
+        want = _texts(fn(records(spark, landed, topic="stream_log"), name))
+        assert _texts(spark.read.schema(TEXT_SCHEMA).parquet(out)) == want
