@@ -184,3 +184,18 @@ def test_copy_and_filter_any_split(spark, tmp_path_factory, recs, cuts, copies):
             start(spark, src, out, ck, topic=name, max_files_per_trigger=1).awaitTermination()
         want = _texts(fn(records(spark, landed, topic="stream_log"), name))
         assert _texts(spark.read.schema(TEXT_SCHEMA).parquet(out)) == want
+
+
+def test_first_sightings_bitmaps():
+    import numpy as np
+
+    from tidelog.streaming.join import SEEN_BLOCK_BITS, first_sightings
+
+    store = {}
+    big = (3 << SEEN_BLOCK_BITS) + 5
+    keep, updated = first_sightings(np.array([1, 1, 2, 9, big]), store.get)
+    assert keep.tolist() == [True, False, True, True, True]
+    store.update(updated)
+    assert sorted(store) == [0, 3]
+    keep, updated = first_sightings(np.array([2, 3, big, big + 1]), store.get)
+    assert keep.tolist() == [False, True, False, True]

@@ -5,8 +5,8 @@ matches every version, so neither gives the changelog semantics. The query
 is built from two keyed stateful processors in one plan:
 
 1. ``EffectiveTimeProcessor``, keyed by (side, partition): sorts the batch's
-   records of one topic partition by offset and stamps each with the running
-   maximum timestamp, carried across batches in state;
+   records of one topic partition by offset, drops copies, and stamps each
+   record with the running maximum timestamp, carried across batches in state;
 2. ``AddressJoinProcessor``, keyed by a hash bucket of the record key with
    one map-state entry per key: orders each key's records by (effective
    time, address before order, offset), carries the address forward from
@@ -14,7 +14,9 @@ is built from two keyed stateful processors in one plan:
    it). The work is :func:`join_bucket_batch`, numpy over all keys of the
    bucket at once.
 
-Copies are dropped first by a keyed dedup over (side, partition, offset).
+Copies are dropped in step 1, which keeps a bitmap of seen offsets per
+partition (one bit per record, so a copy landing in a later batch is still
+recognised without a separate dedup operator).
 The result equals the batch join when records arrive in batches of ascending
 effective time. There is no watermark and the address state never expires.
 """
@@ -58,21 +60,63 @@ def _as_int64(col: pd.Series) -> np.ndarray:
     return col.to_numpy(dtype="datetime64[ns]").view("int64")
 
 
+# Offsets per block of the seen-offset bitmaps, as a power of two (1 KiB per block).
+SEEN_BLOCK_BITS = 13
+
+
+def first_sightings(offsets: np.ndarray, seen_bits) -> tuple[np.ndarray, dict[int, bytes]]:
+    """Which offsets are seen for the first time, and the updated bitmaps.
+
+    ``offsets`` must be sorted. ``seen_bits(block)`` returns a block's bitmap
+    (bytes, bit ``i`` for offset ``block * 2**SEEN_BLOCK_BITS + i``) or None.
+    Repeats inside ``offsets`` and offsets already set count as copies.
+    """
+    keep = np.r_[True, offsets[1:] != offsets[:-1]] if len(offsets) else np.zeros(0, dtype=bool)
+    blocks = offsets >> SEEN_BLOCK_BITS
+    within = offsets & ((1 << SEEN_BLOCK_BITS) - 1)
+    updated = {}
+    for block in np.unique(blocks):
+        rows = blocks == block
+        old = seen_bits(int(block))
+        bits = (
+            np.unpackbits(np.frombuffer(old, dtype=np.uint8)).astype(bool)
+            if old is not None
+            else np.zeros(1 << SEEN_BLOCK_BITS, dtype=bool)
+        )
+        keep[rows] &= ~bits[within[rows]]
+        bits[within[rows]] = True
+        updated[int(block)] = np.packbits(bits).tobytes()
+    return keep, updated
+
+
 class EffectiveTimeProcessor(StatefulProcessor):
-    """Running max timestamp of one topic partition, across batches.
+    """Per topic partition: drop copies, stamp the running max timestamp.
 
-    The state is the partition's largest timestamp so far, as int64
-    nanoseconds in the session time zone's wall clock (how pandas sees
-    Spark timestamps).
+    State: the partition's largest timestamp so far (int64 nanoseconds in the
+    session time zone's wall clock, as pandas sees Spark timestamps), and a
+    bitmap of seen offsets per block of ``2**SEEN_BLOCK_BITS`` offsets, so a
+    copy landing in any later batch is still recognised, at one bit per
+    record.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.max_ts = handle.getValueState("max_ts", "max_ts long")
+        self.seen = handle.getMapState("seen", "block long", "bits binary")
+
+    def _bits(self, block: int):
+        got = self.seen.getValue((block,))
+        return None if got is None else bytes(got[0])
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         pdf = _one_frame(rows)
         order = np.argsort(pdf["offset"].to_numpy(), kind="stable")
         pdf = pdf.iloc[order].reset_index(drop=True)
+        keep, updated = first_sightings(pdf["offset"].to_numpy(), self._bits)
+        for block, bits in updated.items():
+            self.seen.updateValue((block,), (bits,))
+        pdf = pdf[keep].reset_index(drop=True)
+        if pdf.empty:
+            return
         running = np.maximum.accumulate(_as_int64(pdf["timestamp"]))
         if self.max_ts.exists():
             running = np.maximum(running, self.max_ts.get()[0])
@@ -191,8 +235,7 @@ def join_stream(
     """
     both = _side(addresses, ADDRESS).unionByName(_side(orders, ORDER))
     timed = (
-        both.dropDuplicates(["side", "partition", "offset"])
-        .groupBy("side", "partition")
+        both.groupBy("side", "partition")
         .transformWithStateInPandas(EffectiveTimeProcessor(), TIMED_SCHEMA, "append", "None")
     )
     joined = (
