@@ -1,15 +1,28 @@
 """Sources and sinks: landed topic tables, streams over them, Kafka options."""
 
 from tidelog.sources.envelope import (
+    AUDIT_SCHEMA,
+    BINARY_SCHEMA,
     COMMIT_SCHEMA,
     HEADER_TYPE,
+    JOINED_SCHEMA,
+    POSITIONS_SCHEMA,
     RAW_SCHEMA,
     RECORD_ID,
     TEXT_COLUMNS,
+    TABLE_SCHEMA,
     TEXT_COLUMNS_WITH_HEADERS,
+    TEXT_SCHEMA,
     TOPIC_TABLES,
 )
-from tidelog.sources.sinks import as_topic, encode_records, read_topic_folder, topic_stream_writer, write_topic
+from tidelog.sources.sinks import (
+    arrange_for_write,
+    as_topic,
+    encode_records,
+    read_topic_folder,
+    topic_stream_writer,
+    write_topic,
+)
 from tidelog.sources.topics import (
     decode_records,
     dedup_records,
@@ -24,13 +37,20 @@ from tidelog.sources.topics import (
 )
 
 __all__ = [
+    "AUDIT_SCHEMA",
+    "BINARY_SCHEMA",
     "COMMIT_SCHEMA",
     "HEADER_TYPE",
+    "JOINED_SCHEMA",
+    "POSITIONS_SCHEMA",
     "RAW_SCHEMA",
     "RECORD_ID",
     "TEXT_COLUMNS",
+    "TABLE_SCHEMA",
     "TEXT_COLUMNS_WITH_HEADERS",
+    "TEXT_SCHEMA",
     "TOPIC_TABLES",
+    "arrange_for_write",
     "as_topic",
     "decode_records",
     "dedup_records",
