@@ -163,34 +163,35 @@ def late_order_mismatches(
     before the order's own timestamp (null when none or deleted). One row per
     matched order where the two differ or ``own_address`` is null.
     """
-    timed_addresses = timed_records(addresses, block_bits)
-    timed_orders = timed_records(orders, block_bits)
-    joined = asof_lookup(
-        timed_orders.where(F.col("value").isNotNull()),
-        timed_addresses,
-        probe_time="effective_ts",
+    timed_orders = timed_records(orders, block_bits).where(
+        F.col("key").isNotNull() & F.col("value").isNotNull()
+    )
+    # Each order probes twice in one pass: at its effective time (what the
+    # join gave it) and at its own timestamp (what was in force then).
+    probes = timed_orders.select(
+        "key", "partition", "offset", "timestamp", F.col("effective_ts").alias("_at"), F.lit(0).alias("_kind")
+    ).unionByName(
+        timed_orders.select(
+            "key", "partition", "offset", "timestamp", F.col("timestamp").alias("_at"), F.lit(1).alias("_kind")
+        )
+    )
+    looked = asof_lookup(
+        probes,
+        timed_records(addresses, block_bits),
+        probe_time="_at",
         out_col="address",
         bucket_seconds=bucket_seconds,
         keep_unkeyed=False,
-    ).where(F.col("address.value").isNotNull())
-    own = asof_lookup(
-        joined.select(
-            "key", "partition", "offset", "timestamp",
-            F.col("address.value").alias("joined_address"),
-        ),
-        timed_addresses,
-        probe_time="timestamp",
-        out_col="own",
-        bucket_seconds=bucket_seconds,
-        keep_unkeyed=False,
     )
-    return own.select(
-        "partition",
-        "offset",
-        "key",
-        "timestamp",
-        "joined_address",
-        F.col("own.value").alias("own_address"),
+    paired = looked.groupBy("partition", "offset").agg(
+        F.first("key").alias("key"),
+        F.first("timestamp").alias("timestamp"),
+        F.max(F.when(F.col("_kind") == 0, F.col("address.value"))).alias("joined_address"),
+        F.max(F.when(F.col("_kind") == 1, F.col("address.value"))).alias("own_address"),
+    )
+    return paired.select(
+        "partition", "offset", "key", "timestamp", "joined_address", "own_address"
     ).where(
-        F.col("own_address").isNull() | (F.col("own_address") != F.col("joined_address"))
+        F.col("joined_address").isNotNull()
+        & (F.col("own_address").isNull() | (F.col("own_address") != F.col("joined_address")))
     )
