@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidelog.operators.smalljoin import broadcast_if_small
+
 # Offsets per block, as a power of two. A block holds at most this many
 # distinct records, which bounds the work of one window task.
 DEFAULT_BLOCK_BITS = 16
@@ -67,8 +69,8 @@ def effective_time(
 
     rows = records.withColumn(blk, _block(offset_col, block_bits))
     if since is not None:
-        # Positions: one row per topic partition, bounded by the partition count.
-        pos = F.broadcast(since.select(*pcols, F.col("next_offset").alias("_since")))
+        # Positions: one row per topic partition; broadcast behind a size check.
+        pos = broadcast_if_small(since.select(*pcols, F.col("next_offset").alias("_since")))
         rows = (
             rows.join(pos, pcols, "left")
             .where(F.col("_since").isNull() | (F.col(blk) >= F.shiftright("_since", block_bits)))
