@@ -62,10 +62,15 @@ def _text(col: str) -> str:
     return f"decode({_repaired_bytes(col)})"
 
 
+def _utc(table: str, col: str = "timestamp") -> str:
+    """``table`` with ``col`` as a plain timestamp in UTC (as Spark shows it in a UTC session)."""
+    return f"(SELECT * REPLACE (timezone('UTC', \"{col}\") AS \"{col}\") FROM {table})"
+
+
 def _records(table: str) -> str:
     """One row per record of ``table``."""
     return (
-        f'SELECT * FROM {table} QUALIFY row_number() OVER '
+        f'SELECT * FROM {_utc(table)} QUALIFY row_number() OVER '
         f'(PARTITION BY topic, "partition", "offset" ORDER BY "offset") = 1'
     )
 
@@ -98,7 +103,8 @@ def _audit_line() -> str:
 
 def _group_positions(group: str) -> str:
     return (
-        f"SELECT topic, \"partition\", next_offset FROM committed_offsets WHERE group_id = '{group}' "
+        f"SELECT topic, \"partition\", next_offset FROM {_utc('committed_offsets', 'commit_timestamp')} "
+        f"WHERE group_id = '{group}' "
         'QUALIFY row_number() OVER (PARTITION BY topic, "partition" '
         "ORDER BY commit_timestamp DESC, next_offset DESC) = 1"
     )
@@ -161,7 +167,7 @@ FILTER_STREAM_LOG_SQL = (
 )
 
 _ALL_RECORDS = " UNION ALL ".join(
-    f'SELECT topic, "partition", "offset", "key", "value", "timestamp" FROM {t}'
+    f'SELECT topic, "partition", "offset", "key", "value", "timestamp" FROM {_utc(t)}'
     for t in ("stream_log", "test_log", "order_log", "address_log")
 )
 
@@ -174,13 +180,13 @@ SELECT topic, "partition", "offset", bad_key, bad_value, no_timestamp, "key", "v
   SELECT *,
     coalesce({_repaired_bytes('"key"')} <> "key", false) AS bad_key,
     coalesce({_repaired_bytes('"value"')} <> "value", false) AS bad_value,
-    "timestamp" < TIMESTAMPTZ '1970-01-01 00:00:00+00' AS no_timestamp
+    "timestamp" < TIMESTAMP '1970-01-01 00:00:00' AS no_timestamp
   FROM ({_ALL_RECORDS})
   QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
 ) WHERE bad_key OR bad_value OR no_timestamp"""
 
-COMMITTED_POSITIONS_SQL = """
-SELECT group_id, topic, "partition", next_offset, commit_timestamp FROM committed_offsets
+COMMITTED_POSITIONS_SQL = f"""
+SELECT group_id, topic, "partition", next_offset, commit_timestamp FROM {_utc('committed_offsets', 'commit_timestamp')}
 QUALIFY row_number() OVER (PARTITION BY group_id, topic, "partition"
                            ORDER BY commit_timestamp DESC, next_offset DESC) = 1"""
 
@@ -227,7 +233,7 @@ SELECT "key", "value", topic, "partition", "offset", "timestamp" FROM rd"""
 
 OFFSETS_FOR_TIME_SQL = f"""
 SELECT topic, "partition",
-       coalesce(min(CASE WHEN "timestamp" >= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' THEN "offset" END),
+       coalesce(min(CASE WHEN "timestamp" >= TIMESTAMP '{DEFAULT_AS_OF}' THEN "offset" END),
                 max("offset") + 1) AS next_offset
 FROM ({_ALL_RECORDS}) GROUP BY ALL"""
 
@@ -248,7 +254,7 @@ SELECT "key", "value", "partition", "offset", "timestamp" FROM (
 ADDRESS_TABLE_AS_OF_SQL = f"""
 SELECT "key", "value", "offset", "timestamp" FROM (
   SELECT * FROM ({_timed('address_log')})
-  WHERE "key" IS NOT NULL AND eff <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00'
+  WHERE "key" IS NOT NULL AND eff <= TIMESTAMP '{DEFAULT_AS_OF}'
   QUALIFY row_number() OVER (PARTITION BY "key" ORDER BY eff DESC, "offset" DESC) = 1
 ) WHERE "value" IS NOT NULL"""
 
@@ -268,9 +274,9 @@ FROM ({_join("o.\"value\" || ' | ship to ' || a.\"value\"")})"""
 
 ORDER_JOIN_INCREMENTAL_SQL = f"""
 WITH since AS (
-  SELECT "partition", coalesce(min(CASE WHEN "timestamp" >= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' THEN "offset" END),
+  SELECT "partition", coalesce(min(CASE WHEN "timestamp" >= TIMESTAMP '{DEFAULT_AS_OF}' THEN "offset" END),
                                max("offset") + 1) AS next_offset
-  FROM order_log GROUP BY ALL
+  FROM {_utc('order_log')} GROUP BY ALL
 )
 SELECT j.* FROM ({ORDER_ADDRESS_JOIN_SQL}) j JOIN since s ON j."partition" = s."partition"
 WHERE j."offset" >= s.next_offset"""
