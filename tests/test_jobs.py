@@ -117,3 +117,12 @@ def test_command_line_runs_jobs(spark, tmp_path):
     main(["stream-join", "--orders", orders, "--addresses", addr, "--out", str(tmp_path / "s"),
           "--checkpoint", str(tmp_path / "ck"), "--once"], spark=spark)
     assert {r.offset for r in spark.read.parquet(str(tmp_path / "s")).collect()} == set(EXPECTED)
+
+
+def test_kafka_reader_is_built_from_options(spark):
+    # The connector is not on the test classpath: the reader is built, loading fails.
+    import pytest
+
+    opts = kafka.subscribe_options("localhost:1", ["test"])
+    with pytest.raises(Exception):
+        kafka.read_kafka(spark, opts, stream=False).schema

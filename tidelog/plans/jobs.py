@@ -11,10 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidelog.functions.text import send_to
-from tidelog.operators.join import Joiner, stream_table_join
+from tidelog.operators.join import Joiner, stream_table_join, unmatched_orders
 from tidelog.operators.offsets import group_positions, merge_positions, read_past_positions
 from tidelog.operators.records import audit_records, split_quarantine
 from tidelog.plans.progress import PositionStore, read_versioned_output
@@ -156,12 +155,7 @@ def run_quarantine(spark: SparkSession, sources: list[str], run_dir: str) -> tup
 
 
 def run_unmatched_orders(spark: SparkSession, orders: DataFrame, addresses: DataFrame, run_dir: str) -> DataFrame:
-    from tidelog.operators.join import unmatched_orders
-
+    """Write the orders the join drops, with the reason, to ``<run_dir>/unmatched_orders``."""
     path = os.path.join(run_dir, "unmatched_orders")
     unmatched_orders(orders, addresses).write.mode("overwrite").parquet(path)
     return spark.read.schema(UNMATCHED_SCHEMA).parquet(path)
-
-
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema).where(F.lit(False))
