@@ -10,9 +10,10 @@ Semantics (per key, exact byte-for-byte key match after UTF-8 decoding):
 * later address changes never revise an earlier result; unmatched orders are
   dropped; each record gives at most one row, whatever copies were landed.
 
-The plan is: effective time per input (blocked running max, which also drops
-copies), then the two-level as-of lookup, then the joiner. The only full
-shuffles are the effective-time window and the as-of window.
+The plan is: effective time for both inputs in one pass (blocked running
+max over the union, which also drops copies), then the two-level as-of
+lookup, then the joiner. The only full shuffles are the effective-time window
+and the as-of window.
 """
 
 from __future__ import annotations
@@ -58,6 +59,38 @@ def timed_records(
     )
 
 
+def timed_sides(
+    orders: DataFrame,
+    addresses: DataFrame,
+    block_bits: int = DEFAULT_BLOCK_BITS,
+    since: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Effective time for both inputs in one pass: (timed orders, timed addresses).
+
+    The two tables are unioned with a side tag and timed per (side,
+    partition), so one set of effective-time stages serves both.
+    """
+    cols = ["key", "value", "partition", "offset", "timestamp"]
+    both = addresses.select(*cols, F.lit(0).alias("_side")).unionByName(
+        orders.select(*cols, F.lit(1).alias("_side"))
+    )
+    if since is not None:
+        since = since.select(F.lit(1).alias("_side"), "partition", "next_offset")
+    timed = effective_time(
+        both, partition_cols=("_side", "partition"), block_bits=block_bits, since=since, drop_copies=True
+    ).select(
+        "_side",
+        decode_utf8("key").alias("key"),
+        decode_utf8("value").alias("value"),
+        "partition",
+        "offset",
+        "timestamp",
+        "effective_ts",
+    )
+    pick = lambda side: timed.where(F.col("_side") == side).drop("_side")
+    return pick(1), pick(0)
+
+
 def match_orders(
     orders: DataFrame,
     addresses: DataFrame,
@@ -75,8 +108,7 @@ def match_orders(
     when that record was a delete). ``since`` limits the orders to those at or
     past the given order positions; addresses are never cut.
     """
-    timed_orders = timed_records(orders, block_bits, since)
-    timed_addresses = timed_records(addresses, block_bits)
+    timed_orders, timed_addresses = timed_sides(orders, addresses, block_bits, since)
     return asof_lookup(
         timed_orders,
         timed_addresses,
@@ -163,9 +195,8 @@ def late_order_mismatches(
     before the order's own timestamp (null when none or deleted). One row per
     matched order where the two differ or ``own_address`` is null.
     """
-    timed_orders = timed_records(orders, block_bits).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    )
+    timed_orders, timed_addresses = timed_sides(orders, addresses, block_bits)
+    timed_orders = timed_orders.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     # Each order probes twice in one pass: at its effective time (what the
     # join gave it) and at its own timestamp (what was in force then).
     probes = timed_orders.select(
@@ -177,7 +208,7 @@ def late_order_mismatches(
     )
     looked = asof_lookup(
         probes,
-        timed_records(addresses, block_bits),
+        timed_addresses,
         probe_time="_at",
         out_col="address",
         bucket_seconds=bucket_seconds,
