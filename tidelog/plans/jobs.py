@@ -20,6 +20,7 @@ from tidelog.plans.progress import PositionStore, read_versioned_output
 from tidelog.sources.envelope import (
     AUDIT_SCHEMA,
     JOINED_SCHEMA,
+    POSITIONS_SCHEMA,
     QUARANTINE_SCHEMA,
     TEXT_SCHEMA,
     UNMATCHED_SCHEMA,
@@ -96,6 +97,9 @@ def run_order_join(
     since = store.read()
     if since is None:
         since = start_positions
+    if since is not None:
+        # One row per order partition, used by several actions of this run.
+        since = since.cache()
     seq = store.next_version()
     orders = read_records(spark, orders_source)
     addresses = read_records(spark, addresses_source)
@@ -104,8 +108,10 @@ def run_order_join(
     read = orders.select("topic", "partition", "offset")
     if since is not None:
         read = read_past_positions(read, since)
-    old = since if since is not None else spark.createDataFrame([], "topic string, partition int, next_offset long")
+    old = since if since is not None else spark.createDataFrame([], POSITIONS_SCHEMA)
     store.save(seq, merge_positions(old, read))
+    if since is not None:
+        since.unpersist()
     return read_versioned_output(spark, out, store, JOINED_SCHEMA).select(*JOINED_SCHEMA.fieldNames())
 
 
@@ -128,11 +134,14 @@ def run_consumer(
     old = store.read()
     if old is None:
         old = group_positions(commit_history, group_id)
+    # One row per topic partition of the group, used by several actions of this run.
+    old = old.cache()
     seq = store.next_version()
     records = read_records(spark, source)
     read = read_past_positions(records, old)
     audit_records(read).write.mode("overwrite").parquet(os.path.join(out, f"run={seq}"))
     store.save(seq, merge_positions(old, read.select("topic", "partition", "offset")))
+    old.unpersist()
     lines = read_versioned_output(spark, out, store, AUDIT_SCHEMA).select(*AUDIT_SCHEMA.fieldNames())
     return lines, store.read()
 
