@@ -199,3 +199,14 @@ def test_first_sightings_bitmaps():
     assert sorted(store) == [0, 3]
     keep, updated = first_sightings(np.array([2, 3, big, big + 1]), store.get)
     assert keep.tolist() == [False, True, False, True]
+
+
+def test_changelog_stream_compacts_on_its_own(spark, tmp_path):
+    from tidelog.plans.state import committed_versions
+
+    src, table, ck = str(tmp_path / "in"), str(tmp_path / "table"), str(tmp_path / "ck")
+    for i, rows in enumerate([ADDRESSES[:3], ADDRESSES[3:6], ADDRESSES[6:]]):
+        _land(spark, src, f"part{i}", rows, "address")
+    start_changelog_table(spark, src, table, ck, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert committed_versions(spark, os.path.join(table, "snapshots"), prefix="upto=") == [1]
+    assert {r.key: r.value for r in read_changelog_table(spark, table).collect()} == {"a": "Jeju", "c": "Incheon"}

@@ -63,12 +63,19 @@ def start_changelog_table(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 100,
 ) -> StreamingQuery:
-    """Keep the latest-value table of ``source`` at ``table_path`` up to date."""
+    """Keep the latest-value table of ``source`` at ``table_path`` up to date.
+
+    Every ``compact_every`` batches (0: never) the table is compacted into a
+    new snapshot, so readers never scan more than that many change folders.
+    """
     changes_dir = _changes_dir(table_path)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(changes_dir, f"batch_id={batch_id}"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changelog_table(batch.sparkSession, table_path)
 
     winners = changelog_winners(read_records_stream(spark, source, max_files_per_trigger))
     return (
