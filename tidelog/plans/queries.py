@@ -342,6 +342,11 @@ def stream_table_join_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_table_join")
     out = f"{run}/out"
     start_join(
-        spark, topic_path(sf_dir, "order"), topic_path(sf_dir, "address"), out, f"{run}/checkpoint"
+        spark,
+        topic_path(sf_dir, "order"),
+        topic_path(sf_dir, "address"),
+        out,
+        f"{run}/checkpoint",
+        state_partitions=spark.sparkContext.defaultParallelism,
     ).awaitTermination()
     return spark.read.schema(JOINED_SCHEMA).parquet(out).select(*JOINED_SCHEMA.fieldNames())

@@ -257,15 +257,28 @@ def start_join(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     key_buckets: int = DEFAULT_KEY_BUCKETS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run the join continuously from two topic sources into the topic folder ``out``.
 
     Keyed state of this kind needs the RocksDB state store; it is switched on
-    for the session when another provider is set.
+    for the session when another provider is set. ``state_partitions`` sets
+    the number of state partitions for a new checkpoint (default: the
+    session's shuffle partitions); a restarted query keeps the number it was
+    started with.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     orders = read_records_stream(spark, orders_source, max_files_per_trigger)
     addresses = read_records_stream(spark, addresses_source, max_files_per_trigger)
     df = join_stream(orders, addresses, topic=topic, key_buckets=key_buckets)
-    return topic_stream_writer(df, out, checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+    writer = topic_stream_writer(df, out, checkpoint).trigger(**(trigger or AVAILABLE_NOW))
+    if state_partitions is None:
+        return writer.start()
+    # The query copies the session's settings when it starts.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
