@@ -210,3 +210,12 @@ def test_changelog_stream_compacts_on_its_own(spark, tmp_path):
     start_changelog_table(spark, src, table, ck, max_files_per_trigger=1, compact_every=2).awaitTermination()
     assert committed_versions(spark, os.path.join(table, "snapshots"), prefix="upto=") == [1]
     assert {r.key: r.value for r in read_changelog_table(spark, table).collect()} == {"a": "Jeju", "c": "Incheon"}
+
+
+def test_streams_take_a_streaming_dataframe(spark, tmp_path):
+    from tidelog.sources.topics import read_records_stream
+
+    src, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _land(spark, src, "a", LOG, "stream_log")
+    start_copy(spark, read_records_stream(spark, src), out, ck).awaitTermination()
+    assert spark.read.parquet(out).count() == len(LOG)

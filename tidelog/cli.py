@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from tidelog.operators.offsets import offsets_for_time
 from tidelog.plans import jobs
+from tidelog.sources import kafka
 from tidelog.sources.topics import read_commits, read_records
 from tidelog.streaming import changelog as changelog_stream
 from tidelog.streaming import join as join_stream
@@ -80,6 +81,16 @@ def _parser() -> argparse.ArgumentParser:
 def _trigger_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--once", action="store_true", help="process what is there, then stop")
     p.add_argument("--every", default="30 seconds", help="micro-batch interval")
+    p.add_argument(
+        "--kafka-bootstrap",
+        help="read the sources as topics of this broker (from their earliest records) instead of folders",
+    )
+
+
+def _source(spark: SparkSession, args, name: str):
+    if not args.kafka_bootstrap:
+        return name
+    return kafka.read_kafka(spark, kafka.subscribe_options(args.kafka_bootstrap, [name], starting="earliest"))
 
 
 def _trigger(args) -> dict:
@@ -106,8 +117,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
         return lines
     if cmd == "stream-join":
         q = join_stream.start_join(
-            spark, args.orders, args.addresses, args.out, args.checkpoint,
-            trigger=_trigger(args), key_buckets=args.key_buckets,
+            spark,
+            _source(spark, args, args.orders),
+            _source(spark, args, args.addresses),
+            args.out,
+            args.checkpoint,
+            trigger=_trigger(args),
+            key_buckets=args.key_buckets,
         )
     else:
         start = {
@@ -116,7 +132,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
             "stream-audit": topic_stream.start_audit,
             "stream-changelog-table": changelog_stream.start_changelog_table,
         }[cmd]
-        q = start(spark, args.source, args.out, args.checkpoint, trigger=_trigger(args))
+        q = start(spark, _source(spark, args, args.source), args.out, args.checkpoint, trigger=_trigger(args))
     q.awaitTermination()
     return None
 

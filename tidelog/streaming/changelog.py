@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.operators.changelog import latest_table
 from tidelog.plans.state import committed_versions
 from tidelog.sources.envelope import TABLE_SCHEMA
-from tidelog.sources.topics import decode_records, read_records_stream
-from tidelog.streaming.topics import AVAILABLE_NOW
+from tidelog.sources.topics import decode_records
+from tidelog.streaming.topics import AVAILABLE_NOW, open_source
 
 TABLE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
@@ -58,7 +58,7 @@ def _snapshots_dir(table_path: str) -> str:
 
 def start_changelog_table(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     table_path: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -77,7 +77,7 @@ def start_changelog_table(
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_changelog_table(batch.sparkSession, table_path)
 
-    winners = changelog_winners(read_records_stream(spark, source, max_files_per_trigger))
+    winners = changelog_winners(open_source(spark, source, max_files_per_trigger))
     return (
         winners.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)

@@ -33,8 +33,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from tidelog.functions.text import SEND_TO, decode_utf8
 from tidelog.sources.sinks import topic_stream_writer
-from tidelog.sources.topics import read_records_stream
-from tidelog.streaming.topics import AVAILABLE_NOW
+from tidelog.streaming.topics import AVAILABLE_NOW, open_source
 
 ADDRESS, ORDER = 0, 1
 
@@ -249,8 +248,8 @@ def join_stream(
 
 def start_join(
     spark: SparkSession,
-    orders_source: str,
-    addresses_source: str,
+    orders_source: str | DataFrame,
+    addresses_source: str | DataFrame,
     out: str,
     checkpoint: str,
     topic: str = "order_join",
@@ -261,6 +260,9 @@ def start_join(
 ) -> StreamingQuery:
     """Run the join continuously from two topic sources into the topic folder ``out``.
 
+    Each source is a folder of landed records or a streaming DataFrame (for
+    instance a broker stream from :func:`tidelog.sources.kafka.read_kafka`).
+
     Keyed state of this kind needs the RocksDB state store; it is switched on
     for the session when another provider is set. ``state_partitions`` sets
     the number of state partitions for a new checkpoint (default: the
@@ -269,8 +271,8 @@ def start_join(
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    orders = read_records_stream(spark, orders_source, max_files_per_trigger)
-    addresses = read_records_stream(spark, addresses_source, max_files_per_trigger)
+    orders = open_source(spark, orders_source, max_files_per_trigger)
+    addresses = open_source(spark, addresses_source, max_files_per_trigger)
     df = join_stream(orders, addresses, topic=topic, key_buckets=key_buckets)
     writer = topic_stream_writer(df, out, checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if state_partitions is None:

@@ -25,6 +25,17 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
+def open_source(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming source: a folder (or file) of landed records, or a streaming DataFrame.
+
+    A DataFrame is used as it is, so a broker stream from
+    :func:`tidelog.sources.kafka.read_kafka` plugs in directly.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    return read_records_stream(spark, source, max_files_per_trigger)
+
+
 def copy_stream(records: DataFrame, topic: str) -> DataFrame:
     """Streaming form of the copy: decode, rename; copies dropped after decoding."""
     return as_topic(dedup_records(decode_records(records, headers=True)), topic)
@@ -44,21 +55,21 @@ def audit_stream(records: DataFrame) -> DataFrame:
 
 def start_copy(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     checkpoint: str,
     topic: str = "stream_log_copy",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Copy ``source`` to the topic folder ``out`` as records arrive."""
-    df = copy_stream(read_records_stream(spark, source, max_files_per_trigger), topic)
+    """Copy ``source`` (a folder of landed records or a streaming DataFrame) to the topic folder ``out``."""
+    df = copy_stream(open_source(spark, source, max_files_per_trigger), topic)
     return _start(topic_stream_writer(df, out, checkpoint), trigger)
 
 
 def start_filter(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     checkpoint: str,
     topic: str = "stream_log_filter",
@@ -67,20 +78,20 @@ def start_filter(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Write the records of ``source`` longer than ``min_exclusive`` UTF-16 units."""
-    df = filter_stream(read_records_stream(spark, source, max_files_per_trigger), topic, min_exclusive)
+    df = filter_stream(open_source(spark, source, max_files_per_trigger), topic, min_exclusive)
     return _start(topic_stream_writer(df, out, checkpoint), trigger)
 
 
 def start_audit(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out: str,
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append one audit line per record of ``source`` to the table at ``out``."""
-    df = audit_stream(read_records_stream(spark, source, max_files_per_trigger))
+    df = audit_stream(open_source(spark, source, max_files_per_trigger))
     writer = (
         df.writeStream.format("parquet")
         .option("path", out)
