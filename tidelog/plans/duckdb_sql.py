@@ -343,7 +343,7 @@ REFERENCE_SQL = {
     "changelog_table": ADDRESS_TABLE_SQL,
     "stream_table_join": ORDER_ADDRESS_JOIN_SQL,
     "resume_from_offsets": RESUME_FROM_OFFSETS_SQL,
-    "offsets_for_time_query": OFFSETS_FOR_TIME_SQL,
+    "positions_at_time": OFFSETS_FOR_TIME_SQL,
     "copy_stream_log_job": COPY_STREAM_LOG_SQL,
     "filter_stream_log_job": FILTER_STREAM_LOG_SQL,
     "order_address_join_job": ORDER_ADDRESS_JOIN_SQL,

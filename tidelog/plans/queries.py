@@ -198,7 +198,7 @@ def resume_from_offsets(spark: SparkSession, sf_dir: str, group_id: str = DEFAUL
     return open_stream(read).select(*TEXT_COLUMNS)
 
 
-def offsets_for_time_query(spark: SparkSession, sf_dir: str, at: str = DEFAULT_AS_OF) -> DataFrame:
+def positions_at_time(spark: SparkSession, sf_dir: str, at: str = DEFAULT_AS_OF) -> DataFrame:
     """Per topic partition, the first offset whose record time is at or after ``at``."""
     return offsets_for_time(_all_records(spark, sf_dir).select("topic", "partition", "offset", "timestamp"), at)
 
