@@ -89,8 +89,11 @@ def test_kafka_options():
         "kafka.bootstrap.servers": "b:9092",
         "subscribe": "test,stream_log",
         "includeHeaders": "true",
+        "failOnDataLoss": "true",
         "startingOffsets": "latest",
     }
+    capped = kafka.subscribe_options("b:9092", ["order"], max_offsets_per_trigger=5000, fail_on_data_loss=False)
+    assert capped["maxOffsetsPerTrigger"] == "5000" and capped["failOnDataLoss"] == "false"
     opts = kafka.assign_options("b:9092", {"test": [2, 0]}, starting={"test": {0: 5, 2: 7}})
     assert opts["assign"] == '{"test": [0, 2]}'
     assert opts["startingOffsets"] == '{"test": {"0": 5, "2": 7}}'

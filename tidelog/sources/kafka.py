@@ -21,19 +21,27 @@ def subscribe_options(
     bootstrap_servers: str,
     topics: Iterable[str],
     starting: str | Mapping[str, Mapping[int, int]] = "earliest",
+    max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for reading all partitions of ``topics``.
 
     ``starting`` is ``"earliest"`` (an event stream read from its start),
     ``"latest"`` (a new consumer group), or explicit positions
-    ``{topic: {partition: next_offset}}``.
+    ``{topic: {partition: next_offset}}``. ``max_offsets_per_trigger`` caps a
+    micro-batch (give both inputs of a join the same cap, or one runs ahead of
+    the other). ``fail_on_data_loss=False`` lets a stream go on when retained
+    records expired before it read them.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "includeHeaders": "true",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     opts["startingOffsets"] = _positions_option(starting)
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     return opts
 
 
