@@ -129,3 +129,24 @@ def test_kafka_reader_is_built_from_options(spark):
     opts = kafka.subscribe_options("localhost:1", ["test"])
     with pytest.raises(Exception):
         kafka.read_kafka(spark, opts, stream=False).schema
+
+
+def test_command_line_other_jobs(spark, tmp_path):
+    from tidelog.cli import main
+
+    log, addr, test = str(tmp_path / "log"), str(tmp_path / "address"), str(tmp_path / "test")
+    _land(spark, log, [(o, o, "k", "abcdefg" if o % 2 else "abc") for o in range(6)], "stream_log")
+    _land(spark, addr, ADDRESSES, "address")
+    _land(spark, test, [(o, o, "u1", f"v{o}") for o in range(4)], "test")
+    commits = str(tmp_path / "commits")
+    spark.createDataFrame([("g", "test", 0, 2, None, None)], COMMITS).withColumn(
+        "commit_timestamp", F.current_timestamp()
+    ).write.parquet(commits)
+    assert main(["copy", "--source", log, "--run-dir", str(tmp_path / "c")], spark=spark).count() == 6
+    assert main(["filter", "--source", log, "--run-dir", str(tmp_path / "f")], spark=spark).count() == 3
+    table = main(["changelog-table", "--source", addr, "--run-dir", str(tmp_path / "t")], spark=spark)
+    assert {r.key: r.value for r in table.collect()} == {"a": "Jeju", "c": "Incheon"}
+    lines = main(["consumer", "--source", test, "--commits", commits, "--group", "g", "--run-dir", str(tmp_path / "g")], spark=spark)
+    assert sorted(r.offset for r in lines.collect()) == [2, 3]
+    main(["stream-audit", "--source", test, "--out", str(tmp_path / "a"), "--checkpoint", str(tmp_path / "ack"), "--once"], spark=spark)
+    assert spark.read.parquet(str(tmp_path / "a")).count() == 4
