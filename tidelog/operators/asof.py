@@ -114,8 +114,11 @@ def asof_lookup(
         .select("_k", "_b", "_before")
     )
 
+    # The start table grows with keys x buckets, so it is never broadcast; the
+    # level-1 rows are already partitioned and sorted by (key, bucket), so a
+    # merge join streams them without another shuffle or sort.
     matched = (
-        level1.join(start, ["_k", "_b"], "left")
+        level1.join(start.hint("merge"), ["_k", "_b"], "left")
         .select("_p", F.coalesce("_in_bucket", "_before").alias(out_col))
     )
     if keep_unkeyed:

@@ -143,7 +143,7 @@ def versions(
     next_bucket = firsts.select("key", "_b", F.lead("_first").over(w_b).alias("_next_b"))
     return (
         with_next.where(F.col("value").isNotNull())
-        .join(next_bucket, ["key", "_b"], "left")
+        .join(next_bucket.hint("merge"), ["key", "_b"], "left")
         .select(
             "key",
             "value",

@@ -87,8 +87,10 @@ def effective_time(
         rows = rows.where(F.col("_prev").isNull() | (F.col("_prev") != F.col(offset_col))).drop("_prev")
     if since is not None:
         rows = rows.where(F.col("_since").isNull() | (F.col(offset_col) >= F.col("_since"))).drop("_since")
+    # The block table grows with the data (one row per block): merge join on
+    # the keys the rows are already partitioned and sorted by, no broadcast.
     out = (
-        rows.join(prior, pcols + [blk], "left")
+        rows.join(prior.hint("merge"), pcols + [blk], "left")
         .withColumn(out_col, F.greatest(F.col("_run_max"), F.col("_prior_max")))
         .drop(blk, "_run_max", "_prior_max")
     )
