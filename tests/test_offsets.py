@@ -82,3 +82,15 @@ def test_offsets_for_time(spark):
     at = dt.datetime(1970, 1, 1, 0, 0, 4)
     got = {r.partition: r.next_offset for r in offsets_for_time(recs, at).collect()}
     assert got == {0: 10, 1: 21}
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from tidelog.operators.smalljoin import broadcast_if_small
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
+    plain = big.join(broadcast_if_small(big.select("k"), max_rows=10), "k")
+    assert "ResolvedHint (strategy=broadcast)" in hinted._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint (strategy=broadcast)" not in plain._jdf.queryExecution().analyzed().toString()
+    assert hinted.count() == 5 and plain.count() == 100
