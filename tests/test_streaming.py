@@ -189,7 +189,7 @@ def test_copy_and_filter_any_split(spark, tmp_path_factory, recs, cuts, copies):
 def test_first_sightings_bitmaps():
     import numpy as np
 
-    from tidelog.streaming.join import SEEN_BLOCK_BITS, first_sightings
+    from tidelog.streaming.seen import SEEN_BLOCK_BITS, first_sightings
 
     store = {}
     big = (3 << SEEN_BLOCK_BITS) + 5
@@ -219,3 +219,23 @@ def test_streams_take_a_streaming_dataframe(spark, tmp_path):
     _land(spark, src, "a", LOG, "stream_log")
     start_copy(spark, read_records_stream(spark, src), out, ck).awaitTermination()
     assert spark.read.parquet(out).count() == len(LOG)
+
+
+def test_bitmap_dedup_streams_equal_the_batch_forms(spark, tmp_path):
+    src = str(tmp_path / "in")
+    batch_rows = [LOG[:3] + [LOG[1]], LOG[3:6], LOG[6:]]
+    all_rows = LOG + [LOG[1], LOG[6]]
+    for name, start, fn in (("copy", start_copy, copy_records), ("filter", start_filter, filter_by_length)):
+        out, ck = str(tmp_path / name / "out"), str(tmp_path / name / "ck")
+        topic = f"stream_log_{name}"
+        for i, rows in enumerate(batch_rows):
+            _land(spark, src, f"part{i}", rows, "stream_log")
+            start(spark, src, out, ck, topic=topic, max_files_per_trigger=1, dedup="bitmap").awaitTermination()
+        # Copies landing later are recognised by the bitmaps.
+        _land(spark, src, "part9", [LOG[1], LOG[6]], "stream_log")
+        start(spark, src, out, ck, topic=topic, dedup="bitmap").awaitTermination()
+        want = _texts(fn(records(spark, all_rows, topic="stream_log"), topic))
+        assert _texts(spark.read.schema(TEXT_SCHEMA).parquet(out)) == want, name
+    aout, ack = str(tmp_path / "audit" / "out"), str(tmp_path / "audit" / "ck")
+    start_audit(spark, src, aout, ack, dedup="bitmap").awaitTermination()
+    assert sorted(r.offset for r in spark.read.parquet(aout).collect()) == sorted({r[0] for r in LOG})

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from tidelog.functions.text import SEND_TO, decode_utf8
 from tidelog.sources.sinks import topic_stream_writer
+from tidelog.streaming.seen import SEEN_BLOCK_BITS, _as_int64, _one_frame, first_sightings
 from tidelog.streaming.topics import AVAILABLE_NOW, open_source
 
 ADDRESS, ORDER = 0, 1
@@ -49,45 +50,6 @@ DEFAULT_KEY_BUCKETS = 1024
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _one_frame(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    chunks = list(chunks)
-    return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-
-
-def _as_int64(col: pd.Series) -> np.ndarray:
-    """Timestamps (as Spark hands them to pandas: naive, session time zone) as int64."""
-    return col.to_numpy(dtype="datetime64[ns]").view("int64")
-
-
-# Offsets per block of the seen-offset bitmaps, as a power of two (1 KiB per block).
-SEEN_BLOCK_BITS = 13
-
-
-def first_sightings(offsets: np.ndarray, seen_bits) -> tuple[np.ndarray, dict[int, bytes]]:
-    """Which offsets are seen for the first time, and the updated bitmaps.
-
-    ``offsets`` must be sorted. ``seen_bits(block)`` returns a block's bitmap
-    (bytes, bit ``i`` for offset ``block * 2**SEEN_BLOCK_BITS + i``) or None.
-    Repeats inside ``offsets`` and offsets already set count as copies.
-    """
-    keep = np.r_[True, offsets[1:] != offsets[:-1]] if len(offsets) else np.zeros(0, dtype=bool)
-    blocks = offsets >> SEEN_BLOCK_BITS
-    within = offsets & ((1 << SEEN_BLOCK_BITS) - 1)
-    updated = {}
-    for block in np.unique(blocks):
-        rows = blocks == block
-        old = seen_bits(int(block))
-        bits = (
-            np.unpackbits(np.frombuffer(old, dtype=np.uint8)).astype(bool)
-            if old is not None
-            else np.zeros(1 << SEEN_BLOCK_BITS, dtype=bool)
-        )
-        keep[rows] &= ~bits[within[rows]]
-        bits[within[rows]] = True
-        updated[int(block)] = np.packbits(bits).tobytes()
-    return keep, updated
-
-
 class EffectiveTimeProcessor(StatefulProcessor):
     """Per topic partition: drop copies, stamp the running max timestamp.
 

@@ -36,20 +36,39 @@ def open_source(spark: SparkSession, source, max_files_per_trigger: int | None =
     return read_records_stream(spark, source, max_files_per_trigger)
 
 
-def copy_stream(records: DataFrame, topic: str) -> DataFrame:
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _dedup(records: DataFrame, dedup: str) -> DataFrame:
+    """Drop copies across batches: ``"state"`` (Spark's keyed dedup, one entry
+    per record id, no Python) or ``"bitmap"`` (one bit per record, see
+    :mod:`tidelog.streaming.seen`)."""
+    if dedup == "state":
+        return dedup_records(records)
+    if dedup == "bitmap":
+        from tidelog.streaming.seen import dedup_by_bitmap
+
+        spark = records.sparkSession
+        if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+        return dedup_by_bitmap(records)
+    raise ValueError(f"unknown dedup {dedup!r}")
+
+
+def copy_stream(records: DataFrame, topic: str, dedup: str = "state") -> DataFrame:
     """Streaming form of the copy: decode, rename; copies dropped after decoding."""
-    return as_topic(dedup_records(decode_records(records, headers=True)), topic)
+    return as_topic(_dedup(decode_records(records, headers=True), dedup), topic)
 
 
-def filter_stream(records: DataFrame, topic: str, min_exclusive: int = 5) -> DataFrame:
+def filter_stream(records: DataFrame, topic: str, min_exclusive: int = 5, dedup: str = "state") -> DataFrame:
     """Streaming form of the length filter; only kept records enter the dedup state."""
     text = decode_records(records, headers=True)
     kept = text.where(value_longer_than(min_exclusive)(text["key"], text["value"]))
-    return as_topic(dedup_records(kept), topic)
+    return as_topic(_dedup(kept, dedup), topic)
 
 
-def audit_stream(records: DataFrame) -> DataFrame:
-    text = dedup_records(decode_records(records))
+def audit_stream(records: DataFrame, dedup: str = "state") -> DataFrame:
+    text = _dedup(decode_records(records), dedup)
     return text.select("topic", "partition", "offset", audit_line().alias("line"))
 
 
@@ -61,9 +80,10 @@ def start_copy(
     topic: str = "stream_log_copy",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    dedup: str = "state",
 ) -> StreamingQuery:
     """Copy ``source`` (a folder of landed records or a streaming DataFrame) to the topic folder ``out``."""
-    df = copy_stream(open_source(spark, source, max_files_per_trigger), topic)
+    df = copy_stream(open_source(spark, source, max_files_per_trigger), topic, dedup)
     return _start(topic_stream_writer(df, out, checkpoint), trigger)
 
 
@@ -76,9 +96,10 @@ def start_filter(
     min_exclusive: int = 5,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    dedup: str = "state",
 ) -> StreamingQuery:
     """Write the records of ``source`` longer than ``min_exclusive`` UTF-16 units."""
-    df = filter_stream(open_source(spark, source, max_files_per_trigger), topic, min_exclusive)
+    df = filter_stream(open_source(spark, source, max_files_per_trigger), topic, min_exclusive, dedup)
     return _start(topic_stream_writer(df, out, checkpoint), trigger)
 
 
@@ -89,9 +110,10 @@ def start_audit(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    dedup: str = "state",
 ) -> StreamingQuery:
     """Append one audit line per record of ``source`` to the table at ``out``."""
-    df = audit_stream(open_source(spark, source, max_files_per_trigger))
+    df = audit_stream(open_source(spark, source, max_files_per_trigger), dedup)
     writer = (
         df.writeStream.format("parquet")
         .option("path", out)
