@@ -35,6 +35,8 @@ STEP = 1 << (PLACE_BITS - 1)
 # Runs of one anchor that suffix arrays take, and runs in one array.
 CROWD = 2_000
 RUNS_PER_ARRAY = 10_000
+# Rows that a task gathers before it passes them on.
+ROWS_PER_FRAME = 50_000
 
 _random = np.random.default_rng(20)
 BYTE_HASHES = _random.integers(0, 1 << 63, 256, dtype=np.uint64)
@@ -62,23 +64,35 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return starts, np.diff(np.append(starts, len(low))), grams[low[starts] & places]
 
 
+def _frame(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    columns = ("row", "start", "windows", "anchor", "content")
+    return pd.DataFrame({c: np.concatenate(x) for c, x in zip(columns, zip(*found, strict=True), strict=True)})
+
+
 def _runs_of(length: int):
     from xxhash import xxh3_64_intdigest
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found, waiting = [], 0
             for row, text in zip(batch["row"], batch["content"], strict=True):
                 for at in range(0, len(text) - length + 1, STEP):
                     part = text[at : at + STEP + length - 1]
                     starts, windows, anchors = anchored_runs(np.frombuffer(part, dtype=np.uint8), length)
                     ends = (starts + windows + length - 1).tolist()
                     content = [xxh3_64_intdigest(part[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)]
-                    yield pd.DataFrame(
-                        {
-                            "row": row, "start": starts + at, "windows": windows,
-                            "anchor": anchors.view(np.int64), "content": np.array(content, dtype=np.uint64).view(np.int64),
-                        }
+                    found.append(
+                        (
+                            np.full(len(starts), row), starts + at, windows,
+                            anchors.view(np.int64), np.array(content, dtype=np.uint64).view(np.int64),
+                        )
                     )
+                    waiting += len(starts)
+                    if waiting > ROWS_PER_FRAME:
+                        yield _frame(found)
+                        found, waiting = [], 0
+            if found:
+                yield _frame(found)
 
     return runs
 
@@ -88,16 +102,20 @@ def _cut(length: int):
     from xxhash import xxh3_128_digest
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["row", "start", "anchor", "bytes", "digest"]
         for batch in batches:
+            out = []
             for row, text, runs in zip(batch["row"], batch["content"], batch["runs"], strict=True):
-                out = []
                 for run in runs:
                     at, end = run["start"], run["start"] + run["windows"]
                     if run["crowd"] <= CROWD:
                         out.append((row, at, run["anchor"], text[at : end + length - 1], None))
                     else:
                         out += [(row, i, None, None, xxh3_128_digest(text[i : i + length])) for i in range(at, end)]
-                yield pd.DataFrame(out, columns=["row", "start", "anchor", "bytes", "digest"])
+                if len(out) > ROWS_PER_FRAME:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
 
     return cut
 
@@ -133,7 +151,8 @@ def repeated_spans(rows: DataFrame, length: int = MIN_BYTES, keep_one: bool = Fa
     runs = stored(
         rows.mapInPandas(_runs_of(length), "row long, start int, windows int, anchor long, content long"), "passages"
     )
-    anchors = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, so that the join can split an anchor with very many runs.
+    anchors = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "passages")
     runs = stored(runs.join(anchors, "anchor", "left_semi"), "passages")
     place = F.struct("row", "start", "windows")
     contents = stored(
@@ -145,7 +164,7 @@ def repeated_spans(rows: DataFrame, length: int = MIN_BYTES, keep_one: bool = Fa
         whole = whole.where(place != F.col("first"))
     whole = whole.select("row", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
-    crowds = contents.groupBy("anchor").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    crowds = stored(contents.groupBy("anchor").agg(F.count("*").alias("crowd")).where("crowd > 1"), "passages")
     asked = contents.join(crowds, "anchor").select("first.*", "anchor", "crowd")
     asked = asked.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "anchor", "crowd")).alias("runs"))
     pieces = stored(
