@@ -35,24 +35,18 @@ TOLERANCE = 1e-3
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+    """What lies between spaces; a null or empty text has no words."""
+    return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
 
 
-def features(text: Column) -> Column:
-    """What the classifier sees: the distinct words, their shapes, and how varied they are.
+def features(words: Column) -> Column:
+    """What the classifier sees: the distinct words, how they end, and how varied they are.
 
-    A shape has ``a`` for each run of lower-case letters, ``A`` for upper-case
-    ones and ``0`` for digits, so it tells prose from tables, codes and noise.
+    The last two characters tell prose from tables, capitals, codes and noise.
     """
-    whole = F.coalesce(text, F.lit(""))
-    words = words_of(whole)
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(whole, r"\p{Ll}+", "a"), r"\p{Lu}+", "A"), r"\d+", "0")
     varied = F.floor(F.lit(10) * F.size(F.array_distinct(words)) / F.greatest(F.size(words), F.lit(1)))
-    return F.concat(
-        F.transform(F.array_distinct(F.transform(words, F.lower)), lambda w: F.concat(F.lit("word "), w)),
-        F.transform(F.array_distinct(words_of(shape)), lambda w: F.concat(F.lit("shape "), w)),
-        F.array(F.concat(F.lit("varied "), varied.cast("string"))),
-    )
+    ends = F.array_distinct(F.transform(words, lambda w: F.concat(F.lit("end "), F.substring(w, -2, 2))))
+    return F.concat(F.array_distinct(words), ends, F.array(F.concat(F.lit("varied "), varied.cast("string"))))
 
 
 @dataclass(frozen=True)
@@ -62,8 +56,9 @@ class DomainClassifier:
 
     def posteriors(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``posterior``: the probability of each of ``domains`` for the text."""
-        added = {"_features", "_tf", "_raw", "_probability", "_prediction"}
-        scored = self.model.transform(docs.drop("posterior").withColumn("_features", features(F.col(text))))
+        added = {"_words", "_features", "_tf", "_raw", "_probability", "_prediction"}
+        docs = docs.drop("posterior").withColumn("_words", words_of(F.col(text)))
+        scored = self.model.transform(docs.withColumn("_features", features(F.col("_words"))))
         return scored.withColumn("posterior", vector_to_array("_probability")).drop(*added)
 
 
@@ -84,7 +79,8 @@ def fit_domains(
     share = min(1.0, sample_docs / max(1, labels.count()))
     labels = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).join(broadcast_if_small(labels), "_id")
-    rows = stored(rows.select("_domain", features(F.col("_text")).alias("_features")), "mixing")
+    rows = rows.select("_domain", words_of(F.col("_text")).alias("_words"))
+    rows = stored(rows.select("_domain", features(F.col("_words")).alias("_features")), "mixing")
     if not rows.head(1):
         raise ValueError("no labelled document to learn from")
     index = StringIndexer(inputCol="_domain", outputCol="_label", stringOrderType="alphabetAsc").fit(rows)

@@ -8,7 +8,10 @@ opened, the fullest is closed. Nothing is shuffled and no text is held back.
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark import TaskContext
@@ -54,9 +57,14 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
+@cache
 def word_token_ids(path: str) -> WordCache:
-    """Token ids of words as little-endian 32-bit integers, by the tokenizer file at ``path``."""
-    import numpy as np
+    """Token ids of words as little-endian 32-bit integers, by the tokenizer file at ``path``.
+
+    A Python worker remembers words from one task to the next.
+    """
+    # Tasks already use every core; threads of their own would only wait for each other.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -66,7 +74,7 @@ def word_token_ids(path: str) -> WordCache:
         out = []
         for start in range(0, len(words), 2000):
             some = tokenizer.encode_batch_fast(words[start : start + 2000], add_special_tokens=False)
-            out += [np.array(x.ids, dtype="<u4").tobytes() for x in some]
+            out += [array("I", x.ids).tobytes() for x in some]
         return out
 
     return WordCache(encode)

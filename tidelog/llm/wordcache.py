@@ -1,18 +1,18 @@
-"""Per-word results remembered while a task runs."""
+"""Results for words, remembered by the process that computes them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-# Words a task remembers before it starts afresh.
-MAX_WORDS = 400_000
+# Words remembered before starting afresh.
+MAX_WORDS = 1_000_000
 
 
 class WordCache(dict):
     """Values of words, computed for the new words of a text at once.
 
     Words repeat, so most texts cost one lookup a word. The cache is emptied
-    when it holds ``limit`` words, which bounds a task's memory.
+    when it holds ``limit`` words, which bounds its memory.
     """
 
     def __init__(self, compute: Callable[[list[str]], Sequence], limit: int = MAX_WORDS):
