@@ -125,9 +125,10 @@ def test_command_line_runs_jobs(spark, tmp_path):
 def test_kafka_reader_is_built_from_options(spark):
     # The connector is not on the test classpath: the reader is built, loading fails.
     import pytest
+    from pyspark.errors import AnalysisException
 
     opts = kafka.subscribe_options("localhost:1", ["test"])
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException, match="kafka"):
         kafka.read_kafka(spark, opts, stream=False).schema
 
 

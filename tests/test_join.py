@@ -174,3 +174,10 @@ def test_hot_key_is_split_over_tasks(spark):
     want = model.join(to_model(orders), to_model(addresses))
     got = {(r.partition, r.offset, r.key, r.value) for r in stream_table_join(o, a).collect()}
     assert got == want
+
+
+def test_positions_of_other_topics_do_not_cut_orders(spark):
+    orders = records(spark, [(0, 10, "a", "pen"), (1, 20, "a", "cup")], "order")
+    addresses = records(spark, [(0, 5, "a", "Busan")], "address")
+    since = spark.createDataFrame([("order", 0, 1), ("test", 0, 9)], "topic string, partition int, next_offset long")
+    assert [r.value for r in stream_table_join(orders, addresses, since=since).collect()] == ["cup send to Busan"]

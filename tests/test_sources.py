@@ -1,8 +1,9 @@
 import os
 
 from conftest import records
-from tidelog.sources import TEXT_COLUMNS, read_records, read_records_stream, stream_source, topic_path, write_topic
+from tidelog.sources import TEXT_COLUMNS, partition_scan, read_records, read_records_stream, stream_source, topic_path, write_topic
 from tidelog.sources.sinks import as_topic, encode_records
+from tidelog.streaming.topics import ROCKSDB, start_copy, start_filter
 
 
 def test_topic_paths():
@@ -37,3 +38,21 @@ def test_topic_writes_one_file_per_partition_block(spark, tmp_path):
     assert back.count() == 600
     assert {r.topic for r in back.select("topic").distinct().collect()} == {"out"}
     assert set(TEXT_COLUMNS) == set(back.columns)
+
+
+def test_written_topics_are_read_back(spark, tmp_path):
+    rows = [(o, o, "k", "abcdefg" if o % 2 else "abc", p) for o in range(10) for p in range(3)]
+    source, copy = str(tmp_path / "source"), str(tmp_path / "copy")
+    write_topic(records(spark, rows, topic="t"), source)
+    start_copy(spark, source, copy, str(tmp_path / "ck1")).awaitTermination()
+    for path in (source, copy):
+        back = read_records(spark, path)
+        assert {(r.partition, r.offset) for r in back.collect()} == {(r[4], r[0]) for r in rows}
+        scan = partition_scan(back, [0])
+        assert scan.count() == 10
+        assert "PartitionFilters: [isnotnull(partition" in scan._jdf.queryExecution().toString()
+        out = str(tmp_path / f"filtered-{os.path.basename(path)}")
+        start_filter(spark, path, out, out + "-ck").awaitTermination()
+        assert read_records(spark, out).count() == 15
+    with open(tmp_path / "ck1" / "offsets" / "0") as f:
+        assert ROCKSDB in f.read()

@@ -2,6 +2,7 @@ import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from conftest import records
 from test_join import ADDRESSES, EXPECTED, ORDERS
@@ -106,10 +107,7 @@ def test_join_bucket_batch_orders_ties_and_deletes():
 
     from tidelog.streaming.join import ADDRESS, ORDER, join_bucket_batch
 
-    t = pd.to_datetime(
-        ["1970-01-01 00:00:30"] * 3 + ["1970-01-01 00:00:50", "1970-01-01 00:01:00"]
-        + ["1970-01-01 00:00:10", "1970-01-01 00:00:20", "1970-01-01 00:00:40"]
-    )
+    t = [30, 30, 30, 50, 60, 10, 20, 40]
     pdf = pd.DataFrame(
         {
             "side": [ORDER, ADDRESS, ORDER, ADDRESS, ORDER, ORDER, ADDRESS, ORDER],
@@ -131,15 +129,15 @@ def test_join_bucket_batch_orders_ties_and_deletes():
 
     out, after = join_bucket_batch(pdf, lookup)
     # At equal effective time the address goes first, so both a-orders see Busan; the delete then hides it.
-    assert sorted(zip(out["key"], out["offset"], out["value"])) == [
-        ("a", 0, "pen send to Busan"),
-        ("a", 2, "lamp send to Busan"),
+    assert sorted(zip(out["key"], out["offset"], out["value"], out["address"])) == [
+        ("a", 0, "pen", "Busan"),
+        ("a", 2, "lamp", "Busan"),
     ]
     assert after == {"a": None, "b": "Daegu"}
     # Only keys with an order before any address of theirs in the batch are looked up.
     assert sorted(asked) == ["b", "c"]
     out, after = join_bucket_batch(pdf.iloc[[0, 2, 7]], lookup)
-    assert sorted(out["value"]) == ["lamp send to Seoul", "pen send to Seoul"]
+    assert sorted(zip(out["value"], out["address"])) == [("lamp", "Seoul"), ("pen", "Seoul")]
     assert after == {}
 
 
@@ -239,3 +237,23 @@ def test_bitmap_dedup_streams_equal_the_batch_forms(spark, tmp_path):
     aout, ack = str(tmp_path / "audit" / "out"), str(tmp_path / "audit" / "ck")
     start_audit(spark, src, aout, ack, dedup="bitmap").awaitTermination()
     assert sorted(r.offset for r in spark.read.parquet(aout).collect()) == sorted({r[0] for r in LOG})
+
+
+def test_join_matches_when_clocks_go_back(spark, tmp_path):
+    import datetime as dt
+
+    from conftest import EPOCH
+
+    # 01:50 and 01:10 on the wall in New York, 20 minutes apart.
+    start = int((dt.datetime(2026, 11, 1, 5, 50, tzinfo=dt.timezone.utc) - EPOCH).total_seconds())
+    addresses, orders = str(tmp_path / "a"), str(tmp_path / "o")
+    records(spark, [(0, start, "k", "Busan")], "address").write.parquet(addresses)
+    records(spark, [(0, start + 1200, "k", "pen")], "order").write.parquet(orders)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        joiner = lambda order, address: F.concat(order, F.lit(" to "), address)
+        start_join(spark, orders, addresses, str(tmp_path / "out"), str(tmp_path / "ck"), joiner=joiner).awaitTermination()
+        assert [r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()] == ["pen to Busan"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -96,3 +96,12 @@ def test_times_do_not_depend_on_the_session_time_zone(spark):
     want = int(dt.datetime(2026, 5, 8, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     assert row.a == row.b == row.c == want
     assert row.d is True and row.e is False
+
+
+def test_utc_timestamp_reads_dates_and_short_offsets(spark):
+    from pyspark.sql import functions as F
+    from tidelog.functions import utc_timestamp
+
+    texts = ("2026-05-08", "2026-05-08 09:00:00+09", "2026-05-08T00:00:00Z", "2026-05-08 00:00")
+    row = spark.range(1).select(*[F.unix_micros(utc_timestamp(t)) for t in texts]).first()
+    assert set(row) == {1778198400000000}

@@ -68,16 +68,21 @@ def longer_than(c: Column | str, n: int) -> Column:
 def utc_timestamp(value) -> Column:
     """A moment as a timestamp literal, independent of the session time zone.
 
-    ``value`` is a ``datetime`` (naive ones are read as UTC) or ISO text
-    (text without a zone offset is read as UTC).
+    ``value`` is a ``datetime`` (naive ones are read as UTC) or ISO text, with
+    or without a time (text without a zone offset is read as UTC).
     """
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         value = value.isoformat(sep=" ")
     text = str(value).strip()
-    if not (text.endswith("Z") or re.search(r"[+-]\d\d:?\d\d$", text)):
-        text += "+00:00"
+    day, time = text[:10], text[10:].lstrip("T ") or "00:00:00"
+    time = re.sub(r"^(\d\d:\d\d)(?!:?\d)", r"\1:00", time)
+    if re.search(r"[+-]\d\d$", time):
+        time += ":00"
+    elif not (time.endswith("Z") or re.search(r"[+-]\d\d:?\d\d$", time)):
+        time += "+00:00"
+    text = f"{day} {time}"
     return F.lit(text).cast("timestamp")
 
 

@@ -152,3 +152,21 @@ def versions(
             F.coalesce("_next_in", "_next_b").alias("valid_to"),
         )
     )
+
+
+def change_rate(records: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+    """Versions begun and deletes made per key and UTC day.
+
+    Of several changes of a key with the same effective time only the highest
+    offset counts. Output: key, day, versions, deletes; null keys are skipped.
+    """
+    last = (
+        timed_changes(records, block_bits)
+        .where(F.col("key").isNotNull())
+        .groupBy("key", "effective_ts")
+        .agg(F.max_by(F.col("value").isNull(), "offset").alias("is_delete"))
+    )
+    day = F.date_from_unix_date(F.floor(F.unix_micros("effective_ts") / 86_400_000_000).cast("int"))
+    return last.groupBy("key", day.alias("day")).agg(
+        F.count_if(~F.col("is_delete")).alias("versions"), F.count_if("is_delete").alias("deletes")
+    )

@@ -68,16 +68,16 @@ def timed_sides(
     """Effective time for both inputs in one pass: (timed orders, timed addresses).
 
     The two tables are unioned with a side tag and timed per (side,
-    partition), so one set of effective-time stages serves both.
+    topic, partition), so one set of effective-time stages serves both.
     """
-    cols = ["key", "value", "partition", "offset", "timestamp"]
+    cols = ["key", "value", "topic", "partition", "offset", "timestamp"]
     both = addresses.select(*cols, F.lit(0).alias("_side")).unionByName(
         orders.select(*cols, F.lit(1).alias("_side"))
     )
     if since is not None:
-        since = since.select(F.lit(1).alias("_side"), "partition", "next_offset")
+        since = since.select(F.lit(1).alias("_side"), "topic", "partition", "next_offset")
     timed = effective_time(
-        both, partition_cols=("_side", "partition"), block_bits=block_bits, since=since, drop_copies=True
+        both, partition_cols=("_side", "topic", "partition"), block_bits=block_bits, since=since, drop_copies=True
     ).select(
         "_side",
         decode_utf8("key").alias("key"),
@@ -196,7 +196,9 @@ def late_order_mismatches(
     matched order where the two differ or ``own_address`` is null.
     """
     timed_orders, timed_addresses = timed_sides(orders, addresses, block_bits)
-    timed_orders = timed_orders.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    # For an order in time both addresses are the same one.
+    late = F.col("timestamp") < F.col("effective_ts")
+    timed_orders = timed_orders.where(late & F.col("key").isNotNull() & F.col("value").isNotNull())
     # Each order probes twice in one pass: at its effective time (what the
     # join gave it) and at its own timestamp (what was in force then).
     probes = timed_orders.select(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.functions.text import audit_line, before_epoch, is_well_formed_utf8, longer_than
+from tidelog.functions.text import audit_line, before_epoch, decode_utf8, is_well_formed_utf8, longer_than
 from tidelog.sources.envelope import RECORD_ID
 from tidelog.sources.sinks import as_topic
 from tidelog.sources.topics import decode_records, dedup_records
@@ -76,3 +76,30 @@ def audit_records(records: DataFrame) -> DataFrame:
     """One audit line per record: topic, partition, offset, line."""
     text = decode_records(dedup_records(records))
     return text.select("topic", "partition", "offset", audit_line().alias("line"))
+
+
+def key_skew(records: DataFrame) -> DataFrame:
+    """Every key's share of its topic's records and partitions, ranked by records.
+
+    Records without a key form one group. Keys with equal counts share a rank.
+    Ranks come from the number of keys of each size, so no task sees all keys.
+    """
+    text = dedup_records(records).select("topic", "partition", decode_utf8("key").alias("key"))
+    # Counted per partition first, so that a hot key is folded before the shuffle.
+    spread = text.groupBy("topic", "key", "partition").count()
+    keys = spread.groupBy("topic", "key").agg(F.sum("count").alias("records"), F.count("*").alias("partitions"))
+    totals = spread.groupBy("topic").agg(
+        F.sum("count").alias("_records"), F.count_distinct("partition").alias("_partitions")
+    )
+    larger = Window.partitionBy("topic").orderBy(F.desc("records")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keys.groupBy("topic", "records").agg(F.count("*").alias("_keys"))
+    ranks = sizes.select("topic", "records", (F.coalesce(F.sum("_keys").over(larger), F.lit(0)) + 1).alias("skew_rank"))
+    return keys.join(ranks, ["topic", "records"]).join(totals, "topic").select(
+        "topic",
+        "key",
+        "records",
+        (F.col("records") / F.col("_records")).alias("record_share"),
+        "partitions",
+        (F.col("partitions") / F.col("_partitions")).alias("partition_share"),
+        "skew_rank",
+    )

@@ -311,7 +311,23 @@ FROM j ASOF LEFT JOIN a ON j."key" = a."key" AND j."timestamp" >= a.eff
 WHERE a."value" IS NULL OR a."value" <> j.joined_address"""
 
 # Query name -> reference SQL.
+ADDRESS_CHANGE_RATE_SQL = f"""
+SELECT "key", CAST(eff AS DATE) AS "day", count("value") AS versions, count(*) - count("value") AS deletes
+FROM ({_ADDRESSES}) GROUP BY ALL"""
+
+KEY_SKEW_REPORT_SQL = f"""
+WITH r AS (
+  SELECT topic, {_text('"key"')} AS "key", "partition" FROM (
+    {" UNION ALL BY NAME ".join(f"({_records(t)})" for t in ("stream_log", "test_log", "order_log", "address_log"))})
+), t AS (SELECT topic, count(*) AS n, count(DISTINCT "partition") AS p FROM r GROUP BY topic),
+k AS (SELECT topic, "key", count(*) AS records, count(DISTINCT "partition") AS partitions FROM r GROUP BY ALL)
+SELECT topic, "key", records, records / n AS record_share, partitions, partitions / p AS partition_share,
+       rank() OVER (PARTITION BY topic ORDER BY records DESC) AS skew_rank
+FROM k JOIN t USING (topic)"""
+
 REFERENCE_SQL = {
+    "address_change_rate": ADDRESS_CHANGE_RATE_SQL,
+    "key_skew_report": KEY_SKEW_REPORT_SQL,
     "record_dedup": RECORD_DEDUP_SQL,
     "record_quarantine": RECORD_QUARANTINE_SQL,
     "committed_positions": COMMITTED_POSITIONS_SQL,

@@ -13,10 +13,12 @@ any value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.operators.changelog import latest_table, table_as_of, versions
+from tidelog.operators.changelog import change_rate, latest_table, table_as_of, versions
 from tidelog.operators.join import late_order_mismatches, stream_table_join as join_orders
 from tidelog.operators.offsets import (
     committed_positions as fold_commits,
@@ -26,7 +28,7 @@ from tidelog.operators.offsets import (
     offsets_for_time,
     read_past_positions,
 )
-from tidelog.operators.records import audit_records, copy_records, filter_by_length, filter_records
+from tidelog.operators.records import audit_records, copy_records, filter_by_length, filter_records, key_skew
 from tidelog.plans import jobs
 from tidelog.plans.state import new_run_dir
 from tidelog.sources.envelope import (
@@ -98,6 +100,12 @@ def record_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table
 
 
+def key_skew_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keys of every topic by their share of records, to size buckets for hot keys."""
+    topics = [read_topic(spark, sf_dir, t).select("topic", "partition", "offset", "key") for t in RECORD_TOPICS]
+    return key_skew(reduce(DataFrame.unionByName, topics))
+
+
 def stream_source(spark: SparkSession, sf_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """A topic opened as an event stream from its earliest record, decoded."""
     return open_stream(read_topic(spark, sf_dir, topic)).select(*TEXT_COLUMNS)
@@ -287,6 +295,11 @@ def address_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return versions(read_topic(spark, sf_dir, "address"))
 
 
+def address_change_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each customer's address changed and was deleted, by day."""
+    return change_rate(read_topic(spark, sf_dir, "address"))
+
+
 # -- stream-table join ----------------------------------------------------------
 
 def stream_table_join(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,6 +28,8 @@ def work_root(spark: SparkSession) -> str:
     if current:
         return current
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = os.path.join(warehouse, FALLBACK_FOLDER)
     sc.setCheckpointDir(root)
     return root

@@ -29,8 +29,15 @@ def topic_path(base_dir: str, topic: str) -> str:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of one landed topic table: a file, or a folder of files at any depth."""
-    return spark.read.schema(RAW_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+    """Batch read of one topic table: a file, a topic folder, or a folder of files at any depth.
+
+    A topic folder has a sub-folder ``partition=N`` for each partition, which
+    gives the rows their partition and lets a filter on it skip folders.
+    """
+    reader = spark.read.schema(RAW_SCHEMA)
+    if not _is_topic_folder(spark, path):
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(path).select(*RAW_SCHEMA.fieldNames())
 
 
 def read_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -52,9 +59,9 @@ def read_records_stream(
 ) -> DataFrame:
     """Streaming read of a landed topic table.
 
-    ``path`` is a folder of Parquet files, or one Parquet file; the file
-    source only accepts folders, so a single file is read through its folder
-    with a name filter. New files dropped into the folder are picked up by
+    ``path`` is a topic folder, a folder of Parquet files, or one Parquet
+    file; the file source only accepts folders, so a single file is read
+    through its folder with a name filter. New files dropped into the folder are picked up by
     later micro-batches.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
@@ -63,7 +70,20 @@ def read_records_stream(
     if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.option("recursiveFileLookup", "true").parquet(path)
+    if not _is_topic_folder(spark, path):
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.parquet(path).select(*RAW_SCHEMA.fieldNames())
+
+
+def _is_topic_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is laid out by partition, or is the output of a stream that does so."""
+    if not _is_folder(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return any(name.startswith("partition=") or name == "_spark_metadata" for name in names)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:

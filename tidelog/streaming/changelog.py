@@ -27,7 +27,7 @@ from tidelog.operators.changelog import latest_table
 from tidelog.plans.state import committed_versions
 from tidelog.sources.envelope import TABLE_SCHEMA
 from tidelog.sources.topics import decode_records
-from tidelog.streaming.topics import AVAILABLE_NOW, open_source
+from tidelog.streaming.topics import AVAILABLE_NOW, keep_state_on_disk, open_source
 
 TABLE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
@@ -77,6 +77,7 @@ def start_changelog_table(
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_changelog_table(batch.sparkSession, table_path)
 
+    keep_state_on_disk(spark)
     winners = changelog_winners(open_source(spark, source, max_files_per_trigger))
     return (
         winners.writeStream.outputMode("update")

@@ -31,30 +31,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from tidelog.functions.text import SEND_TO, decode_utf8
+from tidelog.functions.text import decode_utf8, send_to
+from tidelog.operators.join import Joiner
 from tidelog.sources.sinks import topic_stream_writer
-from tidelog.streaming.seen import SEEN_BLOCK_BITS, _as_int64, _one_frame, first_sightings
-from tidelog.streaming.topics import AVAILABLE_NOW, open_source
+from tidelog.streaming.seen import SEEN_BLOCK_BITS, _one_frame, first_sightings
+from tidelog.streaming.topics import AVAILABLE_NOW, keep_state_on_disk, open_source
 
 ADDRESS, ORDER = 0, 1
 
 TIMED_SCHEMA = (
     "side int, key string, value string, partition int, offset long, "
-    "timestamp timestamp, effective_ts timestamp"
+    "timestamp long, effective_ts long"
 )
-JOINED_SCHEMA = "key string, value string, partition int, offset long, timestamp timestamp"
+JOINED_SCHEMA = "key string, value string, address string, partition int, offset long, timestamp long"
 
 # Hash buckets of keys for the per-key step (one Python call per bucket and batch).
 DEFAULT_KEY_BUCKETS = 1024
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class EffectiveTimeProcessor(StatefulProcessor):
     """Per topic partition: drop copies, stamp the running max timestamp.
 
-    State: the partition's largest timestamp so far (int64 nanoseconds in the
-    session time zone's wall clock, as pandas sees Spark timestamps), and a
+    State: the partition's largest timestamp so far (microseconds since 1970,
+    so that no time zone plays a part), and a
     bitmap of seen offsets per block of ``2**SEEN_BLOCK_BITS`` offsets, so a
     copy landing in any later batch is still recognised, at one bit per
     record.
@@ -78,18 +77,18 @@ class EffectiveTimeProcessor(StatefulProcessor):
         pdf = pdf[keep].reset_index(drop=True)
         if pdf.empty:
             return
-        running = np.maximum.accumulate(_as_int64(pdf["timestamp"]))
+        running = np.maximum.accumulate(pdf["timestamp"].to_numpy())
         if self.max_ts.exists():
             running = np.maximum(running, self.max_ts.get()[0])
         self.max_ts.update((int(running[-1]),))
-        pdf["effective_ts"] = running.view("datetime64[ns]")
+        pdf["effective_ts"] = running
         yield pdf[["side", "key", "value", "partition", "offset", "timestamp", "effective_ts"]]
 
     def close(self) -> None:
         pass
 
 
-def join_bucket_batch(pdf: pd.DataFrame, lookup, separator: str = SEND_TO):
+def join_bucket_batch(pdf: pd.DataFrame, lookup):
     """Records of many keys from one batch -> (joined orders or None, {key: address after}).
 
     ``lookup(key)`` gives a key's address before the batch (None: none or
@@ -103,7 +102,7 @@ def join_bucket_batch(pdf: pd.DataFrame, lookup, separator: str = SEND_TO):
     codes, uniques = pd.factorize(keys)
     side = pdf["side"].to_numpy()
     offset = pdf["offset"].to_numpy()
-    order = np.lexsort((offset, side, _as_int64(pdf["effective_ts"]), codes))
+    order = np.lexsort((offset, side, pdf["effective_ts"].to_numpy(), codes))
     codes, side, offset = codes[order], side[order], offset[order]
     values = pdf["value"].to_numpy(dtype=object)[order]
     n = len(order)
@@ -130,7 +129,8 @@ def join_bucket_batch(pdf: pd.DataFrame, lookup, separator: str = SEND_TO):
     out = pd.DataFrame(
         {
             "key": keys[rows],
-            "value": [o + separator + a for o, a in zip(values[hit], carried[hit])],
+            "value": values[hit],
+            "address": carried[hit],
             "partition": pdf["partition"].to_numpy()[rows],
             "offset": offset[hit],
             "timestamp": pdf["timestamp"].to_numpy()[rows],
@@ -147,9 +147,6 @@ class AddressJoinProcessor(StatefulProcessor):
     so a batch reads and writes only the keys it touches.
     """
 
-    def __init__(self, separator: str = SEND_TO):
-        self.separator = separator
-
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.addresses = handle.getMapState("address", "key string", "value string")
 
@@ -158,7 +155,7 @@ class AddressJoinProcessor(StatefulProcessor):
         return None if got is None else got[0]
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        out, after = join_bucket_batch(_one_frame(rows), self._lookup, self.separator)
+        out, after = join_bucket_batch(_one_frame(rows), self._lookup)
         for k, v in after.items():
             if v is None:
                 self.addresses.removeKey((k,))
@@ -178,19 +175,22 @@ def _side(records: DataFrame, side: int) -> DataFrame:
         decode_utf8("value").alias("value"),
         "partition",
         "offset",
-        "timestamp",
+        F.unix_micros("timestamp").alias("timestamp"),
     )
 
 
 def join_stream(
     orders: DataFrame,
     addresses: DataFrame,
-    separator: str = SEND_TO,
+    joiner: Joiner = send_to,
     topic: str = "order_join",
     key_buckets: int = DEFAULT_KEY_BUCKETS,
 ) -> DataFrame:
     """The streaming join as a DataFrame (no sink yet).
 
+    ``joiner(order_value, address_value)`` builds the joined value, as in the
+    batch join.
+
     ``key_buckets`` is part of the state layout: a query restarted on a
     checkpoint must keep the value it started with.
     """
@@ -203,9 +203,16 @@ def join_stream(
         timed.where(F.col("key").isNotNull())
         .withColumn("key_bucket", F.pmod(F.xxhash64("key"), F.lit(key_buckets)))
         .groupBy("key_bucket")
-        .transformWithStateInPandas(AddressJoinProcessor(separator), JOINED_SCHEMA, "append", "None")
+        .transformWithStateInPandas(AddressJoinProcessor(), JOINED_SCHEMA, "append", "None")
+    )
+    return joined.select(
+        "key",
+        joiner(F.col("value"), F.col("address")).alias("value"),
+        F.lit(topic).alias("topic"),
+        "partition",
+        "offset",
+        F.timestamp_micros("timestamp").alias("timestamp"),
     )
-    return joined.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp")
 
 
 def start_join(
@@ -219,23 +226,23 @@ def start_join(
     max_files_per_trigger: int | None = None,
     key_buckets: int = DEFAULT_KEY_BUCKETS,
     state_partitions: int | None = None,
+    joiner: Joiner = send_to,
 ) -> StreamingQuery:
     """Run the join continuously from two topic sources into the topic folder ``out``.
 
     Each source is a folder of landed records or a streaming DataFrame (for
     instance a broker stream from :func:`tidelog.sources.kafka.read_kafka`).
 
-    Keyed state of this kind needs the RocksDB state store; it is switched on
-    for the session when another provider is set. ``state_partitions`` sets
+    ``joiner`` builds the joined value from the order's and the address's.
+    ``state_partitions`` sets
     the number of state partitions for a new checkpoint (default: the
     session's shuffle partitions); a restarted query keeps the number it was
     started with.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    keep_state_on_disk(spark)
     orders = open_source(spark, orders_source, max_files_per_trigger)
     addresses = open_source(spark, addresses_source, max_files_per_trigger)
-    df = join_stream(orders, addresses, topic=topic, key_buckets=key_buckets)
+    df = join_stream(orders, addresses, joiner=joiner, topic=topic, key_buckets=key_buckets)
     writer = topic_stream_writer(df, out, checkpoint).trigger(**(trigger or AVAILABLE_NOW))
     if state_partitions is None:
         return writer.start()

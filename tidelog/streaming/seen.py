@@ -17,16 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+
 def _one_frame(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     chunks = list(chunks)
     return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
 
 
-def _as_int64(col: pd.Series) -> np.ndarray:
-    """Timestamps (as Spark hands them to pandas: naive, session time zone) as int64."""
-    return col.to_numpy(dtype="datetime64[ns]").view("int64")
-
-
 # Offsets per block of the seen-offset bitmaps, as a power of two (1 KiB per block).
 SEEN_BLOCK_BITS = 13
 
@@ -42,8 +38,9 @@ def first_sightings(offsets: np.ndarray, seen_bits) -> tuple[np.ndarray, dict[in
     blocks = offsets >> SEEN_BLOCK_BITS
     within = offsets & ((1 << SEEN_BLOCK_BITS) - 1)
     updated = {}
-    for block in np.unique(blocks):
-        rows = blocks == block
+    starts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]]) if len(blocks) else []
+    for start, end in zip(starts, [*starts[1:], len(blocks)]):
+        block, rows = blocks[start], slice(start, end)
         old = seen_bits(int(block))
         bits = (
             np.unpackbits(np.frombuffer(old, dtype=np.uint8)).astype(bool)
@@ -87,8 +84,13 @@ def dedup_by_bitmap(records: DataFrame) -> DataFrame:
     Groups are offset blocks, so a hot partition spreads over many groups and
     the copies of one record fold in one vectorized step.
     """
-    schema = records.schema
-    grouped = records.withColumn("_block", F.shiftright("offset", SEEN_BLOCK_BITS)).groupBy(
+    # Times travel as numbers: pandas would see them as wall-clock time, which
+    # is ambiguous when clocks go back.
+    times = [f.name for f in records.schema if f.dataType.typeName() == "timestamp"]
+    plain = records.withColumns({c: F.unix_micros(c) for c in times}) if times else records
+    schema = plain.schema
+    grouped = plain.withColumn("_block", F.shiftright("offset", SEEN_BLOCK_BITS)).groupBy(
         "topic", "partition", "_block"
     )
-    return grouped.transformWithStateInPandas(SeenOffsetsProcessor(schema.fieldNames()), schema, "append", "None")
+    kept = grouped.transformWithStateInPandas(SeenOffsetsProcessor(schema.fieldNames()), schema, "append", "None")
+    return kept.withColumns({c: F.timestamp_micros(c) for c in times}) if times else kept

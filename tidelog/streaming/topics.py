@@ -21,6 +21,15 @@ from tidelog.sources.topics import decode_records, dedup_records, read_records_s
 AVAILABLE_NOW = {"availableNow": True}
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Queries started from now on keep their state in RocksDB, not on the executors' heap."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
@@ -36,9 +45,6 @@ def open_source(spark: SparkSession, source, max_files_per_trigger: int | None =
     return read_records_stream(spark, source, max_files_per_trigger)
 
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _dedup(records: DataFrame, dedup: str) -> DataFrame:
     """Drop copies across batches: ``"state"`` (Spark's keyed dedup, one entry
     per record id, no Python) or ``"bitmap"`` (one bit per record, see
@@ -48,9 +54,6 @@ def _dedup(records: DataFrame, dedup: str) -> DataFrame:
     if dedup == "bitmap":
         from tidelog.streaming.seen import dedup_by_bitmap
 
-        spark = records.sparkSession
-        if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         return dedup_by_bitmap(records)
     raise ValueError(f"unknown dedup {dedup!r}")
 
@@ -83,6 +86,7 @@ def start_copy(
     dedup: str = "state",
 ) -> StreamingQuery:
     """Copy ``source`` (a folder of landed records or a streaming DataFrame) to the topic folder ``out``."""
+    keep_state_on_disk(spark)
     df = copy_stream(open_source(spark, source, max_files_per_trigger), topic, dedup)
     return _start(topic_stream_writer(df, out, checkpoint), trigger)
 
@@ -99,6 +103,7 @@ def start_filter(
     dedup: str = "state",
 ) -> StreamingQuery:
     """Write the records of ``source`` longer than ``min_exclusive`` UTF-16 units."""
+    keep_state_on_disk(spark)
     df = filter_stream(open_source(spark, source, max_files_per_trigger), topic, min_exclusive, dedup)
     return _start(topic_stream_writer(df, out, checkpoint), trigger)
 
@@ -113,6 +118,7 @@ def start_audit(
     dedup: str = "state",
 ) -> StreamingQuery:
     """Append one audit line per record of ``source`` to the table at ``out``."""
+    keep_state_on_disk(spark)
     df = audit_stream(open_source(spark, source, max_files_per_trigger), dedup)
     writer = (
         df.writeStream.format("parquet")
