@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 # Words remembered before starting afresh.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 
 
 class WordCache(dict):
@@ -20,7 +20,8 @@ class WordCache(dict):
         self.compute, self.limit = compute, limit
 
     def values_of(self, words: list[str]) -> list:
-        new = set(words).difference(self)
+        # Not set.difference(), which would walk through the whole cache.
+        new = {w for w in words if w not in self}
         if new:
             if len(self) + len(new) > self.limit:
                 self.clear()
