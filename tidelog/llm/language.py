@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.llm.batches import read_in_small_batches
+
 UNDETERMINED = "und"
 GRAM = 4
 FILTER_BITS = 18
@@ -90,6 +92,7 @@ def fit_language_filters(
     At most about ``sample_docs`` texts are read closely; rows with a null text
     or language are left out. Raises ValueError when none is left.
     """
+    read_in_small_batches(labelled.sparkSession)
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang")
     )
@@ -111,6 +114,7 @@ def detect_language(docs: DataFrame, filters: LanguageFilters, text: str = "text
     A text that is null or has no letter gets ``und`` and score 0. A text with
     letters gets a known language, with score 0 if none knows its n-grams.
     """
+    read_in_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     @F.pandas_udf("lang string, score double")

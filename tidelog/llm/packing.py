@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tidelog.llm.batches import read_in_small_batches
 from tidelog.llm.wordcache import WordCache
 
 CAPACITY = 4096
@@ -102,6 +103,7 @@ def pack_documents(
     as those that split words first do not: words are then tokenised one by one
     and remembered. Ids of sequences are unique over all tasks.
     """
+    read_in_small_batches(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
     id_type = docs.schema[id_col].dataType.simpleString()
 

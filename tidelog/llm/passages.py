@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.llm.batches import read_in_small_batches
 from tidelog.llm.stored import stored
 from tidelog.llm.suffixes import repeated_factors
 
@@ -223,6 +224,7 @@ def remove_repeats(
     are copies of each other, and as rows are told apart by a hash of id and
     text, ``keep_one`` treats rows with equal ids and texts alike.
     """
+    read_in_small_batches(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
     content = F.coalesce(docs[text], F.lit("")).cast("binary")
     rows = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[id_col], docs[text]).alias("row"), content.alias("content"))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.llm.batches import read_in_small_batches
 from tidelog.llm.components import connected_components
 from tidelog.llm.stored import stored
 
@@ -75,6 +76,7 @@ def _signed(value: int) -> int:
 
 def simhashes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str = "text") -> Column:
     """The SimHash of the text column as a signed long."""
+    read_in_small_batches(docs.sparkSession)
 
     @F.pandas_udf("long")
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tidelog.llm.batches import read_in_small_batches
 from tidelog.llm.wordcache import WordCache
 
 SPACE = "▁"
@@ -92,6 +93,7 @@ def count_tokens(
     tokens. Repeated rows are counted each.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
+    read_in_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(list(vocabulary))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
