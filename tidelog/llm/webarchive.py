@@ -6,12 +6,14 @@ of what follows. The fields of the line depend on the version that the last
 record id from the record's place, the date, the type and the payload digest.
 Of equal payloads only one is stored; the others become revisit records.
 
-Archives are read whole by the tasks, one file at a time, so keep files well
-below an executor's memory.
+Archives may be compressed with gzip, as a whole or record by record. They are
+read whole by the tasks, one file at a time, so keep files well below an
+executor's memory.
 """
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -29,6 +31,7 @@ ARC_FIELDS = {
 RECORD = "archive string, position long, uri string, ip string, date string, content_type string, http_header string, payload binary"
 WARC_RECORD = "record_type string, record_id string, refers_to string, uri string, date string, payload_digest string, http_header string, payload binary"
 WARC_END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Shorter payloads are stored each time.
 MIN_REVISIT_BYTES = 1000
@@ -90,6 +93,7 @@ def _read(spark: SparkSession, path: str, parse: Callable, schema: str, with_arc
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, content in zip(batch["path"], batch["content"], strict=True):
+                content = gzip.decompress(content) if content.startswith(GZIP) else content
                 rows = [(archive, *r) if with_archive else r for r in parse(content)]
                 yield pd.DataFrame(rows, columns=columns)
 
@@ -171,9 +175,9 @@ def as_warc(records: DataFrame, rank: Column, min_revisit_bytes: int = MIN_REVIS
 
 
 def write_warc(warc: DataFrame, path: str) -> None:
-    """Write ``record`` columns as WARC files, one for each task.
+    """Write ``record`` columns as WARC files compressed with gzip, one for each task.
 
     The text writer puts out the bytes as they are and ends each record with
     two empty lines, as the format asks.
     """
-    warc.select(F.col("record").cast("string")).write.option("lineSep", WARC_END).text(path)
+    warc.select(F.col("record").cast("string")).write.option("lineSep", WARC_END).option("compression", "gzip").text(path)
