@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
+from string import ascii_letters, punctuation
 
 import pandas as pd
 from pyspark import TaskContext
@@ -70,17 +71,32 @@ def word_token_ids(path: str) -> WordCache:
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    model, plain = tokenizer.model, splits_at_marks(tokenizer)
 
-    def encode(words: list[str]) -> list[bytes]:
-        out = []
-        for start in range(0, len(words), 2000):
-            some = tokenizer.encode_batch_fast(words[start : start + 2000], add_special_tokens=False)
-            out += [array("I", x.ids).tobytes() for x in some]
-        return out
+    def encode_any(text: str) -> bytes:
+        return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    marks = lru_cache(10_000)(encode_any)
+
+    def encode(word: str) -> bytes:
+        letters = word.rstrip(punctuation)
+        if not (plain and letters.isascii() and letters.isalpha()):
+            return encode_any(word)
+        # The model alone takes a third of the time.
+        ids = array("I", [x.id for x in model.tokenize(letters.lower())]).tobytes()
+        return ids + marks(word[len(letters) :]) if len(letters) < len(word) else ids
 
     return WordCache(encode)
 
 
+def splits_at_marks(tokenizer) -> bool:
+    """Whether ASCII letters reach the model in lower case, apart from marks that follow them."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(ascii_letters + punctuation))
+    return [text for text, _ in pieces] == [ascii_letters.lower(), punctuation]
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,

@@ -98,7 +98,7 @@ def count_tokens(
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counter = PieceCounter(shared.value)
-        cache = WordCache(lambda words: [counter.count(SPACE + w) for w in words])
+        cache = WordCache(lambda word: counter.count(SPACE + word))
         for batch in batches:
             totals = []
             for whole in batch["text"]:

@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
-# Words remembered before starting afresh.
-MAX_WORDS = 300_000
+# Words remembered before the older ones are forgotten.
+MAX_WORDS = 150_000
 
 
 class WordCache(dict):
-    """Values of words, computed for the new words of a text at once.
+    """Values of words, computed where they are first asked for.
 
-    Words repeat, so most texts cost one lookup a word. The cache is emptied
-    when it holds ``limit`` words, which bounds its memory.
+    Words repeat, so most cost one lookup. When the cache holds ``limit`` words
+    it starts afresh, but takes back those that come up again before it is next
+    full. This bounds its memory to twice the limit.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], limit: int = MAX_WORDS):
+    def __init__(self, compute: Callable[[str], object], limit: int = MAX_WORDS):
         super().__init__()
-        self.compute, self.limit = compute, limit
-
-    def values_of(self, words: list[str]) -> list:
-        # Not set.difference(), which would walk through the whole cache.
-        new = {w for w in words if w not in self}
-        if new:
-            if len(self) + len(new) > self.limit:
-                self.clear()
-                new = set(words)
-            new = list(new)
-            self.update(zip(new, self.compute(new), strict=True))
-        return list(map(self.__getitem__, words))
+        self.compute, self.limit, self.older = compute, limit, {}
+
+    def __missing__(self, word: str):
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(word)
+        self[word] = value = self.compute(word) if value is None else value
+        return value
+
+    def values_of(self, words: Iterable[str]) -> Iterable:
+        return map(self.__getitem__, words)
