@@ -167,8 +167,9 @@ def mix(
     tokens. Columns of these names are replaced.
     """
     docs = docs.drop("tokens", "rate", "copies").withColumn("tokens", F.size(words_of(F.col(text))).cast("long"))
-    scored = classifier.posteriors(docs, text)
-    steps = fit_steps(stored(scored.select("tokens", "posterior"), "mixing"), classifier.domains, weights)
+    # Stored with the documents, as scoring costs far more than reading them again.
+    scored = stored(classifier.posteriors(docs, text), "mixing")
+    steps = fit_steps(scored.select("tokens", "posterior"), classifier.domains, weights)
     chance = F.pmod(F.xxhash64(id_col, text), F.lit(1 << 20)) / float(1 << 20)
     return scored.withColumn("rate", rate(F.col("posterior"), steps)).withColumn(
         "copies", F.floor(F.col("rate") + chance).cast("int")

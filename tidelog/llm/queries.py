@@ -61,7 +61,7 @@ def domain_classifier(spark: SparkSession, sf_dir: str) -> DomainClassifier:
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each document appears in a mix of mostly good text."""
     classifier = domain_classifier(spark, sf_dir)
-    mixed = mix(documents(spark, sf_dir), classifier, MIX_WEIGHTS)
+    mixed = mix(documents(spark, sf_dir).select("doc_id", "text"), classifier, MIX_WEIGHTS)
     shares = [F.col("posterior")[i].alias(f"p_{d}") for i, d in enumerate(classifier.domains)]
     return mixed.select("doc_id", "tokens", *shares, "rate", "copies")
 
