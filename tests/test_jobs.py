@@ -1,8 +1,9 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from conftest import records
+from conftest import EPOCH, records
 from test_join import ADDRESSES, EXPECTED, ORDERS
 from tidelog.operators.join import stream_table_join
 from tidelog.plans import jobs
@@ -151,3 +152,51 @@ def test_command_line_other_jobs(spark, tmp_path):
     assert sorted(r.offset for r in lines.collect()) == [2, 3]
     main(["stream-audit", "--source", test, "--out", str(tmp_path / "a"), "--checkpoint", str(tmp_path / "ack"), "--once"], spark=spark)
     assert spark.read.parquet(str(tmp_path / "a")).count() == 4
+
+
+def test_join_runs_go_on_from_both_inputs(spark, tmp_path):
+    from tidelog.plans.joinstate import JoinState
+    from tidelog.sources.topics import read_records, read_records_stream
+
+    orders, addresses, run = str(tmp_path / "o"), str(tmp_path / "a"), str(tmp_path / "run")
+    order_parts = [
+        [(0, 10, "a", "pen"), (1, 40, "b", "cup")],
+        [(2, 60, "a", "mat"), (3, 61, "c", "hat"), (1, 40, "b", "cup")],
+        # A partition without earlier records, with an order from long ago.
+        [(0, 12, "a", "old", 1), (4, 90, "b", "bag")],
+        [],
+    ]
+    address_parts = [
+        [(0, 5, "a", "Seoul"), (1, 30, "b", "Busan"), (2, 35, "a", "Daegu")],
+        [(3, 50, "a", None), (4, 55, "c", "Jeju")],
+        [(5, 80, "b", "Ulsan")],
+        [],
+    ]
+    for i, (o, a) in enumerate(zip(order_parts, address_parts, strict=True)):
+        _land(spark, os.path.join(orders, f"p{i}"), o, "order")
+        _land(spark, os.path.join(addresses, f"p{i}"), a, "address")
+        out = jobs.run_order_join(spark, orders, addresses, run)
+    want = stream_table_join(read_records(spark, orders), read_records(spark, addresses))
+    assert sorted(out.collect()) == sorted(want.collect())
+    assert {r.value for r in out.collect()} == {
+        "pen send to Seoul", "cup send to Busan", "hat send to Jeju", "old send to Seoul", "bag send to Ulsan"
+    }
+    assert JoinState(spark, os.path.join(run, "state")).latest() == 3
+    # What the runs wrote can be read as a topic, in batch and as a stream.
+    topic = os.path.join(run, "out")
+    assert sorted((r.partition, r.offset) for r in read_records(spark, topic).collect()) == [(0, 0), (0, 1), (0, 3), (0, 4), (1, 0)]
+    seen = str(tmp_path / "seen")
+    read_records_stream(spark, topic).writeStream.format("parquet").option("path", seen).option(
+        "checkpointLocation", str(tmp_path / "ck")
+    ).trigger(availableNow=True).start().awaitTermination()
+    assert sorted(r.partition for r in spark.read.parquet(seen).collect()) == [0, 0, 0, 0, 1]
+
+
+def test_only_addresses_that_orders_can_meet_are_kept(spark):
+    from tidelog.plans.joinstate import ADDRESS_SCHEMA, PROGRESS_SCHEMA, still_needed
+
+    at = lambda s: EPOCH + dt.timedelta(seconds=s)
+    rows = [("a", "Seoul", 0, at(5)), ("a", "Busan", 1, at(10)), ("b", "Jeju", 2, at(3)), ("b", None, 3, at(20)), ("a", "Ulsan", 4, at(30))]
+    progress = [(1, "order", 0, 9, at(20)), (1, "order", 1, 9, at(25)), (0, "address", 0, 9, at(1))]
+    kept = still_needed(spark.createDataFrame(rows, ADDRESS_SCHEMA), spark.createDataFrame(progress, PROGRESS_SCHEMA))
+    assert sorted((r.key, r.value) for r in kept.collect()) == [("a", "Busan"), ("a", "Ulsan")]

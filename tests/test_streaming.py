@@ -102,45 +102,6 @@ def test_join_stream_equals_batch_across_batches_and_restarts(spark, tmp_path):
     assert len(got) == len(EXPECTED)
 
 
-def test_join_bucket_batch_orders_ties_and_deletes():
-    import pandas as pd
-
-    from tidelog.streaming.join import ADDRESS, ORDER, join_bucket_batch
-
-    t = [30, 30, 30, 50, 60, 10, 20, 40]
-    pdf = pd.DataFrame(
-        {
-            "side": [ORDER, ADDRESS, ORDER, ADDRESS, ORDER, ORDER, ADDRESS, ORDER],
-            "key": ["a"] * 5 + ["b", "b", "c"],
-            "value": ["lamp", "Busan", "pen", None, "cup", "book", "Daegu", "mat"],
-            "partition": [0] * 8,
-            "offset": [2, 1, 0, 2, 3, 4, 5, 6],
-            "timestamp": t,
-            "effective_ts": t,
-        }
-    )
-    # Made-up prior state: a lives in Seoul, b and c have no address.
-    state = {"a": "Seoul"}
-    asked = []
-
-    def lookup(k):
-        asked.append(k)
-        return state.get(k)
-
-    out, after = join_bucket_batch(pdf, lookup)
-    # At equal effective time the address goes first, so both a-orders see Busan; the delete then hides it.
-    assert sorted(zip(out["key"], out["offset"], out["value"], out["address"])) == [
-        ("a", 0, "pen", "Busan"),
-        ("a", 2, "lamp", "Busan"),
-    ]
-    assert after == {"a": None, "b": "Daegu"}
-    # Only keys with an order before any address of theirs in the batch are looked up.
-    assert sorted(asked) == ["b", "c"]
-    out, after = join_bucket_batch(pdf.iloc[[0, 2, 7]], lookup)
-    assert sorted(zip(out["value"], out["address"])) == [("lamp", "Seoul"), ("pen", "Seoul")]
-    assert after == {}
-
-
 def test_changelog_compaction_keeps_deletes(spark, tmp_path):
     from tidelog.streaming.changelog import compact_changelog_table
 

@@ -73,7 +73,6 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--addresses", required=True)
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--key-buckets", type=int, default=join_stream.DEFAULT_KEY_BUCKETS)
     _trigger_args(s)
     return p
 
@@ -123,7 +122,6 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None):
             args.out,
             args.checkpoint,
             trigger=_trigger(args),
-            key_buckets=args.key_buckets,
         )
     else:
         start = {

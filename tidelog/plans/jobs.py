@@ -11,16 +11,29 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidelog.functions.text import send_to
-from tidelog.operators.join import Joiner, stream_table_join, unmatched_orders
+from tidelog.operators.join import Joiner, unmatched_orders
 from tidelog.operators.offsets import group_positions, merge_positions, read_past_positions
 from tidelog.operators.records import audit_records, split_quarantine
+from tidelog.operators.timeline import effective_time
+from tidelog.plans.joinstate import (
+    ADDRESS,
+    ADDRESS_COLUMNS,
+    ORDER,
+    SOURCE,
+    JoinState,
+    advance,
+    both_sides,
+    decoded,
+    join_new_orders,
+    new_records,
+)
 from tidelog.plans.progress import PositionStore, read_versioned_output
 from tidelog.sources.envelope import (
     AUDIT_SCHEMA,
     JOINED_SCHEMA,
-    POSITIONS_SCHEMA,
     QUARANTINE_SCHEMA,
     TEXT_SCHEMA,
     UNMATCHED_SCHEMA,
@@ -83,36 +96,45 @@ def run_order_join(
     topic: str = "order_join",
     start_positions: DataFrame | None = None,
 ) -> DataFrame:
-    """Enrich the orders past the saved positions; append them to the output topic.
+    """Enrich the orders past the saved progress; append them to the output topic.
 
     The first run starts at ``start_positions`` (every partition from its
-    first record when ``None``); later runs start where the previous one
-    stopped. Addresses are never cut: every run sees the whole address
-    history, so each order meets the address in force for it. Output rows are
-    written to ``out/run=N/partition=P`` before the order positions ``N`` are
-    saved. Returns the whole output topic so far.
+    first record when ``None``) and sees the whole address history. Later runs
+    read only what has arrived since, of both topics, and take earlier
+    addresses from the saved state (:mod:`tidelog.plans.joinstate`). When a
+    partition appears that had no records before, its orders may lie far back,
+    so that run reads the address history again. Output rows are written to
+    ``out/run=N/partition=P`` before progress ``N`` is saved. Returns the
+    whole output topic so far.
     """
     out = os.path.join(run_dir, "out")
-    store = PositionStore(spark, os.path.join(run_dir, "positions"))
-    since = store.read()
-    if since is None:
-        since = start_positions
-    if since is not None:
-        # One row per order partition, used by several actions of this run.
-        since = since.cache()
-    seq = store.next_version()
-    orders = read_records(spark, orders_source)
-    addresses = read_records(spark, addresses_source)
-    rows = stream_table_join(orders, addresses, joiner=joiner, topic=topic, since=since)
-    write_topic(rows, os.path.join(out, f"run={seq}"), mode="overwrite")
-    read = orders.select("topic", "partition", "offset")
-    if since is not None:
-        read = read_past_positions(read, since)
-    old = since if since is not None else spark.createDataFrame([], POSITIONS_SCHEMA)
-    store.save(seq, merge_positions(old, read))
-    if since is not None:
-        since.unpersist()
-    return read_versioned_output(spark, out, store, JOINED_SCHEMA).select(*JOINED_SCHEMA.fieldNames())
+    state = JoinState(spark, os.path.join(run_dir, "state"))
+    last = state.latest()
+    run = 0 if last is None else last + 1
+    progress = state.progress(last)
+    if last is None and start_positions is not None:
+        progress = start_positions.select(
+            F.lit(ORDER).alias("side"), "topic", "partition", "next_offset", F.lit(None).cast("timestamp").alias("max_ts")
+        )
+    records = both_sides(read_records(spark, orders_source), read_records(spark, addresses_source))
+    timed_before = progress.where("max_ts is not null")
+    whole = last is None or not records.select(SOURCE).distinct().join(timed_before, SOURCE, "left_anti").isEmpty()
+    if whole:
+        since = progress.where(F.col("side") == ORDER).select(*SOURCE, "next_offset")
+        timed = decoded(effective_time(records, partition_cols=tuple(SOURCE), since=since, drop_copies=True))
+        known = timed.where(F.col("side") == ADDRESS)
+        changes = known
+    else:
+        # Every partition has a position, so files below the smallest can be skipped.
+        least = progress.agg(F.min("next_offset")).first()[0]
+        records = records.where(F.col("offset") >= least)
+        timed = new_records(records, progress)
+        changes = timed.where(F.col("side") == ADDRESS)
+        known = state.addresses(last).unionByName(changes.select(ADDRESS_COLUMNS))
+    rows = join_new_orders(timed.where(F.col("side") == ORDER), known, joiner, topic)
+    write_topic(rows, os.path.join(out, f"run={run}"), mode="overwrite")
+    state.save(run, advance(progress, records), changes, whole=whole)
+    return read_versioned_output(spark, out, state, JOINED_SCHEMA).select(*JOINED_SCHEMA.fieldNames())
 
 
 def run_consumer(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidelog.plans.joinstate import JoinState
 from tidelog.plans.state import committed_versions
 from tidelog.sources.envelope import POSITION_COLUMNS, POSITIONS_SCHEMA
 
@@ -49,7 +50,7 @@ class PositionStore:
         )
 
 
-def read_versioned_output(spark: SparkSession, out: str, store: PositionStore, schema: T.StructType) -> DataFrame:
+def read_versioned_output(spark: SparkSession, out: str, store: PositionStore | JoinState, schema: T.StructType) -> DataFrame:
     """Rows of every run whose positions were saved (column ``run`` dropped).
 
     ``schema`` is the rows' schema; the ``run`` folder column is added to it.

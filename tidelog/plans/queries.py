@@ -360,6 +360,5 @@ def stream_table_join_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
         topic_path(sf_dir, "address"),
         out,
         f"{run}/checkpoint",
-        state_partitions=spark.sparkContext.defaultParallelism,
     ).awaitTermination()
     return spark.read.schema(JOINED_SCHEMA).parquet(out).select(*JOINED_SCHEMA.fieldNames())

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelog.functions.text import decode_utf8
 from tidelog.sources.envelope import (
@@ -32,12 +33,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of one topic table: a file, a topic folder, or a folder of files at any depth.
 
     A topic folder has a sub-folder ``partition=N`` for each partition, which
-    gives the rows their partition and lets a filter on it skip folders.
+    gives the rows their partition and lets a filter on it skip folders. They
+    may lie in folders ``run=N``, one for each run of the job that writes them.
     """
-    reader = spark.read.schema(RAW_SCHEMA)
-    if not _is_topic_folder(spark, path):
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(path).select(*RAW_SCHEMA.fieldNames())
+    return _in_layout(spark, spark.read, path).parquet(path).select(*RAW_SCHEMA.fieldNames())
 
 
 def read_topic(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -64,26 +63,34 @@ def read_records_stream(
     through its folder with a name filter. New files dropped into the folder are picked up by
     later micro-batches.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and not _is_folder(spark, path):
         folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    if not _is_topic_folder(spark, path):
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(path).select(*RAW_SCHEMA.fieldNames())
+        return reader.schema(RAW_SCHEMA).option("pathGlobFilter", name).parquet(folder)
+    return _in_layout(spark, reader, path).parquet(path).select(*RAW_SCHEMA.fieldNames())
 
 
-def _is_topic_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is laid out by partition, or is the output of a stream that does so."""
+def _in_layout(spark: SparkSession, reader, path: str):
+    """The reader with the schema and options for the way ``path`` is laid out."""
+    names = _names(spark, path)
+    if any(name.startswith("run=") for name in names):
+        return reader.schema(T.StructType([*RAW_SCHEMA.fields, T.StructField("run", T.IntegerType())]))
+    reader = reader.schema(RAW_SCHEMA)
+    # The output of a stream that writes by partition may have no partition yet.
+    if any(name.startswith("partition=") or name == "_spark_metadata" for name in names):
+        return reader
+    return reader.option("recursiveFileLookup", "true")
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none for a file."""
     if not _is_folder(spark, path):
-        return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return any(name.startswith("partition=") or name == "_spark_metadata" for name in names)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:

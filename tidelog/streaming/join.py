@@ -1,218 +1,40 @@
 """Continuous stream-table join, holding the table between micro-batches.
 
 A stream-static join sees one snapshot per batch and a stream-stream join
-matches every version, so neither gives the changelog semantics. The query
-is built from two keyed stateful processors in one plan:
-
-1. ``EffectiveTimeProcessor``, keyed by (side, partition): sorts the batch's
-   records of one topic partition by offset, drops copies, and stamps each
-   record with the running maximum timestamp, carried across batches in state;
-2. ``AddressJoinProcessor``, keyed by a hash bucket of the record key with
-   one map-state entry per key: orders each key's records by (effective
-   time, address before order, offset), carries the address forward from
-   state, emits matched orders and saves the last address (a delete removes
-   it). The work is :func:`join_bucket_batch`, numpy over all keys of the
-   bucket at once.
-
-Copies are dropped in step 1, which keeps a bitmap of seen offsets per
-partition (one bit per record, so a copy landing in a later batch is still
-recognised without a separate dedup operator).
+matches every version, so neither gives the changelog semantics. Here each
+micro-batch goes through the operators of the batch join: effective times go
+on from each partition's largest timestamp so far, and orders look up their
+address among those of the batch and those kept from earlier ones.
+
+Progress and addresses are tables under the checkpoint, saved by batch id, and
+a batch's output has a folder of its own. A batch that is run again starts from
+the state before it and overwrites what it left, so no row is lost or repeated.
 The result equals the batch join when records arrive in batches of ascending
-effective time. There is no watermark and the address state never expires.
+effective time. There is no watermark and addresses never expire.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.functions.text import decode_utf8, send_to
+from tidelog.functions.text import send_to
 from tidelog.operators.join import Joiner
-from tidelog.sources.sinks import topic_stream_writer
-from tidelog.streaming.seen import SEEN_BLOCK_BITS, _one_frame, first_sightings
-from tidelog.streaming.topics import AVAILABLE_NOW, keep_state_on_disk, open_source
-
-ADDRESS, ORDER = 0, 1
-
-TIMED_SCHEMA = (
-    "side int, key string, value string, partition int, offset long, "
-    "timestamp long, effective_ts long"
+from tidelog.plans.joinstate import (
+    ADDRESS,
+    ADDRESS_COLUMNS,
+    ORDER,
+    JoinState,
+    advance,
+    both_sides,
+    join_new_orders,
+    new_records,
 )
-JOINED_SCHEMA = "key string, value string, address string, partition int, offset long, timestamp long"
-
-# Hash buckets of keys for the per-key step (one Python call per bucket and batch).
-DEFAULT_KEY_BUCKETS = 1024
-
-
-class EffectiveTimeProcessor(StatefulProcessor):
-    """Per topic partition: drop copies, stamp the running max timestamp.
-
-    State: the partition's largest timestamp so far (microseconds since 1970,
-    so that no time zone plays a part), and a
-    bitmap of seen offsets per block of ``2**SEEN_BLOCK_BITS`` offsets, so a
-    copy landing in any later batch is still recognised, at one bit per
-    record.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.max_ts = handle.getValueState("max_ts", "max_ts long")
-        self.seen = handle.getMapState("seen", "block long", "bits binary")
-
-    def _bits(self, block: int):
-        got = self.seen.getValue((block,))
-        return None if got is None else bytes(got[0])
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _one_frame(rows)
-        order = np.argsort(pdf["offset"].to_numpy(), kind="stable")
-        pdf = pdf.iloc[order].reset_index(drop=True)
-        keep, updated = first_sightings(pdf["offset"].to_numpy(), self._bits)
-        for block, bits in updated.items():
-            self.seen.updateValue((block,), (bits,))
-        pdf = pdf[keep].reset_index(drop=True)
-        if pdf.empty:
-            return
-        running = np.maximum.accumulate(pdf["timestamp"].to_numpy())
-        if self.max_ts.exists():
-            running = np.maximum(running, self.max_ts.get()[0])
-        self.max_ts.update((int(running[-1]),))
-        pdf["effective_ts"] = running
-        yield pdf[["side", "key", "value", "partition", "offset", "timestamp", "effective_ts"]]
-
-    def close(self) -> None:
-        pass
-
-
-def join_bucket_batch(pdf: pd.DataFrame, lookup):
-    """Records of many keys from one batch -> (joined orders or None, {key: address after}).
-
-    ``lookup(key)`` gives a key's address before the batch (None: none or
-    deleted); it is called only for keys with an order that has no address
-    record of its key before it in the batch. Rows go per key in order of
-    (effective time, address before order, offset); each order takes the last
-    address before it. The dict holds, for every key with an address record
-    in the batch, its address after the batch (None for a delete).
-    """
-    keys = pdf["key"].to_numpy(dtype=object)
-    codes, uniques = pd.factorize(keys)
-    side = pdf["side"].to_numpy()
-    offset = pdf["offset"].to_numpy()
-    order = np.lexsort((offset, side, pdf["effective_ts"].to_numpy(), codes))
-    codes, side, offset = codes[order], side[order], offset[order]
-    values = pdf["value"].to_numpy(dtype=object)[order]
-    n = len(order)
-    idx = np.arange(n)
-    first_of_key = np.r_[True, codes[1:] != codes[:-1]]
-    segment_start = np.maximum.accumulate(np.where(first_of_key, idx, 0))
-    is_address = side == ADDRESS
-    running = np.maximum.accumulate(np.where(is_address, idx, -1))
-    # Last address record of the same key at or before each row (-1: none in this batch).
-    last = np.where(running >= segment_start, running, -1)
-    is_order = ~is_address & pd.notna(values)
-    carried = np.where(last >= 0, values[np.maximum(last, 0)], None)
-    need = is_order & (last < 0)
-    if need.any():
-        before = {c: lookup(uniques[c]) for c in np.unique(codes[need])}
-        carried[need] = [before[c] for c in codes[need]]
-    hit = is_order & pd.notna(carried)
-    last_of_key = np.r_[codes[1:] != codes[:-1], True]
-    ends = last_of_key & (last >= 0)
-    after = {uniques[c]: values[i] for c, i in zip(codes[ends], last[ends])}
-    if not hit.any():
-        return None, after
-    rows = order[hit]
-    out = pd.DataFrame(
-        {
-            "key": keys[rows],
-            "value": values[hit],
-            "address": carried[hit],
-            "partition": pdf["partition"].to_numpy()[rows],
-            "offset": offset[hit],
-            "timestamp": pdf["timestamp"].to_numpy()[rows],
-        }
-    )
-    return out, after
-
-
-class AddressJoinProcessor(StatefulProcessor):
-    """One bucket of keys: each key's current address (map state) and the orders it enriches.
-
-    Grouping by a hash bucket of the key rather than by the key makes one
-    Python call per bucket and batch; the state is still one entry per key,
-    so a batch reads and writes only the keys it touches.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.addresses = handle.getMapState("address", "key string", "value string")
-
-    def _lookup(self, key: str):
-        got = self.addresses.getValue((key,))
-        return None if got is None else got[0]
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        out, after = join_bucket_batch(_one_frame(rows), self._lookup)
-        for k, v in after.items():
-            if v is None:
-                self.addresses.removeKey((k,))
-            else:
-                self.addresses.updateValue((k,), (v,))
-        if out is not None:
-            yield out
-
-    def close(self) -> None:
-        pass
-
-
-def _side(records: DataFrame, side: int) -> DataFrame:
-    return records.select(
-        F.lit(side).alias("side"),
-        decode_utf8("key").alias("key"),
-        decode_utf8("value").alias("value"),
-        "partition",
-        "offset",
-        F.unix_micros("timestamp").alias("timestamp"),
-    )
-
-
-def join_stream(
-    orders: DataFrame,
-    addresses: DataFrame,
-    joiner: Joiner = send_to,
-    topic: str = "order_join",
-    key_buckets: int = DEFAULT_KEY_BUCKETS,
-) -> DataFrame:
-    """The streaming join as a DataFrame (no sink yet).
-
-    ``joiner(order_value, address_value)`` builds the joined value, as in the
-    batch join.
-
-    ``key_buckets`` is part of the state layout: a query restarted on a
-    checkpoint must keep the value it started with.
-    """
-    both = _side(addresses, ADDRESS).unionByName(_side(orders, ORDER))
-    timed = (
-        both.groupBy("side", "partition")
-        .transformWithStateInPandas(EffectiveTimeProcessor(), TIMED_SCHEMA, "append", "None")
-    )
-    joined = (
-        timed.where(F.col("key").isNotNull())
-        .withColumn("key_bucket", F.pmod(F.xxhash64("key"), F.lit(key_buckets)))
-        .groupBy("key_bucket")
-        .transformWithStateInPandas(AddressJoinProcessor(), JOINED_SCHEMA, "append", "None")
-    )
-    return joined.select(
-        "key",
-        joiner(F.col("value"), F.col("address")).alias("value"),
-        F.lit(topic).alias("topic"),
-        "partition",
-        "offset",
-        F.timestamp_micros("timestamp").alias("timestamp"),
-    )
+from tidelog.sources.sinks import write_topic
+from tidelog.streaming.topics import AVAILABLE_NOW, open_source
 
 
 def start_join(
@@ -224,32 +46,32 @@ def start_join(
     topic: str = "order_join",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    key_buckets: int = DEFAULT_KEY_BUCKETS,
-    state_partitions: int | None = None,
     joiner: Joiner = send_to,
 ) -> StreamingQuery:
     """Run the join continuously from two topic sources into the topic folder ``out``.
 
     Each source is a folder of landed records or a streaming DataFrame (for
     instance a broker stream from :func:`tidelog.sources.kafka.read_kafka`).
-
     ``joiner`` builds the joined value from the order's and the address's.
-    ``state_partitions`` sets
-    the number of state partitions for a new checkpoint (default: the
-    session's shuffle partitions); a restarted query keeps the number it was
-    started with.
+    Batch ``N`` writes ``out/run=N/partition=P``.
     """
-    keep_state_on_disk(spark)
+
+    def join_batch(batch: DataFrame, batch_id: int) -> None:
+        state = JoinState(batch.sparkSession, os.path.join(checkpoint, "join"))
+        progress = state.progress(batch_id - 1)
+        timed = new_records(batch, progress)
+        changes = timed.where(F.col("side") == ADDRESS)
+        known = state.addresses(batch_id - 1).unionByName(changes.select(ADDRESS_COLUMNS))
+        rows = join_new_orders(timed.where(F.col("side") == ORDER), known, joiner, topic)
+        write_topic(rows, os.path.join(out, f"run={batch_id}"), mode="overwrite")
+        state.save(batch_id, advance(progress, batch), changes)
+
     orders = open_source(spark, orders_source, max_files_per_trigger)
     addresses = open_source(spark, addresses_source, max_files_per_trigger)
-    df = join_stream(orders, addresses, joiner=joiner, topic=topic, key_buckets=key_buckets)
-    writer = topic_stream_writer(df, out, checkpoint).trigger(**(trigger or AVAILABLE_NOW))
-    if state_partitions is None:
-        return writer.start()
-    # The query copies the session's settings when it starts.
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return (
+        both_sides(orders, addresses)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(join_batch)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
