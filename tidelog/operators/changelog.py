@@ -41,6 +41,18 @@ def latest_table(records: DataFrame, keep_deletes: bool = False) -> DataFrame:
     return winner if keep_deletes else winner.where(F.col("value").isNotNull())
 
 
+def last_records(records: DataFrame) -> DataFrame:
+    """Of each partition's records with the same key bytes, the one with the highest offset.
+
+    Deletes that come last stay, for readers further behind; records without a
+    key go. Every column is kept as stored.
+    """
+    rest = [c for c in records.columns if c not in ("topic", "partition", "key")]
+    last = F.max_by(F.struct(*rest), "offset").alias("last")
+    kept = records.where(F.col("key").isNotNull()).groupBy("topic", "partition", "key").agg(last)
+    return kept.select("topic", "partition", "key", "last.*").select(records.columns)
+
+
 def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert ``changes`` into a stored table (both with deletes kept).
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions.text import decode_utf8, send_to
 from tidelog.operators.asof import DEFAULT_BUCKET_SECONDS, asof_lookup
+from tidelog.operators.changelog import latest_table
 from tidelog.operators.timeline import DEFAULT_BLOCK_BITS, effective_time
 
 Joiner = Callable[[Column, Column], Column]
@@ -228,3 +229,19 @@ def late_order_mismatches(
         F.col("joined_address").isNotNull()
         & (F.col("own_address").isNull() | (F.col("own_address") != F.col("joined_address")))
     )
+
+
+def outdated_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Matched orders whose customer's address has changed or gone since.
+
+    ``current_address`` is the key's value in the latest-value table, null when
+    it was deleted. An address changed and changed back gives no row.
+    """
+    matched = match_orders(orders, addresses, keep_unkeyed=False).where("value is not null and address.value is not null")
+    current = latest_table(addresses).select("key", F.col("value").alias("current_address"))
+    return (
+        matched.withColumn("joined_address", F.col("address.value"))
+        .join(current, "key", "left")
+        .where(~F.col("joined_address").eqNullSafe(F.col("current_address")))
+        .select("partition", "offset", "key", "timestamp", "joined_address", "current_address")
+    )

@@ -7,7 +7,7 @@ partition count and the number of groups, never by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import utc_timestamp
@@ -118,24 +118,47 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     ids = records.select(*TP, "offset")
     ends = next_offsets(ids).withColumnRenamed("next_offset", "end_offset")
     positions = committed_positions(commits).select("group_id", *TP, "next_offset")
-    # Copies collapse map-side before the shuffle of the three id columns.
-    distinct_ids = ids.distinct()
-    small = broadcast_if_small(positions)
-    pending = (
-        distinct_ids.join(small, TP)
-        .where(F.col("offset") >= F.col("next_offset"))
-        .groupBy("group_id", *TP)
-        .agg(F.count(F.lit(1)).alias("pending_records"))
+    # Each record counts once, for the last position at or before it. A group's
+    # records are then those of its own position and of all later ones.
+    cuts = positions.groupBy(*TP).agg(F.collect_set("next_offset").alias("_cuts"))
+    at = F.array_max(F.filter("_cuts", lambda cut: cut <= F.col("offset")))
+    counted = ids.distinct().join(broadcast_if_small(cuts), TP).select(*TP, at.alias("next_offset"), F.lit(1).alias("n"))
+    steps = (
+        counted.where(F.col("next_offset").isNotNull())
+        .unionByName(positions.select(*TP, "next_offset", F.lit(0).alias("n")))
+        .groupBy(*TP, "next_offset")
+        .agg(F.sum("n").alias("n"))
     )
+    later = Window.partitionBy(*TP).orderBy(F.desc("next_offset"))
+    pending = steps.select(*TP, "next_offset", F.sum("n").over(later).alias("pending_records"))
     return (
         positions.join(ends, TP, "inner")
-        .join(pending, ["group_id", *TP], "left")
+        .join(pending, [*TP, "next_offset"])
         .select(
             "group_id",
             *TP,
             "next_offset",
             "end_offset",
             F.greatest(F.lit(0).cast("long"), F.col("end_offset") - F.col("next_offset")).alias("lag_offsets"),
-            F.coalesce("pending_records", F.lit(0).cast("long")).alias("pending_records"),
+            "pending_records",
         )
     )
+
+
+def position_history(commits: DataFrame) -> DataFrame:
+    """Each group's positions as intervals, with resets to an earlier position flagged.
+
+    Of commits with the same time the largest position counts. ``valid_to`` is
+    null for the current position. Output: group_id, topic, partition,
+    next_offset, valid_from, valid_to, is_reset.
+    """
+    counted = commits.groupBy("group_id", *TP, "commit_timestamp").agg(F.max("next_offset").alias("next_offset"))
+    order = Window.partitionBy("group_id", *TP).orderBy("commit_timestamp")
+    return counted.select(
+        "group_id",
+        *TP,
+        "next_offset",
+        F.col("commit_timestamp").alias("valid_from"),
+        F.lead("commit_timestamp").over(order).alias("valid_to"),
+        F.coalesce(F.col("next_offset") < F.lag("next_offset").over(order), F.lit(False)).alias("is_reset"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import audit_line, before_epoch, decode_utf8, is_well_formed_utf8, longer_than
+from tidelog.operators.timeline import effective_time
 from tidelog.sources.envelope import RECORD_ID
 from tidelog.sources.sinks import as_topic
 from tidelog.sources.topics import decode_records, dedup_records
@@ -103,3 +104,33 @@ def key_skew(records: DataFrame) -> DataFrame:
         (F.col("partitions") / F.col("_partitions")).alias("partition_share"),
         "skew_rank",
     )
+
+
+def daily_health(records: DataFrame) -> DataFrame:
+    """Per topic, partition and day: volume, missing offsets, null payloads and lateness.
+
+    A record's day is the UTC date of its effective time. As that never falls
+    along a partition, a day is one range of offsets, and what is missing
+    follows from its ends and its count. Records from before 1970 have no
+    producer time and are not late.
+    """
+    timed = effective_time(records.select(*RECORD_ID, "key", "value", "timestamp"), drop_copies=True)
+    effective, own = F.unix_micros("effective_ts"), F.unix_micros("timestamp")
+    late = F.when((own < effective) & (own >= 0), effective - own)
+    day = F.date_from_unix_date(F.floor(effective / F.lit(86_400_000_000)).cast("int"))
+    days = timed.groupBy("topic", "partition", day.alias("day")).agg(
+        F.count("*").alias("records"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.min("offset").alias("_first"),
+        F.max("offset").alias("_last"),
+        F.count(late).alias("late_records"),
+        F.coalesce(F.max(late), F.lit(0)).cast("long").alias("max_late_us"),
+    )
+    before = F.lag("_last").over(Window.partitionBy("topic", "partition").orderBy("day"))
+    missing = F.col("_last") - F.coalesce(before, F.col("_first") - 1) - F.col("records")
+    return days.select(
+        "topic", "partition", "day", "records", "value_bytes", "null_keys", "null_values",
+        missing.alias("missing_offsets"), "late_records", "max_late_us",
+    )

@@ -310,7 +310,6 @@ SELECT j."partition", j."offset", j."key", j."timestamp", j.joined_address, a."v
 FROM j ASOF LEFT JOIN a ON j."key" = a."key" AND j."timestamp" >= a.eff
 WHERE a."value" IS NULL OR a."value" <> j.joined_address"""
 
-# Query name -> reference SQL.
 ADDRESS_CHANGE_RATE_SQL = f"""
 SELECT "key", CAST(eff AS DATE) AS "day", count("value") AS versions, count(*) - count("value") AS deletes
 FROM ({_ADDRESSES}) GROUP BY ALL"""
@@ -325,7 +324,56 @@ SELECT topic, "key", records, records / n AS record_share, partitions, partition
        rank() OVER (PARTITION BY topic ORDER BY records DESC) AS skew_rank
 FROM k JOIN t USING (topic)"""
 
+OUTDATED_ORDER_ADDRESSES_SQL = f"""
+SELECT j."partition", j."offset", j."key", j."timestamp", j."value" AS joined_address, t."value" AS current_address
+FROM ({_join('a."value"')}) j LEFT JOIN ({ADDRESS_TABLE_SQL}) t ON j."key" = t."key"
+WHERE t."value" IS NULL OR t."value" <> j."value\""""
+
+ORDER_FILTER_JOIN_SQL = _join(
+    "o.\"value\" || ' send to ' || a.\"value\"", f"AND {_utf16_length('\"value\"')} > 5"
+)
+
+ADDRESS_TOPIC_COMPACTION_SQL = f"""
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType", headers
+FROM ({_records('address_log')}) WHERE "key" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "partition", "key" ORDER BY "offset" DESC) = 1"""
+
+STREAM_LOG_CHAIN_SQL = (
+    f'SELECT topic, "partition", "offset", {_audit_line()} AS line FROM ({FILTER_STREAM_LOG_SQL})'
+)
+
+CONSUMER_POSITION_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT group_id, topic, "partition", max(next_offset) AS next_offset, commit_timestamp AS valid_from
+  FROM {_utc('committed_offsets', 'commit_timestamp')} GROUP BY ALL
+)
+SELECT group_id, topic, "partition", next_offset, valid_from, lead(valid_from) OVER w AS valid_to,
+       coalesce(next_offset < lag(next_offset) OVER w, false) AS is_reset
+FROM c WINDOW w AS (PARTITION BY group_id, topic, "partition" ORDER BY valid_from)"""
+
+TOPIC_DAILY_HEALTH_SQL = f"""
+WITH r AS ({" UNION ALL BY NAME ".join(f"({_records(t)})" for t in ("stream_log", "test_log", "order_log", "address_log"))}),
+e AS (
+  SELECT *, max("timestamp") OVER w AS eff, "offset" - lag("offset") OVER w - 1 AS gap
+  FROM r WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+),
+l AS (SELECT *, CASE WHEN "timestamp" >= TIMESTAMP '1970-01-01' AND "timestamp" < eff
+                     THEN epoch_us(eff) - epoch_us("timestamp") END AS late FROM e)
+SELECT topic, "partition", CAST(eff AS DATE) AS "day", count(*) AS records,
+       CAST(coalesce(sum(octet_length("value")), 0) AS BIGINT) AS value_bytes,
+       count(*) - count("key") AS null_keys, count(*) - count("value") AS null_values,
+       CAST(coalesce(sum(gap), 0) AS BIGINT) AS missing_offsets,
+       count(late) AS late_records, coalesce(max(late), 0) AS max_late_us
+FROM l GROUP BY ALL"""
+
+# Query name -> reference SQL.
 REFERENCE_SQL = {
+    "outdated_order_addresses": OUTDATED_ORDER_ADDRESSES_SQL,
+    "order_filter_join_streaming": ORDER_FILTER_JOIN_SQL,
+    "address_topic_compaction_job": ADDRESS_TOPIC_COMPACTION_SQL,
+    "stream_log_chain_streaming": STREAM_LOG_CHAIN_SQL,
+    "consumer_position_history": CONSUMER_POSITION_HISTORY_SQL,
+    "topic_daily_health": TOPIC_DAILY_HEALTH_SQL,
     "address_change_rate": ADDRESS_CHANGE_RATE_SQL,
     "key_skew_report": KEY_SKEW_REPORT_SQL,
     "record_dedup": RECORD_DEDUP_SQL,

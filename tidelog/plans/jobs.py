@@ -9,14 +9,16 @@ saving the positions they reached.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import send_to
+from tidelog.operators.changelog import last_records
 from tidelog.operators.join import Joiner, unmatched_orders
 from tidelog.operators.offsets import group_positions, merge_positions, read_past_positions
-from tidelog.operators.records import audit_records, split_quarantine
+from tidelog.operators.records import audit_records, split_quarantine, value_longer_than
 from tidelog.operators.timeline import effective_time
 from tidelog.plans.joinstate import (
     ADDRESS,
@@ -34,12 +36,13 @@ from tidelog.plans.progress import PositionStore, read_versioned_output
 from tidelog.sources.envelope import (
     AUDIT_SCHEMA,
     JOINED_SCHEMA,
+    POSITIONS_SCHEMA,
     QUARANTINE_SCHEMA,
     TEXT_SCHEMA,
     UNMATCHED_SCHEMA,
 )
-from tidelog.sources.sinks import arrange_for_write, write_topic
-from tidelog.sources.topics import read_records
+from tidelog.sources.sinks import arrange_for_write, as_topic, write_topic, write_topic_once
+from tidelog.sources.topics import decode_records, read_records
 from tidelog.streaming import changelog as changelog_stream
 from tidelog.streaming import topics as topic_stream
 
@@ -48,23 +51,45 @@ def _paths(run_dir: str) -> tuple[str, str]:
     return os.path.join(run_dir, "out"), os.path.join(run_dir, "checkpoint")
 
 
+def _run_to_topic(spark: SparkSession, source: str, run_dir: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write what ``change`` makes of the records past the saved positions; return the topic."""
+    out = os.path.join(run_dir, "out")
+    store = PositionStore(spark, os.path.join(run_dir, "positions"))
+    run, old = store.next_version(), store.read()
+    if old is None:
+        old = spark.createDataFrame([], POSITIONS_SCHEMA)
+    read = read_past_positions(read_records(spark, source), old)
+    write_topic_once(change(read), os.path.join(out, f"run={run}"), mode="overwrite")
+    store.save(run, merge_positions(old, read))
+    return read_versioned_output(spark, out, store, TEXT_SCHEMA).select(*TEXT_SCHEMA.fieldNames())
+
+
 def run_copy(spark: SparkSession, source: str, run_dir: str, topic: str = "stream_log_copy") -> DataFrame:
     """Copy ``source`` into ``<run_dir>/out`` up to what is there now; return the topic.
 
-    Rerunning on the same ``run_dir`` continues from the checkpoint and adds
-    only records that arrived since.
+    Rerunning on the same ``run_dir`` continues from the saved positions and
+    adds only records that arrived since.
     """
-    out, ck = _paths(run_dir)
-    topic_stream.start_copy(spark, source, out, ck, topic=topic).awaitTermination()
-    return spark.read.schema(TEXT_SCHEMA).parquet(out)
+    return _run_to_topic(spark, source, run_dir, lambda read: as_topic(decode_records(read, headers=True), topic))
 
 
 def run_filter(
     spark: SparkSession, source: str, run_dir: str, topic: str = "stream_log_filter", min_exclusive: int = 5
 ) -> DataFrame:
-    out, ck = _paths(run_dir)
-    topic_stream.start_filter(spark, source, out, ck, topic=topic, min_exclusive=min_exclusive).awaitTermination()
-    return spark.read.schema(TEXT_SCHEMA).parquet(out)
+    """As :func:`run_copy`, for records whose value is longer than ``min_exclusive`` UTF-16 units."""
+
+    def keep(read: DataFrame) -> DataFrame:
+        text = decode_records(read, headers=True)
+        return as_topic(text.where(value_longer_than(min_exclusive)(text["key"], text["value"])), topic)
+
+    return _run_to_topic(spark, source, run_dir, keep)
+
+
+def run_compaction(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
+    """Write ``source`` with only the last record of each key to ``<run_dir>/out``; return it."""
+    out = os.path.join(run_dir, "out")
+    write_topic(last_records(read_records(spark, source)), out, mode="overwrite")
+    return read_records(spark, out)
 
 
 def run_audit_stream(spark: SparkSession, source: str, run_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tidelog.functions.text import decode_utf8
 from tidelog.operators.asof import asof_lookup
 from tidelog.operators.join import Joiner
+from tidelog.operators.records import Predicate
 from tidelog.operators.smalljoin import broadcast_if_small
 from tidelog.operators.timeline import effective_time
 from tidelog.plans.state import committed_versions
@@ -66,8 +67,12 @@ def advance(progress: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def join_new_orders(orders: DataFrame, addresses: DataFrame, joiner: Joiner, topic: str) -> DataFrame:
-    """Decoded, timed orders with the address in force for each."""
+def join_new_orders(
+    orders: DataFrame, addresses: DataFrame, joiner: Joiner, topic: str, predicate: Predicate | None = None
+) -> DataFrame:
+    """Decoded, timed orders (those that pass the predicate) with the address in force for each."""
+    if predicate is not None:
+        orders = orders.where(predicate(F.col("key"), F.col("value")))
     orders = orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).drop("side")
     found = asof_lookup(orders, addresses, probe_time="effective_ts", out_col="address", keep_unkeyed=False)
     return found.where("address.value is not null").select(

@@ -18,27 +18,31 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.functions.text import send_to
 from tidelog.operators.changelog import change_rate, latest_table, table_as_of, versions
-from tidelog.operators.join import late_order_mismatches, stream_table_join as join_orders
+from tidelog.operators.join import late_order_mismatches, outdated_addresses, stream_table_join as join_orders
 from tidelog.operators.offsets import (
     committed_positions as fold_commits,
     consumer_lag as lag_of,
     group_positions,
     next_offsets,
     offsets_for_time,
+    position_history,
     read_past_positions,
 )
-from tidelog.operators.records import audit_records, copy_records, filter_by_length, filter_records, key_skew
+from tidelog.operators.records import audit_records, copy_records, daily_health, filter_by_length, filter_records, key_skew, value_longer_than
 from tidelog.plans import jobs
 from tidelog.plans.state import new_run_dir
 from tidelog.sources.envelope import (
+    AUDIT_SCHEMA,
     BINARY_SCHEMA,
     JOINED_SCHEMA,
     RAW_SCHEMA,
     TEXT_COLUMNS,
     TEXT_COLUMNS_WITH_HEADERS,
+    TEXT_SCHEMA,
 )
-from tidelog.sources.sinks import as_topic, encode_records, write_topic
+from tidelog.sources.sinks import as_topic, encode_records, write_topic_once
 from tidelog.sources.topics import (
     decode_records,
     dedup_records,
@@ -49,6 +53,7 @@ from tidelog.sources.topics import (
     topic_path,
 )
 from tidelog.streaming.join import start_join
+from tidelog.streaming.topics import start_audit, start_copy, start_filter
 
 # Consumer group used by the group-based queries (ids are case-sensitive).
 DEFAULT_GROUP = "log-auditor"
@@ -167,9 +172,9 @@ def predicate_filter(spark: SparkSession, sf_dir: str, predicate=error_lines) ->
 
 def topic_sink(spark: SparkSession, sf_dir: str, topic: str = DEFAULT_SINK_TOPIC) -> DataFrame:
     """Write decoded stream_log records to a topic as bytes and read the topic back."""
-    text = decode_records(dedup_records(read_topic(spark, sf_dir, "stream_log")), headers=True)
+    text = decode_records(read_topic(spark, sf_dir, "stream_log"), headers=True)
     path = new_run_dir(spark, "topic_sink")
-    write_topic(as_topic(encode_records(text), topic), path)
+    write_topic_once(as_topic(encode_records(text), topic), path)
     return spark.read.schema(BINARY_SCHEMA).parquet(path).select(*BINARY_SCHEMA.fieldNames())
 
 
@@ -185,6 +190,11 @@ def committed_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fold_commits(read_commit_history(spark, sf_dir))
 
 
+def consumer_position_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each group's committed positions as intervals, with resets flagged."""
+    return position_history(read_commit_history(spark, sf_dir))
+
+
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per group and partition, how far behind the end of test and stream_log it is."""
     records = _all_records(spark, sf_dir, ("test", "stream_log")).select("topic", "partition", "offset")
@@ -252,7 +262,9 @@ def copy_stream_log_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def copy_stream_log_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Continuous copy of stream_log to stream_log_copy (run until caught up)."""
-    return copy_stream_log_job(spark, sf_dir)
+    run = new_run_dir(spark, "copy_stream_log_streaming")
+    start_copy(spark, topic_path(sf_dir, "stream_log"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(TEXT_SCHEMA).parquet(f"{run}/out").select(*TEXT_COLUMNS_WITH_HEADERS)
 
 
 def filter_stream_log_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -263,7 +275,24 @@ def filter_stream_log_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def filter_stream_log_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Continuous length filter of stream_log (run until caught up)."""
-    return filter_stream_log_job(spark, sf_dir)
+    run = new_run_dir(spark, "filter_stream_log_streaming")
+    start_filter(spark, topic_path(sf_dir, "stream_log"), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(TEXT_SCHEMA).parquet(f"{run}/out").select(*TEXT_COLUMNS_WITH_HEADERS)
+
+
+def stream_log_chain_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Copy, filter and audit as a chain, each reading the topic that the one before it wrote."""
+    run = new_run_dir(spark, "stream_log_chain")
+    copied, filtered, lines = f"{run}/copy", f"{run}/filter", f"{run}/lines"
+    start_copy(spark, topic_path(sf_dir, "stream_log"), copied, f"{run}/checkpoint/copy").awaitTermination()
+    start_filter(spark, copied, filtered, f"{run}/checkpoint/filter").awaitTermination()
+    start_audit(spark, filtered, lines, f"{run}/checkpoint/lines").awaitTermination()
+    return spark.read.schema(AUDIT_SCHEMA).parquet(lines).select(*AUDIT_SCHEMA.fieldNames())
+
+
+def topic_daily_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Volume, missing offsets, null payloads and lateness of every topic partition by day."""
+    return daily_health(_all_records(spark, sf_dir))
 
 
 # -- changelog table ----------------------------------------------------------
@@ -285,6 +314,11 @@ def changelog_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_table(read_topic(spark, sf_dir, "address"))
 
 
+def address_topic_compaction_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The address topic rewritten with only the last record of each key."""
+    return jobs.run_compaction(spark, topic_path(sf_dir, "address"), new_run_dir(spark, "address_topic_compaction"))
+
+
 def address_table_as_of(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The address table as it stood at a moment of effective time."""
     return table_as_of(read_topic(spark, sf_dir, "address"), as_of)
@@ -350,15 +384,25 @@ def late_order_address_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return late_order_mismatches(orders, addresses)
 
 
+def outdated_order_addresses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Enriched orders whose customer has moved since, to correct what was written."""
+    return outdated_addresses(*_orders_addresses(spark, sf_dir))
+
+
+def _joined_stream(spark: SparkSession, sf_dir: str, name: str, **options) -> DataFrame:
+    run = new_run_dir(spark, name)
+    orders, addresses = topic_path(sf_dir, "order"), topic_path(sf_dir, "address")
+    start_join(spark, orders, addresses, f"{run}/out", f"{run}/checkpoint", **options).awaitTermination()
+    return spark.read.schema(JOINED_SCHEMA).parquet(f"{run}/out").select(*JOINED_SCHEMA.fieldNames())
+
+
 def stream_table_join_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The enrichment as a continuous query holding the address table in state."""
-    run = new_run_dir(spark, "stream_table_join")
-    out = f"{run}/out"
-    start_join(
-        spark,
-        topic_path(sf_dir, "order"),
-        topic_path(sf_dir, "address"),
-        out,
-        f"{run}/checkpoint",
-    ).awaitTermination()
-    return spark.read.schema(JOINED_SCHEMA).parquet(out).select(*JOINED_SCHEMA.fieldNames())
+    """The enrichment as a continuous query holding the address table between batches."""
+    return _joined_stream(spark, sf_dir, "stream_table_join")
+
+
+def order_filter_join_streaming(
+    spark: SparkSession, sf_dir: str, predicate=value_longer_than(5), joiner=send_to
+) -> DataFrame:
+    """The continuous enrichment of the orders that pass a caller's predicate, with a caller's joiner."""
+    return _joined_stream(spark, sf_dir, "order_filter_join", predicate=predicate, joiner=joiner)

@@ -58,6 +58,15 @@ def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     arrange_for_write(records).write.mode(mode).partitionBy("partition").parquet(path)
 
 
+def write_topic_once(records: DataFrame, path: str, mode: str = "append") -> None:
+    """As :func:`write_topic`, with copies of a record dropped in the same shuffle."""
+    block = F.shiftright(F.col("offset"), WRITE_BLOCK_BITS)
+    clustered = records.withColumn("_block", block).repartition("topic", "partition", "_block")
+    # Copies share a block, so Spark finds them where they are.
+    once = clustered.dropDuplicates(["topic", "partition", "_block", "offset"]).drop("_block")
+    once.sortWithinPartitions("partition", "offset").write.mode(mode).partitionBy("partition").parquet(path)
+
+
 def read_topic_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a topic folder written by :func:`write_topic` or a topic stream sink.
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.text import send_to
 from tidelog.operators.join import Joiner
+from tidelog.operators.records import Predicate
 from tidelog.plans.joinstate import (
     ADDRESS,
     ADDRESS_COLUMNS,
@@ -47,12 +48,14 @@ def start_join(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     joiner: Joiner = send_to,
+    predicate: Predicate | None = None,
 ) -> StreamingQuery:
     """Run the join continuously from two topic sources into the topic folder ``out``.
 
     Each source is a folder of landed records or a streaming DataFrame (for
     instance a broker stream from :func:`tidelog.sources.kafka.read_kafka`).
-    ``joiner`` builds the joined value from the order's and the address's.
+    ``joiner`` builds the joined value from the order's and the address's, and
+    only orders for which ``predicate(key, value)`` is true are joined.
     Batch ``N`` writes ``out/run=N/partition=P``.
     """
 
@@ -62,7 +65,7 @@ def start_join(
         timed = new_records(batch, progress)
         changes = timed.where(F.col("side") == ADDRESS)
         known = state.addresses(batch_id - 1).unionByName(changes.select(ADDRESS_COLUMNS))
-        rows = join_new_orders(timed.where(F.col("side") == ORDER), known, joiner, topic)
+        rows = join_new_orders(timed.where(F.col("side") == ORDER), known, joiner, topic, predicate)
         write_topic(rows, os.path.join(out, f"run={batch_id}"), mode="overwrite")
         state.save(batch_id, advance(progress, batch), changes)
 

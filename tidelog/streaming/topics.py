@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.text import audit_line
-from tidelog.operators.records import value_longer_than
+from tidelog.operators.records import Predicate, value_longer_than
+from tidelog.sources.kafka import write_kafka_stream
 from tidelog.sources.sinks import as_topic, topic_stream_writer
 from tidelog.sources.topics import decode_records, dedup_records, read_records_stream
 
@@ -34,6 +35,12 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
+def _writer(records: DataFrame, out: str, checkpoint: str, broker: str | None):
+    if broker:
+        return write_kafka_stream(records, broker, out, checkpoint)
+    return topic_stream_writer(records, out, checkpoint)
+
+
 def open_source(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming source: a folder (or file) of landed records, or a streaming DataFrame.
 
@@ -63,10 +70,10 @@ def copy_stream(records: DataFrame, topic: str, dedup: str = "state") -> DataFra
     return as_topic(_dedup(decode_records(records, headers=True), dedup), topic)
 
 
-def filter_stream(records: DataFrame, topic: str, min_exclusive: int = 5, dedup: str = "state") -> DataFrame:
-    """Streaming form of the length filter; only kept records enter the dedup state."""
+def filter_stream(records: DataFrame, topic: str, predicate: Predicate, dedup: str = "state") -> DataFrame:
+    """Streaming form of the filter; only kept records enter the dedup state."""
     text = decode_records(records, headers=True)
-    kept = text.where(value_longer_than(min_exclusive)(text["key"], text["value"]))
+    kept = text.where(predicate(text["key"], text["value"]))
     return as_topic(_dedup(kept, dedup), topic)
 
 
@@ -84,11 +91,15 @@ def start_copy(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     dedup: str = "state",
+    broker: str | None = None,
 ) -> StreamingQuery:
-    """Copy ``source`` (a folder of landed records or a streaming DataFrame) to the topic folder ``out``."""
+    """Copy ``source`` (a folder of landed records or a streaming DataFrame) to the topic folder ``out``.
+
+    With ``broker`` (its bootstrap servers) ``out`` names a topic there.
+    """
     keep_state_on_disk(spark)
     df = copy_stream(open_source(spark, source, max_files_per_trigger), topic, dedup)
-    return _start(topic_stream_writer(df, out, checkpoint), trigger)
+    return _start(_writer(df, out, checkpoint, broker), trigger)
 
 
 def start_filter(
@@ -101,11 +112,17 @@ def start_filter(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     dedup: str = "state",
+    predicate: Predicate | None = None,
+    broker: str | None = None,
 ) -> StreamingQuery:
-    """Write the records of ``source`` longer than ``min_exclusive`` UTF-16 units."""
+    """Write the records of ``source`` for which ``predicate(key, value)`` is true.
+
+    Without a predicate these are the values longer than ``min_exclusive``
+    UTF-16 units. With ``broker`` (its bootstrap servers) ``out`` names a topic there.
+    """
     keep_state_on_disk(spark)
-    df = filter_stream(open_source(spark, source, max_files_per_trigger), topic, min_exclusive, dedup)
-    return _start(topic_stream_writer(df, out, checkpoint), trigger)
+    df = filter_stream(open_source(spark, source, max_files_per_trigger), topic, predicate or value_longer_than(min_exclusive), dedup)
+    return _start(_writer(df, out, checkpoint, broker), trigger)
 
 
 def start_audit(
