@@ -51,3 +51,16 @@ def test_join_shuffles_by_key_and_time_bucket(spark, data_root):
     plan = _plan(stream_table_join(read_topic(spark, sf, "order"), read_topic(spark, sf, "address")))
     assert "hashpartitioning(_k#" in plan
     assert "_block" in plan
+
+
+def test_a_topic_is_deduplicated_and_written_in_one_shuffle(spark, tmp_path):
+    from conftest import records
+    from tidelog.sources.sinks import write_topic_once
+    from tidelog.sources.topics import read_records
+
+    rows = [(o % 50, o % 50, "k", "v", o % 2) for o in range(200)]
+    log = records(spark, rows)
+    clustered = log.withColumn("_block", log["offset"]).repartition("topic", "partition", "_block")
+    assert _plan(clustered.dropDuplicates(["topic", "partition", "_block", "offset"])).count("Exchange") == 1
+    write_topic_once(log, str(tmp_path / "t"))
+    assert read_records(spark, str(tmp_path / "t")).count() == 50

@@ -218,3 +218,36 @@ def test_join_matches_when_clocks_go_back(spark, tmp_path):
         assert [r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()] == ["pen to Busan"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_streams_take_a_callers_predicate(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, src, "a", LOG, "stream_log")
+    start_filter(spark, src, out, str(tmp_path / "ck"), predicate=lambda key, value: key.isNull()).awaitTermination()
+    assert [r.value for r in spark.read.parquet(out).collect()] == ["streams"]
+
+    orders, addresses, joined = str(tmp_path / "o"), str(tmp_path / "a"), str(tmp_path / "j")
+    _land(spark, orders, "a", ORDERS, "order")
+    _land(spark, addresses, "a", ADDRESSES, "address")
+    start_join(
+        spark, orders, addresses, joined, str(tmp_path / "jck"), predicate=lambda key, value: key == "a"
+    ).awaitTermination()
+    keys = {o[0]: o[2] for o in ORDERS}
+    assert {r.offset for r in spark.read.parquet(joined).collect()} == {o for o in EXPECTED if keys[o] == "a"}
+
+
+def test_continuous_copy_can_write_to_a_broker(spark, tmp_path, monkeypatch):
+    from tidelog.streaming import topics
+
+    asked = []
+
+    def writer(records, broker, topic, checkpoint):
+        asked.append((records.columns, broker, topic))
+        return records.writeStream.format("noop").option("checkpointLocation", checkpoint)
+
+    # The connector is not installed here, so the writer stands in for it.
+    monkeypatch.setattr(topics, "write_kafka_stream", writer)
+    src = str(tmp_path / "in")
+    _land(spark, src, "a", LOG, "stream_log")
+    start_copy(spark, src, "copied", str(tmp_path / "ck"), broker="b:9092").awaitTermination()
+    assert asked == [(["key", "value", "topic", "partition", "offset", "timestamp", "headers"], "b:9092", "copied")]

@@ -25,8 +25,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of a level-1 time bucket, in seconds.
-DEFAULT_BUCKET_SECONDS = 3600
+# Width of a level-1 time bucket, in seconds. Short, so that a busy key spreads
+# over many tasks; a quiet key has no more buckets than rows at any width.
+DEFAULT_BUCKET_SECONDS = 60
 
 
 def time_bucket(ts_col: str, bucket_seconds: int):

@@ -38,6 +38,7 @@ from tidelog.sources.envelope import (
     JOINED_SCHEMA,
     POSITIONS_SCHEMA,
     QUARANTINE_SCHEMA,
+    RAW_SCHEMA,
     TEXT_SCHEMA,
     UNMATCHED_SCHEMA,
 )
@@ -194,10 +195,10 @@ def run_consumer(
 
 
 def run_quarantine(spark: SparkSession, sources: list[str], run_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Validate records; write the quarantined ones to ``<run_dir>/quarantine``.
+    """Validate records; write them to ``<run_dir>/quarantine`` and ``<run_dir>/passed``.
 
-    Returns (quarantined table, the passed records as a DataFrame for the
-    next step).
+    Returns both tables. The passed records are unchanged, one folder per
+    topic and partition, for the next step.
     """
     records = None
     for s in sources:
@@ -207,7 +208,9 @@ def run_quarantine(spark: SparkSession, sources: list[str], run_dir: str) -> tup
     path = os.path.join(run_dir, "quarantine")
     arrange_for_write(bad, by=("topic",)).write.mode("overwrite").partitionBy("topic").parquet(path)
     table = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
-    return table, good
+    passed = os.path.join(run_dir, "passed")
+    arrange_for_write(good, by=("topic",)).write.mode("overwrite").partitionBy("topic", "partition").parquet(passed)
+    return table, spark.read.schema(RAW_SCHEMA).parquet(passed).select(*RAW_SCHEMA.fieldNames())
 
 
 def run_unmatched_orders(spark: SparkSession, orders: DataFrame, addresses: DataFrame, run_dir: str) -> DataFrame:
