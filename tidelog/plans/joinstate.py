@@ -91,11 +91,10 @@ def still_needed(addresses: DataFrame, progress: DataFrame) -> DataFrame:
     if low is None:
         return addresses
     low = F.timestamp_micros(F.lit(low))
+    later = F.when(F.col("effective_ts") > low, F.struct("effective_ts", "offset")).alias("later")
     last = F.max_by(F.struct("value", "offset", "effective_ts"), F.struct("effective_ts", "offset")).alias("last")
-    settled = addresses.where(F.col("effective_ts") <= low).groupBy("key").agg(last)
-    return addresses.where(F.col("effective_ts") > low).unionByName(
-        settled.where("last.value is not null").select("key", "last.*")
-    )
+    kept = addresses.groupBy("key", later).agg(last)
+    return kept.where("later is not null or last.value is not null").select("key", "last.*")
 
 
 class JoinState:
