@@ -102,6 +102,43 @@ def test_join_stream_equals_batch_across_batches_and_restarts(spark, tmp_path):
     assert len(got) == len(EXPECTED)
 
 
+def test_join_stream_keeps_records_that_arrive_out_of_offset_order(spark, tmp_path):
+    orders, addresses = str(tmp_path / "o"), str(tmp_path / "a")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    address_parts = [
+        [(0, 5, "a", "Seoul"), (2, 30, "a", "Busan"), (3, 40, "a", "Daegu")],
+        [(1, 10, "b", "Jeju")],
+        [],
+        [],
+    ]
+    order_parts = [
+        [(3, 50, "a", "pen"), (1, 20, "a", "cup")],
+        # Lower offsets than before, and a copy.
+        [(0, 12, "b", "hat"), (2, 18, "a", "mat"), (3, 50, "a", "pen")],
+        # A partition without earlier records, with an order from long ago.
+        [(0, 6, "a", "old", 1), (1, 20, "a", "cup")],
+        [(4, 60, "b", "bag"), (2, 18, "a", "mat")],
+    ]
+    for i, (o, a) in enumerate(zip(order_parts, address_parts, strict=True)):
+        _land(spark, orders, f"p{i}", o, "order")
+        _land(spark, addresses, f"p{i}", a, "address")
+        start_join(spark, orders, addresses, out, ck).awaitTermination()
+    got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(out).collect())
+    assert got == [
+        (0, 0, "hat send to Jeju"), (0, 1, "cup send to Seoul"), (0, 2, "mat send to Seoul"),
+        (0, 3, "pen send to Daegu"), (0, 4, "bag send to Jeju"), (1, 0, "old send to Seoul"),
+    ]
+
+
+def test_run_log_returns_the_rows_of_all_earlier_runs(spark, tmp_path):
+    from tidelog.plans.joinstate import RunLog
+
+    log = RunLog(spark, str(tmp_path / "log"), "n long")
+    for run in range(9):
+        assert sorted(r.n for r in log.before(run).collect()) == list(range(run))
+        log.add(run, spark.createDataFrame([(run,)], "n long"))
+
+
 def test_changelog_compaction_keeps_deletes(spark, tmp_path):
     from tidelog.streaming.changelog import compact_changelog_table
 

@@ -6,11 +6,14 @@ micro-batch goes through the operators of the batch join: effective times go
 on from each partition's largest timestamp so far, and orders look up their
 address among those of the batch and those kept from earlier ones.
 
-Progress and addresses are tables under the checkpoint, saved by batch id, and
-a batch's output has a folder of its own. A batch that is run again starts from
-the state before it and overwrites what it left, so no row is lost or repeated.
-The result equals the batch join when records arrive in batches of ascending
-effective time. There is no watermark and addresses never expire.
+Progress, addresses and the offsets read are tables under the checkpoint, saved
+by batch id, and a batch's output has a folder of its own. A batch that is run
+again starts from the state before it and overwrites what it left, so no row is
+lost or repeated. Records may arrive in any order of offsets: only copies of
+records read before are dropped. An order is joined once, with the addresses
+that have arrived by then, so the result equals the batch join when no record
+arrives after an order that it bears on. There is no watermark and addresses
+never expire.
 """
 
 from __future__ import annotations
@@ -27,12 +30,16 @@ from tidelog.operators.records import Predicate
 from tidelog.plans.joinstate import (
     ADDRESS,
     ADDRESS_COLUMNS,
+    ADDRESS_SCHEMA,
     ORDER,
+    READ_COLUMNS,
+    READ_SCHEMA,
     JoinState,
+    RunLog,
     advance,
     both_sides,
     join_new_orders,
-    new_records,
+    unread_records,
 )
 from tidelog.sources.sinks import write_topic
 from tidelog.streaming.topics import AVAILABLE_NOW, open_source
@@ -60,20 +67,26 @@ def start_join(
     """
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
-        state = JoinState(batch.sparkSession, os.path.join(checkpoint, "join"))
+        session, path = batch.sparkSession, os.path.join(checkpoint, "join")
+        state = JoinState(session, path)
+        addresses = RunLog(session, os.path.join(path, "addresses"), ADDRESS_SCHEMA)
+        read = RunLog(session, os.path.join(path, "read"), READ_SCHEMA)
         progress = state.progress(batch_id - 1)
-        timed = new_records(batch, progress)
-        changes = timed.where(F.col("side") == ADDRESS)
-        known = state.addresses(batch_id - 1).unionByName(changes.select(ADDRESS_COLUMNS))
+        timed = unread_records(batch, progress, read.before(batch_id))
+        changes = timed.where((F.col("side") == ADDRESS) & F.col("key").isNotNull()).select(ADDRESS_COLUMNS)
+        known = addresses.before(batch_id).unionByName(changes)
         rows = join_new_orders(timed.where(F.col("side") == ORDER), known, joiner, topic, predicate)
         write_topic(rows, os.path.join(out, f"run={batch_id}"), mode="overwrite")
-        state.save(batch_id, advance(progress, batch), changes)
+        addresses.add(batch_id, changes)
+        read.add(batch_id, batch.select(READ_COLUMNS))
+        state.save_progress(batch_id, advance(progress, batch))
 
-    orders = open_source(spark, orders_source, max_files_per_trigger)
-    addresses = open_source(spark, addresses_source, max_files_per_trigger)
+    records = both_sides(
+        open_source(spark, orders_source, max_files_per_trigger),
+        open_source(spark, addresses_source, max_files_per_trigger),
+    )
     return (
-        both_sides(orders, addresses)
-        .writeStream.option("checkpointLocation", checkpoint)
+        records.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(join_batch)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
