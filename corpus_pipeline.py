@@ -20,10 +20,13 @@ from tidelog.operators.smalljoin import broadcast_if_small
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or in no known language; ``lang`` becomes the language found."""
-    found = detect_language(docs, fit_language_filters(docs))
-    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 0))
-    return known.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop documents without letters; ``lang`` becomes the language found.
+
+    A text that is too short or too rare to tell has score 0 and keeps its ``lang``.
+    """
+    found = detect_language(docs, fit_language_filters(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    lang = F.when(F.col("score") > 0, F.col("lang_pred")).otherwise(F.col("lang"))
+    return found.withColumn("lang", lang).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

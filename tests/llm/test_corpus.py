@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidelog.llm import exactdedup, fingerprint, language, mixing, packing, passages, sharding, simhash, tokencount, webarchive
 
 WORDS = "the of and to in is that for it as was with be by on not he his but at are this have from".split()
@@ -140,6 +141,16 @@ def test_languages_of_held_out_documents(spark, data_root, docs, empty):
         language.fit_language_filters(known.limit(0))
 
 
+def test_short_texts_pass_the_language_stage(spark):
+    made = [(1, "abcdefgh " * 9, "aa"), (2, "stuvwxyz " * 9, "bb"), (3, "A.", "bb"), (4, "12.", "bb"), (5, "stuvwxyz " * 5, "aa")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    filters = language.fit_language_filters(docs.where("doc_id < 3"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "fit_language_filters", lambda _: filters)
+        found = rows(corpus_pipeline.identify_language(spark, docs, ""), "lang")
+    assert found == {1: "aa", 2: "bb", 3: "bb", 5: "bb"}
+
+
 def test_long_texts_are_read_in_steps(monkeypatch):
     filters = language.LanguageFilters.build({"a": language.gram_codes("abcdefgh" * 9), "b": language.gram_codes("stuvwxyz" * 9)})
     whole = filters.detect("abcdefgh" * 50 + "stuv")
