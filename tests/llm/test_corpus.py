@@ -280,6 +280,14 @@ def test_near_duplicates(docs, empty, texts):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_words_are_split_at_all_white_space(docs, texts):
+    found = rows(docs.select("doc_id", mixing.words_of(F.col("text")).alias("words")), "words")
+    # As bytes, because text splits at more than ASCII white space.
+    assert all(found[i] == [w.decode() for w in (t or "").encode().split()] for i, t in enumerate(texts))
+    odd = docs.sparkSession.createDataFrame([(1, " one\ntwo\t three\r\n\x0bfour\x0c")], "doc_id long, text string")
+    assert odd.select(mixing.words_of(F.col("text"))).first()[0] == ["one", "two", "three", "four"]
+
+
 def test_mix_meets_its_shares(spark, empty):
     rng = random.Random(2)
     kinds = {"good": WORDS, "poor": ["|", "12", "A!!"], "toxic": [*WORDS, "awful", "vile"]}

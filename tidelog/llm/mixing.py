@@ -35,8 +35,8 @@ TOLERANCE = 1e-3
 
 
 def words_of(text: Column) -> Column:
-    """What lies between spaces; a null or empty text has no words."""
-    return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
+    """What lies between ASCII white space; a null or empty text has no words."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s"), "")
 
 
 def features(words: Column) -> Column:
