@@ -14,7 +14,7 @@ from tidelog.llm.language import UNDETERMINED, detect_language, fit_language_fil
 from tidelog.llm.mixing import mix, repeat
 from tidelog.llm.packing import pack_documents
 from tidelog.llm.queries import MIX_WEIGHTS, documents, domain_classifier, tokenizer_file
-from tidelog.llm.simhash import near_duplicates
+from tidelog.llm.simhash import near_duplicates, simhashes
 from tidelog.llm.stored import stored
 from tidelog.operators.smalljoin import broadcast_if_small
 
@@ -36,10 +36,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    gone = stored(groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"), "near_copies")
-    gone = broadcast_if_small(gone.withColumnRenamed("doc_id", "_gone"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    groups = near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    gone = stored(groups.select(F.col("doc_id").alias("_gone"), F.col("fp").alias("_gone_fp")), "near_copies")
+    ids = broadcast_if_small(gone.select("_gone").distinct())
+    same_id = F.col("doc_id").eqNullSafe(F.col("_gone"))
+    # Other documents may share the id of a copy (or have none); the fingerprint tells them apart.
+    met = docs.join(ids, same_id, "left_semi")
+    met = met.withColumn("_fp", simhashes(met)).join(
+        broadcast_if_small(gone), same_id & (F.col("_fp") == F.col("_gone_fp")), "left_anti"
+    )
+    return docs.join(ids, same_id, "left_anti").unionByName(met.drop("_fp"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -206,6 +206,20 @@ def test_exact_copies(docs, empty, texts):
     assert exactdedup.mark_copies(empty).count() == exactdedup.drop_copies(empty).count() == 0
 
 
+def test_rows_repeated_whole_stay_once(spark):
+    made = [(1, "a b"), (1, "a b"), (1, "ab"), (1, "other"), (2, "ab"), (None, "x"), (None, "x"), (None, "y"), (3, None), (3, None)]
+    stays = exactdedup.drop_copies(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, stays))) == sorted(map(str, [(1, "a b"), (1, "other"), (None, "x"), (None, "y"), (3, None)]))
+
+
+def test_near_copies_without_id_take_no_other_document_along(spark):
+    rng = random.Random(3)
+    text, other = prose(rng, 80), prose(rng, 80)
+    docs = spark.createDataFrame([(1, text), (None, text.upper()), (None, other), (2, text + " ")], "doc_id long, text string")
+    stays = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {tuple(r) for r in stays} == {(1, text), (None, other)} and len(stays) == 2
+
+
 @pytest.mark.parametrize("crowd", [2_000, 1])
 @pytest.mark.parametrize("keep_one", [False, True])
 def test_repeated_passages(docs, empty, texts, monkeypatch, crowd, keep_one):

@@ -26,9 +26,10 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     """The members of all groups of two or more equal texts.
 
     Columns: ``copy_id``, ``copy_length`` and ``copy_start`` (the latter two
-    tell apart rows that share an id), ``keep_id``, ``group_size`` and ``kept``. The row with the most
+    tell apart rows that share an id), ``copy_rows``, ``keep_id``, ``group_size`` and ``kept``. The row with the most
     characters before white space is taken out stays, then the smallest id.
-    Rows repeated with their id are one member here but count in the size.
+    Rows repeated with their id are one member here, with their number in
+    ``copy_rows``, but count in the size.
     """
     content = without_space(F.col(text))
     rows = docs.select(
@@ -55,12 +56,13 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
         .agg(F.sum("n").alias("group_size"), F.max_by("id", "n_chars").alias("keep_id"))
         .where("group_size > 1")
     )
-    members = hashed.select("id", "length", "start", "full").distinct()
+    members = hashed.groupBy("id", "length", "start", "full").agg(F.count("*").alias("copy_rows"))
     kept = F.col("id").eqNullSafe(F.col("keep_id"))
     return members.join(groups, "full").select(
         F.col("id").alias("copy_id"),
         F.col("length").alias("copy_length"),
         F.col("start").alias("copy_start"),
+        "copy_rows",
         "keep_id",
         "group_size",
         kept.alias("kept"),
@@ -91,7 +93,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     """
     members = copy_groups(docs, id_col, text)
     rows = docs.drop("keep_id", "group_size", "kept").withColumns(_row_key(id_col, text))
-    rows = rows.join(members, _same_row(members), "left").drop("copy_id", "copy_length", "copy_start")
+    rows = rows.join(members, _same_row(members), "left").drop("copy_id", "copy_length", "copy_start", "copy_rows")
     return rows.withColumns(
         {
             "keep_id": F.when(F.col("group_size").isNull(), F.col("_id")).otherwise(F.col("keep_id")),
@@ -101,8 +103,26 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     ).drop("_id", "_length", "_start")
 
 
+def _few(members: DataFrame) -> DataFrame:
+    return F.broadcast(members) if members.count() <= MAX_BROADCAST_ROWS else members
+
+
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with one of each group of copies; columns stay as they are."""
-    gone = stored(copy_groups(docs, id_col, text).where("not kept"), "exact_dedup")
-    gone = F.broadcast(gone) if gone.count() <= MAX_BROADCAST_ROWS else gone
-    return docs.withColumns(_row_key(id_col, text)).join(gone, _same_row(gone), "left_anti").drop("_id", "_length", "_start")
+    """The documents with one of each group of copies; columns stay as they are.
+
+    Of copies that share their id too, one with the most characters stays.
+    """
+    members = stored(copy_groups(docs, id_col, text).where("not kept or copy_rows > 1"), "exact_dedup")
+    gone = _few(members.where("not kept"))
+    rest = docs.withColumns(_row_key(id_col, text)).join(gone, _same_row(gone), "left_anti")
+    repeated = members.where("kept")
+    if repeated.isEmpty():
+        return rest.select(docs.columns)
+    repeated = _few(repeated)
+    whole = F.struct(*[F.col(c) for c in docs.columns])
+    one = (
+        rest.join(repeated, _same_row(repeated), "left_semi")
+        .groupBy("_id", F.sha2(without_space(F.col(text)), 256))
+        .agg(F.max_by(whole, F.char_length(F.coalesce(text, F.lit("")))).alias("_row"))
+    )
+    return rest.join(repeated, _same_row(repeated), "left_anti").select(docs.columns).unionByName(one.select("_row.*"))
