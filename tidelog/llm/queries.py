@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidelog.llm.bytebpe import decode, encode_documents
 from tidelog.llm.exactdedup import mark_copies, without_space
 from tidelog.llm.fingerprint import as_text, fingerprints, half_replaced, likeness, signed, with_next
 from tidelog.llm.language import detect_language, fit_language_filters
 from tidelog.llm.mixing import DomainClassifier, fit_domains, mix
+from tidelog.llm.negatives import mine_negatives
 from tidelog.llm.packing import pack_documents
 from tidelog.llm.passages import remove_repeats
+from tidelog.llm.repetition import repetition
 from tidelog.llm.sharding import number_slots, shard_by_bytes
 from tidelog.llm.simhash import near_duplicates
 from tidelog.llm.tokencount import count_tokens, sentencepiece_vocabulary
@@ -142,3 +145,37 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-level token ids of every document, and the text that they decode to."""
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_documents(documents(spark, sf_dir).select("doc_id", "text"), path)
+    return encoded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Negatives for every hundredth vector and its positives."""
+    mined = mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+    return mined.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The loops of every text, the one with the most periods, and what is left without them."""
+    found = docs.select("doc_id", repetition(F.col("text")).alias("found")).select("doc_id", "found.*")
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    runs = F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), "")
+    run = F.get("runs", F.col("longest"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[run[c].alias(c) for c in ("start", "length", "period")],
+        F.expr("1000 * runs[longest].length div runs[longest].period").alias("exponent_milli"),
+        F.sha2(runs, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
