@@ -39,12 +39,6 @@ def load_encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-@cache
-def _tokens(path: str) -> list[bytes]:
-    encoding = load_encoding(path)
-    return [encoding.decode_single_token_bytes(i) for i in range(encoding.n_vocab)]
-
-
 def token_ids(text: str, path: str, pattern: str = SPLIT_PATTERN) -> list[int]:
     encoding = load_encoding(path, pattern)
     if len(text) <= SPLIT_HERE_CHARS:
@@ -60,7 +54,8 @@ def encode(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
     def encoded(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: np.array(token_ids(t or "", path, pattern), "<u4").tobytes())
 
-    return encoded(text)
+    # Otherwise Spark encodes anew for each column made from the ids.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, path: str) -> Column:
@@ -68,8 +63,8 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series) -> pd.Series:
-        tokens = _tokens(path)
-        return ids.map(lambda i: b"".join([tokens[k] for k in np.frombuffer(i or b"", "<u4").tolist()]))
+        encoding = load_encoding(path)
+        return ids.map(lambda i: encoding.decode_bytes(np.frombuffer(i or b"", "<u4").tolist()))
 
     return decoded(ids)
 
