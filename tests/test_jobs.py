@@ -78,6 +78,38 @@ def test_copy_job_rerun_adds_nothing(spark, tmp_path):
     assert {r.topic for r in out.collect()} == {"stream_log_filter"}
 
 
+def test_records_that_land_late_are_copied_and_joined(spark, tmp_path):
+    src, run = str(tmp_path / "log"), str(tmp_path / "run")
+    for part, offsets in (("a", range(5, 10)), ("b", range(5)), ("c", range(3, 7))):
+        _land(spark, os.path.join(src, part), [(o, o, "k", f"v{o}") for o in offsets], "stream_log")
+        copied = jobs.run_copy(spark, src, run)
+    assert sorted(r.offset for r in copied.collect()) == list(range(10))
+
+    orders, addresses, joined = str(tmp_path / "o"), str(tmp_path / "a"), str(tmp_path / "joined")
+    _land(spark, os.path.join(addresses, "a"), [(0, 5, "a", "Seoul"), (1, 30, "a", "Busan")], "address")
+    for part, rows in (("a", [(5, 40, "a", "pen")]), ("b", [(2, 20, "a", "cup"), (5, 40, "a", "pen")])):
+        _land(spark, os.path.join(orders, part), rows, "order")
+        out = jobs.run_order_join(spark, orders, addresses, joined)
+    assert sorted((r.offset, r.value) for r in out.collect()) == [(2, "cup send to Seoul"), (5, "pen send to Busan")]
+
+
+def test_an_empty_topic_gives_an_empty_copy(spark, tmp_path):
+    os.mkdir(tmp_path / "log")
+    assert jobs.run_copy(spark, str(tmp_path / "log"), str(tmp_path / "run")).collect() == []
+
+
+def test_landed_ranges_hand_on_what_is_new(spark, tmp_path):
+    src, run = str(tmp_path / "log"), str(tmp_path / "run")
+    fresh = []
+    for part, offsets in (("a", [4, 5, 9]), ("b", [5, 6, 12]), ("c", [7, 8, 4]), ("d", [])):
+        _land(spark, os.path.join(src, part), [(o, o, "k", "v") for o in offsets], "stream_log")
+        new, ranges = jobs.run_landed_ranges(spark, [src], run)
+        fresh.append(sorted(r.offset for r in new.collect()))
+    assert fresh == [[4, 5, 9], [6, 12], [7, 8], []]
+    rows = sorted((r.first_offset, r.last_offset, r.missing_before) for r in ranges.collect())
+    assert rows == [(4, 9, None), (12, 12, 2)]
+
+
 def test_work_root_reads_the_session_setting(spark):
     root = work_root(spark)
     assert root

@@ -3,7 +3,7 @@ import os
 from conftest import records
 from tidelog.sources import TEXT_COLUMNS, partition_scan, read_records, read_records_stream, stream_source, topic_path, write_topic
 from tidelog.sources.sinks import as_topic, encode_records
-from tidelog.streaming.topics import ROCKSDB, start_copy, start_filter
+from tidelog.streaming.topics import start_copy, start_filter
 
 
 def test_topic_paths():
@@ -54,5 +54,3 @@ def test_written_topics_are_read_back(spark, tmp_path):
         out = str(tmp_path / f"filtered-{os.path.basename(path)}")
         start_filter(spark, path, out, out + "-ck").awaitTermination()
         assert read_records(spark, out).count() == 15
-    with open(tmp_path / "ck1" / "offsets" / "0") as f:
-        assert ROCKSDB in f.read()

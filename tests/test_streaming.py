@@ -1,17 +1,22 @@
+import datetime as dt
 import os
+import random
 
+import numpy as np
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import records
+from conftest import records, seconds
+from model import timed
 from test_join import ADDRESSES, EXPECTED, ORDERS
 from tidelog.operators.changelog import latest_table
 from tidelog.operators.records import copy_records, filter_by_length
 from tidelog.sources.envelope import TEXT_SCHEMA
 from tidelog.streaming.changelog import read_changelog_table, start_changelog_table
-from tidelog.streaming.join import start_join
-from tidelog.streaming.topics import start_audit, start_copy, start_filter
+from tidelog.streaming.join import start_join, start_readdress, start_waiting
+from tidelog.streaming.seen import BLOCK_BITS, first_sightings
+from tidelog.streaming.topics import ROCKSDB, start_audit, start_copy, start_filter
 
 LOG = [
     (0, 0, "k", "hello"),
@@ -124,19 +129,13 @@ def test_join_stream_keeps_records_that_arrive_out_of_offset_order(spark, tmp_pa
         _land(spark, addresses, f"p{i}", a, "address")
         start_join(spark, orders, addresses, out, ck).awaitTermination()
     got = sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(out).collect())
+    # Late orders take the address that is current when they land.
     assert got == [
-        (0, 0, "hat send to Jeju"), (0, 1, "cup send to Seoul"), (0, 2, "mat send to Seoul"),
-        (0, 3, "pen send to Daegu"), (0, 4, "bag send to Jeju"), (1, 0, "old send to Seoul"),
+        (0, 0, "hat send to Jeju"), (0, 1, "cup send to Seoul"), (0, 2, "mat send to Daegu"),
+        (0, 3, "pen send to Daegu"), (0, 4, "bag send to Jeju"), (1, 0, "old send to Daegu"),
     ]
-
-
-def test_run_log_returns_the_rows_of_all_earlier_runs(spark, tmp_path):
-    from tidelog.plans.joinstate import RunLog
-
-    log = RunLog(spark, str(tmp_path / "log"), "n long")
-    for run in range(9):
-        assert sorted(r.n for r in log.before(run).collect()) == list(range(run))
-        log.add(run, spark.createDataFrame([(run,)], "n long"))
+    with open(tmp_path / "ck" / "offsets" / "0") as f:
+        assert ROCKSDB in f.read()
 
 
 def test_changelog_compaction_keeps_deletes(spark, tmp_path):
@@ -182,19 +181,20 @@ def test_copy_and_filter_any_split(spark, tmp_path_factory, recs, cuts, copies):
         assert _texts(spark.read.schema(TEXT_SCHEMA).parquet(out)) == want
 
 
-def test_first_sightings_bitmaps():
-    import numpy as np
-
-    from tidelog.streaming.seen import SEEN_BLOCK_BITS, first_sightings
-
-    store = {}
-    big = (3 << SEEN_BLOCK_BITS) + 5
-    keep, updated = first_sightings(np.array([1, 1, 2, 9, big]), store.get)
-    assert keep.tolist() == [True, False, True, True, True]
-    store.update(updated)
-    assert sorted(store) == [0, 3]
-    keep, updated = first_sightings(np.array([2, 3, big, big + 1]), store.get)
-    assert keep.tolist() == [False, True, False, True]
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.integers(0, 30), st.integers(0, 3 << BLOCK_BITS)), max_size=20), max_size=5))
+def test_first_sightings(batches):
+    ranges, seen = {}, set()
+    for batch in batches:
+        offsets = np.sort(np.array(batch, dtype=np.int64))
+        new = first_sightings(offsets, lambda block: ranges.get(block, []), ranges.__setitem__)
+        assert offsets[new].tolist() == sorted(set(batch) - seen)
+        seen |= set(batch)
+    held = [r for block in sorted(ranges) for r in ranges[block]]
+    assert sorted(o for first, last in held for o in range(first, last + 1)) == sorted(seen)
+    # As few ranges as there can be within the blocks.
+    starts = {o for o in seen if o - 1 not in seen or not o % (1 << BLOCK_BITS)}
+    assert {first for first, _ in held} == starts
 
 
 def test_changelog_stream_compacts_on_its_own(spark, tmp_path):
@@ -217,29 +217,7 @@ def test_streams_take_a_streaming_dataframe(spark, tmp_path):
     assert spark.read.parquet(out).count() == len(LOG)
 
 
-def test_bitmap_dedup_streams_equal_the_batch_forms(spark, tmp_path):
-    src = str(tmp_path / "in")
-    batch_rows = [LOG[:3] + [LOG[1]], LOG[3:6], LOG[6:]]
-    all_rows = LOG + [LOG[1], LOG[6]]
-    for name, start, fn in (("copy", start_copy, copy_records), ("filter", start_filter, filter_by_length)):
-        out, ck = str(tmp_path / name / "out"), str(tmp_path / name / "ck")
-        topic = f"stream_log_{name}"
-        for i, rows in enumerate(batch_rows):
-            _land(spark, src, f"part{i}", rows, "stream_log")
-            start(spark, src, out, ck, topic=topic, max_files_per_trigger=1, dedup="bitmap").awaitTermination()
-        # Copies landing later are recognised by the bitmaps.
-        _land(spark, src, "part9", [LOG[1], LOG[6]], "stream_log")
-        start(spark, src, out, ck, topic=topic, dedup="bitmap").awaitTermination()
-        want = _texts(fn(records(spark, all_rows, topic="stream_log"), topic))
-        assert _texts(spark.read.schema(TEXT_SCHEMA).parquet(out)) == want, name
-    aout, ack = str(tmp_path / "audit" / "out"), str(tmp_path / "audit" / "ck")
-    start_audit(spark, src, aout, ack, dedup="bitmap").awaitTermination()
-    assert sorted(r.offset for r in spark.read.parquet(aout).collect()) == sorted({r[0] for r in LOG})
-
-
 def test_join_matches_when_clocks_go_back(spark, tmp_path):
-    import datetime as dt
-
     from conftest import EPOCH
 
     # 01:50 and 01:10 on the wall in New York, 20 minutes apart.
@@ -278,13 +256,51 @@ def test_continuous_copy_can_write_to_a_broker(spark, tmp_path, monkeypatch):
 
     asked = []
 
-    def writer(records, broker, topic, checkpoint):
-        asked.append((records.columns, broker, topic))
-        return records.writeStream.format("noop").option("checkpointLocation", checkpoint)
-
-    # The connector is not installed here, so the writer stands in for it.
-    monkeypatch.setattr(topics, "write_kafka_stream", writer)
+    # The connector is not installed here, so this stands in for it.
+    monkeypatch.setattr(topics, "write_kafka", lambda records, *to: asked.append((sorted(r.offset for r in records.collect()), *to)))
     src = str(tmp_path / "in")
-    _land(spark, src, "a", LOG, "stream_log")
-    start_copy(spark, src, "copied", str(tmp_path / "ck"), broker="b:9092").awaitTermination()
-    assert asked == [(["key", "value", "topic", "partition", "offset", "timestamp", "headers"], "b:9092", "copied")]
+    for name, rows in (("a", LOG[1:6] + LOG[1:3]), ("b", LOG)):
+        _land(spark, src, name, rows, "stream_log")
+        start_copy(spark, src, "copied", str(tmp_path / "ck"), broker="b:9092").awaitTermination()
+    assert asked == [([1, 2, 3, 4, 5], "b:9092", "copied"), ([0, 6, 7], "b:9092", "copied")]
+
+
+def _customer_model(orders, addresses, within):
+    """Released and corrected lines of orders and addresses, taken one by one."""
+    events = [(eff, 0, o, k, v) for _, o, _, k, v, eff in timed([(0, *a) for a in addresses])]
+    events += [(eff, 1, o, k, v) for _, o, _, k, v, eff in timed([(0, *o) for o in orders])]
+    current, waiting, sent, released, corrected = {}, [], [], [], []
+    for eff, side, offset, key, value in sorted(events, key=lambda e: e[:3]):
+        if side == 0:
+            for order in [w for w in waiting if w[0] == key and value is not None]:
+                waiting.remove(order)
+                released.append((order[1], f"{order[2]} send to {value}", eff))
+            for order in sent:
+                if order[0] == key and value not in (None, order[4]) and eff - order[3] <= within:
+                    corrected.append((order[1], f"{order[2]} send to {value}", offset, eff))
+                    order[4] = value
+            current[key] = value
+        elif key is not None and value is not None:
+            if current.get(key) is None:
+                waiting.append((key, offset, value))
+            else:
+                sent.append([key, offset, value, eff, current[key]])
+    return sorted(released), sorted(corrected)
+
+
+def test_waiting_and_readdressed_orders_across_restarts(spark, tmp_path):
+    rng = random.Random(4)
+    stream = lambda n, values: [(i, i * 2 + rng.randint(-9, 9), rng.choice(["a", "b", "c", None]), rng.choice(values)) for i in range(n)]
+    order_rows, address_rows = stream(60, ["pen", "cup", "", None]), stream(60, ["Seoul", "Busan", "Jeju", None, None])
+    cuts, orders, addresses = [30, 70, 100], str(tmp_path / "o"), str(tmp_path / "a")
+    parts = list(zip(_slices(order_rows, cuts), _slices(address_rows, cuts)))
+    for i, (o, a) in enumerate(parts):
+        _land(spark, orders, f"p{i}", o + o[:2], "order")
+        _land(spark, addresses, f"p{i}", a + a[:2], "address")
+        for name, start, more in (("w", start_waiting, {}), ("r", start_readdress, {"period": dt.timedelta(seconds=25)})):
+            start(spark, orders, addresses, str(tmp_path / name), str(tmp_path / f"{name}-ck"), **more).awaitTermination()
+    released, corrected = _customer_model(order_rows, address_rows, 25)
+    got = [(r.offset, r.value, seconds(r.released_at)) for r in spark.read.parquet(str(tmp_path / "w")).collect()]
+    assert released and sorted(got) == released
+    got = [(r.offset, r.value, r.address_offset, seconds(r.revised_at)) for r in spark.read.parquet(str(tmp_path / "r")).collect()]
+    assert corrected and sorted(got) == corrected

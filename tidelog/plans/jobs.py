@@ -1,24 +1,26 @@
 """Jobs: operators wired to sources, sinks and saved progress.
 
-Batch jobs that must not repeat work either run as a streaming query with an
-``availableNow`` trigger (progress and state in the checkpoint), or keep
-saved positions (:mod:`tidelog.plans.progress`) and write their output before
-saving the positions they reached.
+Jobs that must not repeat work run as a streaming query with an ``availableNow``
+trigger, which reads only files that have landed since the last run. Consumer
+groups keep saved positions (:mod:`tidelog.plans.progress`) and write their
+output before saving the positions they reached.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelog.functions.text import send_to
 from tidelog.operators.changelog import last_records
 from tidelog.operators.join import Joiner, unmatched_orders
 from tidelog.operators.offsets import group_positions, merge_positions, read_past_positions
-from tidelog.operators.records import audit_records, split_quarantine, value_longer_than
+from tidelog.operators.ranges import covered, merge_ranges, new_records, not_covered, offset_ranges, with_gaps
+from tidelog.operators.records import audit_records, split_quarantine
 from tidelog.operators.timeline import effective_time
 from tidelog.plans.joinstate import (
     ADDRESS,
@@ -27,23 +29,25 @@ from tidelog.plans.joinstate import (
     SOURCE,
     JoinState,
     advance,
+    any_below,
     both_sides,
     decoded,
     join_new_orders,
-    new_records,
+    timed_after,
 )
-from tidelog.plans.progress import PositionStore, read_versioned_output
+from tidelog.plans.progress import PositionStore, RangeStore, read_versioned_output
+from tidelog.plans.state import exists
 from tidelog.sources.envelope import (
     AUDIT_SCHEMA,
     JOINED_SCHEMA,
-    POSITIONS_SCHEMA,
     QUARANTINE_SCHEMA,
+    RANGES_SCHEMA,
     RAW_SCHEMA,
     TEXT_SCHEMA,
     UNMATCHED_SCHEMA,
 )
-from tidelog.sources.sinks import arrange_for_write, as_topic, write_topic, write_topic_once
-from tidelog.sources.topics import decode_records, read_records
+from tidelog.sources.sinks import arrange_for_write, write_topic
+from tidelog.sources.topics import dedup_records, read_records, read_records_stream
 from tidelog.streaming import changelog as changelog_stream
 from tidelog.streaming import topics as topic_stream
 
@@ -52,38 +56,47 @@ def _paths(run_dir: str) -> tuple[str, str]:
     return os.path.join(run_dir, "out"), os.path.join(run_dir, "checkpoint")
 
 
-def _run_to_topic(spark: SparkSession, source: str, run_dir: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Write what ``change`` makes of the records past the saved positions; return the topic."""
-    out = os.path.join(run_dir, "out")
-    store = PositionStore(spark, os.path.join(run_dir, "positions"))
-    run, old = store.next_version(), store.read()
-    if old is None:
-        old = spark.createDataFrame([], POSITIONS_SCHEMA)
-    read = read_past_positions(read_records(spark, source), old)
-    write_topic_once(change(read), os.path.join(out, f"run={run}"), mode="overwrite")
-    store.save(run, merge_positions(old, read))
-    return read_versioned_output(spark, out, store, TEXT_SCHEMA).select(*TEXT_SCHEMA.fieldNames())
+def _written(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """What a job wrote to ``out`` so far; nothing if its source has been empty."""
+    if not exists(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
 
 
 def run_copy(spark: SparkSession, source: str, run_dir: str, topic: str = "stream_log_copy") -> DataFrame:
     """Copy ``source`` into ``<run_dir>/out`` up to what is there now; return the topic.
 
-    Rerunning on the same ``run_dir`` continues from the saved positions and
-    adds only records that arrived since.
+    Rerunning on the same ``run_dir`` reads only the files that have landed
+    since, and adds the records that were not there before, wherever in their
+    partition they belong.
     """
-    return _run_to_topic(spark, source, run_dir, lambda read: as_topic(decode_records(read, headers=True), topic))
+    out, ck = _paths(run_dir)
+    topic_stream.start_copy(spark, source, out, ck, topic=topic).awaitTermination()
+    return _written(spark, out, TEXT_SCHEMA)
 
 
 def run_filter(
     spark: SparkSession, source: str, run_dir: str, topic: str = "stream_log_filter", min_exclusive: int = 5
 ) -> DataFrame:
     """As :func:`run_copy`, for records whose value is longer than ``min_exclusive`` UTF-16 units."""
+    out, ck = _paths(run_dir)
+    topic_stream.start_filter(spark, source, out, ck, topic=topic, min_exclusive=min_exclusive).awaitTermination()
+    return _written(spark, out, TEXT_SCHEMA)
 
-    def keep(read: DataFrame) -> DataFrame:
-        text = decode_records(read, headers=True)
-        return as_topic(text.where(value_longer_than(min_exclusive)(text["key"], text["value"])), topic)
 
-    return _run_to_topic(spark, source, run_dir, keep)
+def run_landed_ranges(spark: SparkSession, sources: list[str], run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bring the stored ranges of landed offsets up to date.
+
+    Returns the records that the ranges did not cover yet, and the ranges with
+    the gap before each.
+    """
+    store = RangeStore(spark, os.path.join(run_dir, "ranges"))
+    run = store.next_version()
+    known = store.read_before(run)
+    records = reduce(DataFrame.unionByName, [read_records(spark, s) for s in sources])
+    landed = offset_ranges(records)
+    store.save(run, merge_ranges(known, landed))
+    return dedup_records(not_covered(records, known)), with_gaps(store.read(run))
 
 
 def run_compaction(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
@@ -96,7 +109,7 @@ def run_compaction(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
 def run_audit_stream(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
     out, ck = _paths(run_dir)
     topic_stream.start_audit(spark, source, out, ck).awaitTermination()
-    return spark.read.schema(AUDIT_SCHEMA).parquet(out)
+    return _written(spark, out, AUDIT_SCHEMA)
 
 
 def run_changelog_table(spark: SparkSession, source: str, run_dir: str) -> DataFrame:
@@ -122,45 +135,52 @@ def run_order_join(
     topic: str = "order_join",
     start_positions: DataFrame | None = None,
 ) -> DataFrame:
-    """Enrich the orders past the saved progress; append them to the output topic.
-
-    The first run starts at ``start_positions`` (every partition from its
-    first record when ``None``) and sees the whole address history. Later runs
-    read only what has arrived since, of both topics, and take earlier
-    addresses from the saved state (:mod:`tidelog.plans.joinstate`). When a
-    partition appears that had no records before, its orders may lie far back,
-    so that run reads the address history again. Output rows are written to
-    ``out/run=N/partition=P`` before progress ``N`` is saved. Returns the
-    whole output topic so far.
+    """Enrich the orders that have landed since the last run; append them to the output topic.
+
+    The first run leaves out orders before ``start_positions`` (none when
+    ``None``) and sees the whole address history. Later runs read only the files
+    that have landed since, of both topics, and take earlier addresses from the
+    saved state (:mod:`tidelog.plans.joinstate`). Records that land below their
+    partition's progress may bear on what lies far back, so that run reads the
+    history again; its orders meet the addresses in force at their place. Lines
+    already written are not revised. Returns the whole output topic so far.
     """
-    out = os.path.join(run_dir, "out")
+    out, ck = _paths(run_dir)
     state = JoinState(spark, os.path.join(run_dir, "state"))
-    last = state.latest()
-    run = 0 if last is None else last + 1
-    progress = state.progress(last)
-    if last is None and start_positions is not None:
-        progress = start_positions.select(
-            F.lit(ORDER).alias("side"), "topic", "partition", "next_offset", F.lit(None).cast("timestamp").alias("max_ts")
-        )
-    records = both_sides(read_records(spark, orders_source), read_records(spark, addresses_source))
-    timed_before = progress.where("max_ts is not null")
-    whole = last is None or not records.select(SOURCE).distinct().join(timed_before, SOURCE, "left_anti").isEmpty()
-    if whole:
-        since = progress.where(F.col("side") == ORDER).select(*SOURCE, "next_offset")
-        timed = decoded(effective_time(records, partition_cols=tuple(SOURCE), since=since, drop_copies=True))
-        known = timed.where(F.col("side") == ADDRESS)
-        changes = known
-    else:
-        # Every partition has a position, so files below the smallest can be skipped.
-        least = progress.agg(F.min("next_offset")).first()[0]
-        records = records.where(F.col("offset") >= least)
-        timed = new_records(records, progress)
-        changes = timed.where(F.col("side") == ADDRESS)
-        known = state.addresses(last).unionByName(changes.select(ADDRESS_COLUMNS))
-    rows = join_new_orders(timed.where(F.col("side") == ORDER), known, joiner, topic)
-    write_topic(rows, os.path.join(out, f"run={run}"), mode="overwrite")
-    state.save(run, advance(progress, records), changes, whole=whole)
-    return read_versioned_output(spark, out, state, JOINED_SCHEMA).select(*JOINED_SCHEMA.fieldNames())
+    ranges = RangeStore(spark, os.path.join(run_dir, "ranges"))
+    skipped = spark.createDataFrame([], RANGES_SCHEMA)
+    if start_positions is not None:
+        skipped = start_positions.select(
+            "topic", "partition", F.lit(0).cast("long").alias("first_offset"), (F.col("next_offset") - 1).alias("last_offset")
+        ).where("last_offset >= 0")
+
+    def join_batch(batch: DataFrame, run: int) -> None:
+        known = ranges.read_before(run) if run else skipped
+        landed = offset_ranges(batch).cache()
+        progress = state.progress(run - 1)
+        new = new_records(batch, landed, known)
+        whole = run == 0 or any_below(offset_ranges(new), progress)
+        everything = merge_ranges(known, landed)
+        if whole:
+            if run:
+                # Files that landed while this run was going on belong to the next.
+                batch = covered(both_sides(read_records(spark, orders_source), read_records(spark, addresses_source)), everything)
+            timed = decoded(effective_time(batch, partition_cols=tuple(SOURCE), drop_copies=True))
+            orders = not_covered(timed.where(F.col("side") == ORDER), known)
+            changes = addresses = timed.where(F.col("side") == ADDRESS)
+        else:
+            timed = timed_after(new, progress)
+            orders, changes = (timed.where(F.col("side") == side) for side in (ORDER, ADDRESS))
+            addresses = state.addresses(run - 1).unionByName(changes.select(ADDRESS_COLUMNS))
+        write_topic(join_new_orders(orders, addresses, joiner, topic), os.path.join(out, f"run={run}"), mode="overwrite")
+        state.save(run, advance(progress, batch), changes, whole=whole)
+        ranges.save(run, everything)
+        landed.unpersist()
+
+    records = both_sides(read_records_stream(spark, orders_source), read_records_stream(spark, addresses_source))
+    query = records.writeStream.option("checkpointLocation", ck).foreachBatch(join_batch)
+    query.trigger(**topic_stream.AVAILABLE_NOW).start().awaitTermination()
+    return _written(spark, out, JOINED_SCHEMA)
 
 
 def run_consumer(

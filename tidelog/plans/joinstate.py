@@ -1,4 +1,4 @@
-"""What the order-address join carries from one run (or micro-batch) to the next.
+"""What the order-address join job carries from one run to the next.
 
 * **Progress**: for each partition of both topics the next offset to read and
   the largest timestamp so far, from which effective times go on.
@@ -8,10 +8,6 @@ Each run saves both under its number. Addresses are stored as changes, with a
 snapshot now and then, so a run writes no more than it read. Progress is
 written last: a run that failed before it is redone under the same number and
 overwrites what it left.
-
-A stream's records may arrive out of offset order, and a partition may appear
-with orders from long ago. A stream therefore keeps all addresses, and the
-offset and timestamp of each record it read, in a :class:`RunLog`.
 """
 
 from __future__ import annotations
@@ -25,7 +21,6 @@ from pyspark.sql import types as T
 from tidelog.functions.text import decode_utf8
 from tidelog.operators.asof import asof_lookup
 from tidelog.operators.join import Joiner
-from tidelog.operators.records import Predicate
 from tidelog.operators.smalljoin import broadcast_if_small
 from tidelog.operators.timeline import effective_time
 from tidelog.plans.state import committed_versions
@@ -35,8 +30,6 @@ SOURCE = ["side", "topic", "partition"]
 PROGRESS_SCHEMA = "side int, topic string, partition int, next_offset long, max_ts timestamp"
 ADDRESS_SCHEMA = "key string, value string, offset long, effective_ts timestamp"
 ADDRESS_COLUMNS = ["key", "value", "offset", "effective_ts"]
-READ_SCHEMA = "side int, topic string, partition int, offset long, timestamp timestamp"
-READ_COLUMNS = [*SOURCE, "offset", "timestamp"]
 
 # Runs between two snapshots of the addresses.
 SNAPSHOT_EVERY = 20
@@ -50,35 +43,24 @@ def both_sides(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def new_records(records: DataFrame, progress: DataFrame) -> DataFrame:
-    """Records past the progress, once each and decoded, with their effective time."""
-    known = broadcast_if_small(progress.withColumnRenamed("next_offset", "_next"))
-    fresh = records.join(known, SOURCE, "left").where(F.col("_next").isNull() | (F.col("offset") >= F.col("_next")))
-    timed = effective_time(fresh.drop("_next"), partition_cols=tuple(SOURCE), drop_copies=True)
+def timed_after(records: DataFrame, progress: DataFrame) -> DataFrame:
+    """Records that all lie past the progress, once each and decoded, with their effective time."""
+    timed = effective_time(records, partition_cols=tuple(SOURCE), drop_copies=True)
+    timed = timed.join(broadcast_if_small(progress.drop("next_offset")), SOURCE, "left")
     return decoded(timed.withColumn("effective_ts", F.greatest("effective_ts", "max_ts")))
 
 
-def unread_records(records: DataFrame, progress: DataFrame, read: DataFrame) -> DataFrame:
-    """Like :func:`new_records`, with the records below the progress that are not in ``read``.
-
-    Their effective time is the largest timestamp at or below their offset,
-    among all records read so far.
-    """
-    positions = broadcast_if_small(progress.select(*SOURCE, "next_offset"))
-    if records.join(positions, SOURCE).where("offset < next_offset").isEmpty():
-        return new_records(records, progress)
-    first = records.groupBy(SOURCE).agg(F.min("offset").alias("next_offset"))
-    unread = records.join(read, [*SOURCE, "offset"], "left_anti")
-    earlier = read.join(broadcast_if_small(first), SOURCE, "left_semi").withColumn("_read", F.lit(True))
-    both = unread.unionByName(earlier, allowMissingColumns=True)
-    timed = effective_time(both, partition_cols=tuple(SOURCE), since=first, drop_copies=True)
-    return decoded(timed.where("_read is null"))
+def any_below(landed: DataFrame, progress: DataFrame) -> bool:
+    """Whether a range of offsets begins before its partition's progress, or in a partition without any."""
+    positions = progress.select("topic", "partition", "next_offset")
+    late = landed.join(positions, ["topic", "partition"], "left").where("next_offset is null or first_offset < next_offset")
+    return not late.isEmpty()
 
 
 def decoded(timed: DataFrame) -> DataFrame:
     return timed.select(
         "side", decode_utf8("key").alias("key"), decode_utf8("value").alias("value"),
-        "partition", "offset", "timestamp", "effective_ts",
+        "topic", "partition", "offset", "timestamp", "effective_ts",
     )
 
 
@@ -90,13 +72,9 @@ def advance(progress: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def join_new_orders(
-    orders: DataFrame, addresses: DataFrame, joiner: Joiner, topic: str, predicate: Predicate | None = None
-) -> DataFrame:
-    """Decoded, timed orders (those that pass the predicate) with the address in force for each."""
-    if predicate is not None:
-        orders = orders.where(predicate(F.col("key"), F.col("value")))
-    orders = orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).drop("side")
+def join_new_orders(orders: DataFrame, addresses: DataFrame, joiner: Joiner, topic: str) -> DataFrame:
+    """Decoded, timed orders with the address in force for each."""
+    orders = orders.where(F.col("key").isNotNull() & F.col("value").isNotNull()).drop("side", "topic")
     found = asof_lookup(orders, addresses, probe_time="effective_ts", out_col="address", keep_unkeyed=False)
     return found.where("address.value is not null").select(
         "key", joiner(F.col("value"), F.col("address.value")).alias("value"), F.lit(topic).alias("topic"),
@@ -161,41 +139,4 @@ class JoinState:
         else:
             kind, rows = "changes", changes
         rows.write.mode("overwrite").parquet(os.path.join(self._folder(kind), f"seq={run}"))
-        self.save_progress(run, progress)
-
-    def save_progress(self, run: int, progress: DataFrame) -> None:
         progress.coalesce(1).write.mode("overwrite").parquet(os.path.join(self._folder("progress"), f"seq={run}"))
-
-
-class RunLog:
-    """Rows that runs 0, 1, 2 ... added under ``path``; none is dropped.
-
-    The folders form a Fenwick tree: with ``n`` = run + 1, the folder of a run
-    also holds the runs before it down to ``n`` without its lowest set bit. So
-    all rows are read from a few folders, and each is rewritten a few times
-    only, however many runs there are.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-
-    def _folder(self, run: int) -> str:
-        return os.path.join(self.path, f"seq={run}")
-
-    def before(self, run: int, start: int = 0) -> DataFrame:
-        """The rows of the runs from ``start`` (a folder's first run) up to the one before ``run``."""
-        paths = []
-        while run > start:
-            paths.append(self._folder(run - 1))
-            run &= run - 1
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
-
-    def add(self, run: int, rows: DataFrame) -> None:
-        start = (run + 1) & run
-        if start < run:
-            rows = rows.unionByName(self.before(run, start))
-        rows.write.mode("overwrite").parquet(self._folder(run))

@@ -1,9 +1,9 @@
-"""Saved consumer positions, one immutable version per completed run.
+"""Saved progress of jobs (positions or ranges of offsets), one immutable version per completed run.
 
-A run first writes its output, then its new positions as version ``N``; a
+A run first writes its output, then its new progress as version ``N``; a
 version counts only once its write has completed. Outputs are written to a
 folder named after the same ``N``, so a run that failed before saving its
-positions is simply redone under the same number, overwriting its partial
+progress is simply redone under the same number, overwriting its partial
 output, and readers skip outputs of versions that were never saved.
 """
 
@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.plans.joinstate import JoinState
 from tidelog.plans.state import committed_versions
-from tidelog.sources.envelope import POSITION_COLUMNS, POSITIONS_SCHEMA
+from tidelog.sources.envelope import POSITIONS_SCHEMA, RANGES_SCHEMA
 
 
-class PositionStore:
-    def __init__(self, spark: SparkSession, path: str):
+class ProgressStore:
+    """Versions of a small table under ``path``, by number."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path
+        self.schema = schema
 
     def versions(self) -> list[int]:
         return committed_versions(self.spark, self.path)
@@ -41,17 +43,36 @@ class PositionStore:
         if version is None:
             return None
         path = os.path.join(self.path, f"seq={version}")
-        return self.spark.read.schema(POSITIONS_SCHEMA).parquet(path).select(*POSITION_COLUMNS)
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.fieldNames())
+
+    def read_before(self, version: int) -> DataFrame:
+        """The last version below ``version``; an empty table if there is none."""
+        earlier = [v for v in self.versions() if v < version]
+        return self.read(earlier[-1]) if earlier else self.spark.createDataFrame([], self.schema)
 
-    def save(self, version: int, positions: DataFrame) -> None:
-        # One row per topic partition: a single file is plenty.
-        positions.select(*POSITION_COLUMNS).coalesce(1).write.mode("overwrite").parquet(
+    def save(self, version: int, rows: DataFrame) -> None:
+        # Grows with partitions and gaps, not with records: a single file is plenty.
+        rows.select(*self.schema.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
             os.path.join(self.path, f"seq={version}")
         )
 
 
-def read_versioned_output(spark: SparkSession, out: str, store: PositionStore | JoinState, schema: T.StructType) -> DataFrame:
-    """Rows of every run whose positions were saved (column ``run`` dropped).
+class PositionStore(ProgressStore):
+    """The next offset to read of each partition."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, POSITIONS_SCHEMA)
+
+
+class RangeStore(ProgressStore):
+    """The ranges of offsets read from each partition."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, RANGES_SCHEMA)
+
+
+def read_versioned_output(spark: SparkSession, out: str, store: ProgressStore, schema: T.StructType) -> DataFrame:
+    """Rows of every run whose progress was saved (column ``run`` dropped).
 
     ``schema`` is the rows' schema; the ``run`` folder column is added to it.
     """

@@ -52,7 +52,7 @@ from tidelog.sources.topics import (
     stream_source as open_stream,
     topic_path,
 )
-from tidelog.streaming.join import start_join
+from tidelog.streaming.join import start_join, start_readdress, start_waiting
 from tidelog.streaming.topics import start_audit, start_copy, start_filter
 
 # Consumer group used by the group-based queries (ids are case-sensitive).
@@ -406,3 +406,28 @@ def order_filter_join_streaming(
 ) -> DataFrame:
     """The continuous enrichment of the orders that pass a caller's predicate, with a caller's joiner."""
     return _joined_stream(spark, sf_dir, "order_filter_join", predicate=predicate, joiner=joiner)
+
+
+def waiting_orders_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The orders that found no address, each released by its customer's next one."""
+    return _orders_stream(spark, sf_dir, start_waiting, "waiting_orders")
+
+
+def order_readdress_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A corrected line for each enriched order whose customer moves within a day."""
+    return _orders_stream(spark, sf_dir, start_readdress, "order_readdress")
+
+
+def _orders_stream(spark: SparkSession, sf_dir: str, start, name: str) -> DataFrame:
+    run = new_run_dir(spark, name)
+    orders, addresses = topic_path(sf_dir, "order"), topic_path(sf_dir, "address")
+    start(spark, orders, addresses, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/out")
+
+
+def landed_ranges_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ranges of offsets that have landed in each partition of the four topics."""
+    _, ranges = jobs.run_landed_ranges(
+        spark, [topic_path(sf_dir, t) for t in RECORD_TOPICS], new_run_dir(spark, "landed_ranges")
+    )
+    return ranges

@@ -60,6 +60,16 @@ POSITIONS_SCHEMA = T.StructType(
     ]
 )
 
+# Ranges of offsets; both ends belong to them.
+RANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType(), True),
+        T.StructField("partition", T.IntegerType(), True),
+        T.StructField("first_offset", T.LongType(), True),
+        T.StructField("last_offset", T.LongType(), True),
+    ]
+)
+
 # Rows of a latest-value table (a null value is a delete when stored).
 TABLE_SCHEMA = T.StructType(
     [

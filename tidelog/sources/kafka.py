@@ -107,11 +107,7 @@ def to_kafka_rows(records: DataFrame) -> DataFrame:
     return records.select(*cols)
 
 
-def write_kafka_stream(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
-    return (
-        to_kafka_rows(records)
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-        .option("checkpointLocation", checkpoint)
-    )
+def write_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Send a batch of records to a topic of a broker."""
+    writer = to_kafka_rows(records).write.format("kafka")
+    writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()

@@ -1,24 +1,20 @@
-"""Continuous stream-table join, holding the table between micro-batches.
+"""Continuous joins of orders with their customers' addresses.
 
 A stream-static join sees one snapshot per batch and a stream-stream join
 matches every version, so neither gives the changelog semantics. Here each
-micro-batch goes through the operators of the batch join: effective times go
-on from each partition's largest timestamp so far, and orders look up their
-address among those of the batch and those kept from earlier ones.
-
-Progress, addresses and the offsets read are tables under the checkpoint, saved
-by batch id, and a batch's output has a folder of its own. A batch that is run
-again starts from the state before it and overwrites what it left, so no row is
-lost or repeated. Records may arrive in any order of offsets: only copies of
-records read before are dropped. An order is joined once, with the addresses
-that have arrived by then, so the result equals the batch join when no record
-arrives after an order that it bears on. There is no watermark and addresses
-never expire.
+customer's current address is kept in Spark's keyed state
+(:mod:`tidelog.streaming.keyed`), and orders meet it one by one.
+
+The result equals the batch join when records arrive in batches of ascending
+effective time. An order that lands late is not lost: it takes the address that
+is current by then. What is written is never revised; :func:`start_readdress`
+sends corrections instead, and :func:`start_waiting` the orders that found no
+address at first.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,28 +23,46 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.functions.text import send_to
 from tidelog.operators.join import Joiner
 from tidelog.operators.records import Predicate
-from tidelog.plans.joinstate import (
-    ADDRESS,
-    ADDRESS_COLUMNS,
-    ADDRESS_SCHEMA,
-    ORDER,
-    READ_COLUMNS,
-    READ_SCHEMA,
-    JoinState,
-    RunLog,
-    advance,
-    both_sides,
-    join_new_orders,
-    unread_records,
-)
-from tidelog.sources.sinks import write_topic
-from tidelog.streaming.topics import AVAILABLE_NOW, open_source
+from tidelog.sources.sinks import topic_stream_writer
+from tidelog.streaming.keyed import ChangedAddress, CurrentAddress, NextAddress, PerCustomer, per_customer
+from tidelog.streaming.topics import AVAILABLE_NOW, keep_state_on_disk, open_source
+
+Source = str | DataFrame
+
+
+def _joined(spark, orders: Source, addresses: Source, processor: PerCustomer, joiner: Joiner, max_files, **options) -> DataFrame:
+    keep_state_on_disk(spark)
+    streams = (open_source(spark, source, max_files) for source in (orders, addresses))
+    found = per_customer(*streams, processor, **options)
+    return found.withColumn("value", joiner(F.col("value"), F.col("address"))).drop("address")
+
+
+def _start(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return topic_stream_writer(rows, out, checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+
+
+def join_stream(
+    spark: SparkSession,
+    orders_source: Source,
+    addresses_source: Source,
+    topic: str = "order_join",
+    max_files_per_trigger: int | None = None,
+    joiner: Joiner = send_to,
+    predicate: Predicate | None = None,
+    headers: bool = False,
+) -> DataFrame:
+    """The joined orders as a stream, with their own headers if asked for."""
+    rows = _joined(
+        spark, orders_source, addresses_source, CurrentAddress(), joiner, max_files_per_trigger, predicate=predicate, headers=headers
+    )
+    columns = ["key", "value", F.lit(topic).alias("topic"), "partition", "offset", "timestamp"]
+    return rows.select(*columns, *(["headers"] if headers else []))
 
 
 def start_join(
     spark: SparkSession,
-    orders_source: str | DataFrame,
-    addresses_source: str | DataFrame,
+    orders_source: Source,
+    addresses_source: Source,
     out: str,
     checkpoint: str,
     topic: str = "order_join",
@@ -63,31 +77,53 @@ def start_join(
     instance a broker stream from :func:`tidelog.sources.kafka.read_kafka`).
     ``joiner`` builds the joined value from the order's and the address's, and
     only orders for which ``predicate(key, value)`` is true are joined.
-    Batch ``N`` writes ``out/run=N/partition=P``.
     """
+    rows = join_stream(spark, orders_source, addresses_source, topic, max_files_per_trigger, joiner, predicate)
+    return _start(rows, out, checkpoint, trigger)
 
-    def join_batch(batch: DataFrame, batch_id: int) -> None:
-        session, path = batch.sparkSession, os.path.join(checkpoint, "join")
-        state = JoinState(session, path)
-        addresses = RunLog(session, os.path.join(path, "addresses"), ADDRESS_SCHEMA)
-        read = RunLog(session, os.path.join(path, "read"), READ_SCHEMA)
-        progress = state.progress(batch_id - 1)
-        timed = unread_records(batch, progress, read.before(batch_id))
-        changes = timed.where((F.col("side") == ADDRESS) & F.col("key").isNotNull()).select(ADDRESS_COLUMNS)
-        known = addresses.before(batch_id).unionByName(changes)
-        rows = join_new_orders(timed.where(F.col("side") == ORDER), known, joiner, topic, predicate)
-        write_topic(rows, os.path.join(out, f"run={batch_id}"), mode="overwrite")
-        addresses.add(batch_id, changes)
-        read.add(batch_id, batch.select(READ_COLUMNS))
-        state.save_progress(batch_id, advance(progress, batch))
-
-    records = both_sides(
-        open_source(spark, orders_source, max_files_per_trigger),
-        open_source(spark, addresses_source, max_files_per_trigger),
+
+def start_waiting(
+    spark: SparkSession,
+    orders_source: Source,
+    addresses_source: Source,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    joiner: Joiner = send_to,
+) -> StreamingQuery:
+    """Write each order that found no address once its customer has one.
+
+    ``released_at`` is the effective time of that address. Orders wait as long
+    as it takes. No order is also written by :func:`start_join`.
+    """
+    rows = _joined(
+        spark, orders_source, addresses_source, NextAddress(), joiner, max_files_per_trigger, more=", released_at long"
     )
-    return (
-        records.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(join_batch)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
+    released = F.timestamp_micros("released_at").alias("released_at")
+    return _start(rows.select("key", "value", "partition", "offset", "timestamp", released), out, checkpoint, trigger)
+
+
+def start_readdress(
+    spark: SparkSession,
+    orders_source: Source,
+    addresses_source: Source,
+    out: str,
+    checkpoint: str,
+    period: dt.timedelta = dt.timedelta(hours=24),
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    joiner: Joiner = send_to,
+) -> StreamingQuery:
+    """Write a corrected line for each joined order whose customer's address changes within ``period``.
+
+    An address gives a line if it differs from the one last sent for the order;
+    ``revised_at`` is its effective time.
+    """
+    rows = _joined(
+        spark, orders_source, addresses_source, ChangedAddress(period // dt.timedelta(microseconds=1)), joiner,
+        max_files_per_trigger, more=", address_offset long, revised_at long",
     )
+    revised = F.timestamp_micros("revised_at").alias("revised_at")
+    columns = ["key", "value", "partition", "offset", "timestamp", "address_offset", revised]
+    return _start(rows.select(*columns), out, checkpoint, trigger)

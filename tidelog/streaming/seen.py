@@ -1,96 +1,52 @@
-"""Seen-offset bitmaps: exact cross-batch dedup at one bit per record.
+"""Offsets that a stream has read, as ranges in its state.
 
-Offsets of a topic partition are cut into blocks of ``2**SEEN_BLOCK_BITS``;
-a block's bitmap marks the offsets already passed on. A record is new when its
-bit is clear; a copy landing in any later batch finds its bit set. Nothing
-expires, as with Spark's keyed dedup, but the state is one bit per record
-instead of one key.
+Offsets of a topic partition are cut into blocks of ``2**BLOCK_BITS``; the state
+holds the ranges of each block. A batch reads and writes its own blocks only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+BLOCK_BITS = 16
 
-def _one_frame(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    chunks = list(chunks)
-    return chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+Ranges = list[tuple[int, int]]
 
 
-# Offsets per block of the seen-offset bitmaps, as a power of two (1 KiB per block).
-SEEN_BLOCK_BITS = 13
+def add_offsets(ranges: Ranges, offsets: np.ndarray) -> tuple[np.ndarray, Ranges]:
+    """Which of the sorted ``offsets`` lie in none of the sorted ``ranges``, and the ranges with them.
 
-
-def first_sightings(offsets: np.ndarray, seen_bits) -> tuple[np.ndarray, dict[int, bytes]]:
-    """Which offsets are seen for the first time, and the updated bitmaps.
-
-    ``offsets`` must be sorted. ``seen_bits(block)`` returns a block's bitmap
-    (bytes, bit ``i`` for offset ``block * 2**SEEN_BLOCK_BITS + i``) or None.
-    Repeats inside ``offsets`` and offsets already set count as copies.
+    Of equal offsets only the first can be new.
     """
-    keep = np.r_[True, offsets[1:] != offsets[:-1]] if len(offsets) else np.zeros(0, dtype=bool)
-    blocks = offsets >> SEEN_BLOCK_BITS
-    within = offsets & ((1 << SEEN_BLOCK_BITS) - 1)
-    updated = {}
-    starts = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1]]) if len(blocks) else []
+    new = np.append(True, offsets[1:] != offsets[:-1])
+    if ranges:
+        firsts, lasts = np.array(ranges).T
+        at = np.searchsorted(firsts, offsets, side="right") - 1
+        new &= (at < 0) | (offsets > lasts[at])
+    added = offsets[new]
+    if not len(added):
+        return new, ranges
+    starts = np.append(True, added[1:] != added[:-1] + 1)
+    ends = np.append(starts[1:], True)
+    merged: Ranges = []
+    for first, last in sorted([*ranges, *zip(added[starts].tolist(), added[ends].tolist())]):
+        if merged and first == merged[-1][1] + 1:
+            merged[-1] = (merged[-1][0], last)
+        else:
+            merged.append((first, last))
+    return new, merged
+
+
+def first_sightings(offsets: np.ndarray, read: Callable[[int], Ranges], write: Callable[[int, Ranges], None]) -> np.ndarray:
+    """Which of the sorted ``offsets`` are seen for the first time; ``read`` and ``write`` give and take a block's ranges."""
+    new = np.zeros(len(offsets), bool)
+    blocks = offsets >> BLOCK_BITS
+    starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if len(blocks) else []
     for start, end in zip(starts, [*starts[1:], len(blocks)]):
-        block, rows = blocks[start], slice(start, end)
-        old = seen_bits(int(block))
-        bits = (
-            np.unpackbits(np.frombuffer(old, dtype=np.uint8)).astype(bool)
-            if old is not None
-            else np.zeros(1 << SEEN_BLOCK_BITS, dtype=bool)
-        )
-        keep[rows] &= ~bits[within[rows]]
-        bits[within[rows]] = True
-        updated[int(block)] = np.packbits(bits).tobytes()
-    return keep, updated
-
-
-class SeenOffsetsProcessor(StatefulProcessor):
-    """Keyed by (topic, partition, offset block): pass each record on once."""
-
-    def __init__(self, columns: list[str]):
-        self.columns = columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.bits = handle.getValueState("bits", "bits binary")
-
-    def _bits(self, block: int):
-        return bytes(self.bits.get()[0]) if self.bits.exists() else None
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _one_frame(rows)
-        pdf = pdf.iloc[np.argsort(pdf["offset"].to_numpy(), kind="stable")].reset_index(drop=True)
-        keep, updated = first_sightings(pdf["offset"].to_numpy(), self._bits)
-        for bits in updated.values():
-            self.bits.update((bits,))
-        if keep.any():
-            yield pdf.loc[keep, self.columns]
-
-    def close(self) -> None:
-        pass
-
-
-def dedup_by_bitmap(records: DataFrame) -> DataFrame:
-    """Streaming dedup of records by (topic, partition, offset) with seen-offset bitmaps.
-
-    Groups are offset blocks, so a hot partition spreads over many groups and
-    the copies of one record fold in one vectorized step.
-    """
-    # Times travel as numbers: pandas would see them as wall-clock time, which
-    # is ambiguous when clocks go back.
-    times = [f.name for f in records.schema if f.dataType.typeName() == "timestamp"]
-    plain = records.withColumns({c: F.unix_micros(c) for c in times}) if times else records
-    schema = plain.schema
-    grouped = plain.withColumn("_block", F.shiftright("offset", SEEN_BLOCK_BITS)).groupBy(
-        "topic", "partition", "_block"
-    )
-    kept = grouped.transformWithStateInPandas(SeenOffsetsProcessor(schema.fieldNames()), schema, "append", "None")
-    return kept.withColumns({c: F.timestamp_micros(c) for c in times}) if times else kept
+        block, before = int(blocks[start]), read(int(blocks[start]))
+        new[start:end], after = add_offsets(before, offsets[start:end])
+        if after != before:
+            write(block, after)
+    return new

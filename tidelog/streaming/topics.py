@@ -1,21 +1,26 @@
 """Continuous copy, filter and audit of a topic.
 
-Each query reads a topic table as a stream from its earliest record, drops
-copies across batches (the seen record ids live in the state store; there is
-no watermark, so a copy landing much later is still recognised), and appends
-to a Parquet topic folder through the exactly-once file sink. Progress lives
-in the checkpoint: a restart on it neither loses nor repeats a record.
+Each query reads a topic as a stream from its earliest record and hands every
+record on once. Which records it has read is kept as ranges of offsets per
+partition: copies are recognised however late they land, records that land late
+are new, and what is kept grows with gaps, not with records. Each micro-batch
+writes a folder of its own, then its ranges under the same number. A batch that
+is run again starts from the ranges before it and overwrites its folder.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidelog.functions.text import audit_line
-from tidelog.operators.records import Predicate, value_longer_than
-from tidelog.sources.kafka import write_kafka_stream
-from tidelog.sources.sinks import as_topic, topic_stream_writer
+from tidelog.operators.ranges import merge_ranges, new_records, offset_ranges
+from tidelog.operators.records import Predicate, audit_records, value_longer_than
+from tidelog.plans.progress import RangeStore
+from tidelog.sources.kafka import write_kafka
+from tidelog.sources.sinks import as_topic, write_topic_once
 from tidelog.sources.topics import decode_records, dedup_records, read_records_stream
 
 # Trigger used when none is given: process what is there, then stop.
@@ -24,6 +29,10 @@ AVAILABLE_NOW = {"availableNow": True}
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Takes the new records of a micro-batch and its number. Copies of a record may
+# still be among them.
+Write = Callable[[DataFrame, int], None]
+
 
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Queries started from now on keep their state in RocksDB, not on the executors' heap."""
@@ -31,16 +40,6 @@ def keep_state_on_disk(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _start(writer, trigger: dict | None) -> StreamingQuery:
-    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
-
-
-def _writer(records: DataFrame, out: str, checkpoint: str, broker: str | None):
-    if broker:
-        return write_kafka_stream(records, broker, out, checkpoint)
-    return topic_stream_writer(records, out, checkpoint)
-
-
 def open_source(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming source: a folder (or file) of landed records, or a streaming DataFrame.
 
@@ -52,34 +51,33 @@ def open_source(spark: SparkSession, source, max_files_per_trigger: int | None =
     return read_records_stream(spark, source, max_files_per_trigger)
 
 
-def _dedup(records: DataFrame, dedup: str) -> DataFrame:
-    """Drop copies across batches: ``"state"`` (Spark's keyed dedup, one entry
-    per record id, no Python) or ``"bitmap"`` (one bit per record, see
-    :mod:`tidelog.streaming.seen`)."""
-    if dedup == "state":
-        return dedup_records(records)
-    if dedup == "bitmap":
-        from tidelog.streaming.seen import dedup_by_bitmap
+def start_once(records: DataFrame, write: Write, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Hand the records of a stream to ``write``, those of earlier micro-batches left out."""
 
-        return dedup_by_bitmap(records)
-    raise ValueError(f"unknown dedup {dedup!r}")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        store = RangeStore(batch.sparkSession, os.path.join(checkpoint, "ranges"))
+        known = store.read_before(batch_id)
+        landed = offset_ranges(batch).cache()
+        write(new_records(batch, landed, known), batch_id)
+        store.save(batch_id, merge_ranges(known, landed))
+        landed.unpersist()
 
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(on_batch)
+    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
-def copy_stream(records: DataFrame, topic: str, dedup: str = "state") -> DataFrame:
-    """Streaming form of the copy: decode, rename; copies dropped after decoding."""
-    return as_topic(_dedup(decode_records(records, headers=True), dedup), topic)
 
+def run_folder(out: str, batch_id: int) -> str:
+    return os.path.join(out, f"run={batch_id}")
 
-def filter_stream(records: DataFrame, topic: str, predicate: Predicate, dedup: str = "state") -> DataFrame:
-    """Streaming form of the filter; only kept records enter the dedup state."""
-    text = decode_records(records, headers=True)
-    kept = text.where(predicate(text["key"], text["value"]))
-    return as_topic(_dedup(kept, dedup), topic)
 
+def _to_topic(change: Callable[[DataFrame], DataFrame], out: str, broker: str | None) -> Write:
+    def write(new: DataFrame, batch_id: int) -> None:
+        if broker:
+            write_kafka(change(dedup_records(new)), broker, out)
+        else:
+            write_topic_once(change(new), run_folder(out, batch_id), mode="overwrite")
 
-def audit_stream(records: DataFrame, dedup: str = "state") -> DataFrame:
-    text = _dedup(decode_records(records), dedup)
-    return text.select("topic", "partition", "offset", audit_line().alias("line"))
+    return write
 
 
 def start_copy(
@@ -90,16 +88,15 @@ def start_copy(
     topic: str = "stream_log_copy",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedup: str = "state",
     broker: str | None = None,
 ) -> StreamingQuery:
     """Copy ``source`` (a folder of landed records or a streaming DataFrame) to the topic folder ``out``.
 
-    With ``broker`` (its bootstrap servers) ``out`` names a topic there.
+    With ``broker`` (its bootstrap servers) ``out`` names a topic there. After
+    a failure its last records may arrive there twice.
     """
-    keep_state_on_disk(spark)
-    df = copy_stream(open_source(spark, source, max_files_per_trigger), topic, dedup)
-    return _start(_writer(df, out, checkpoint, broker), trigger)
+    copy = lambda new: as_topic(decode_records(new, headers=True), topic)
+    return start_once(open_source(spark, source, max_files_per_trigger), _to_topic(copy, out, broker), checkpoint, trigger)
 
 
 def start_filter(
@@ -111,18 +108,21 @@ def start_filter(
     min_exclusive: int = 5,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedup: str = "state",
     predicate: Predicate | None = None,
     broker: str | None = None,
 ) -> StreamingQuery:
     """Write the records of ``source`` for which ``predicate(key, value)`` is true.
 
     Without a predicate these are the values longer than ``min_exclusive``
-    UTF-16 units. With ``broker`` (its bootstrap servers) ``out`` names a topic there.
+    UTF-16 units. ``broker`` is as for :func:`start_copy`.
     """
-    keep_state_on_disk(spark)
-    df = filter_stream(open_source(spark, source, max_files_per_trigger), topic, predicate or value_longer_than(min_exclusive), dedup)
-    return _start(_writer(df, out, checkpoint, broker), trigger)
+    passes = predicate or value_longer_than(min_exclusive)
+
+    def keep(new: DataFrame) -> DataFrame:
+        text = decode_records(new, headers=True)
+        return as_topic(text.where(passes(text["key"], text["value"])), topic)
+
+    return start_once(open_source(spark, source, max_files_per_trigger), _to_topic(keep, out, broker), checkpoint, trigger)
 
 
 def start_audit(
@@ -132,15 +132,7 @@ def start_audit(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    dedup: str = "state",
 ) -> StreamingQuery:
     """Append one audit line per record of ``source`` to the table at ``out``."""
-    keep_state_on_disk(spark)
-    df = audit_stream(open_source(spark, source, max_files_per_trigger), dedup)
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _start(writer, trigger)
+    write = lambda new, batch_id: audit_records(new).write.mode("overwrite").parquet(run_folder(out, batch_id))
+    return start_once(open_source(spark, source, max_files_per_trigger), write, checkpoint, trigger)
