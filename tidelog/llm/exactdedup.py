@@ -25,9 +25,10 @@ def without_space(text: Column) -> Column:
 def copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """The members of all groups of two or more equal texts.
 
-    Columns: ``copy_id``, ``copy_length`` and ``copy_start`` (the latter two
-    tell apart rows that share an id), ``copy_rows``, ``keep_id``, ``group_size`` and ``kept``. The row with the most
-    characters before white space is taken out stays, then the smallest id.
+    Columns: ``copy_id``, ``copy_length``, ``copy_start`` and ``copy_hash`` (the
+    last three tell apart rows that share an id), ``copy_rows``, ``keep_id``,
+    ``group_size`` and ``kept``. The row with the most characters before white
+    space is taken out stays, then the smallest id.
     Rows repeated with their id are one member here, with their number in
     ``copy_rows``, but count in the size.
     """
@@ -62,6 +63,7 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
         F.col("id").alias("copy_id"),
         F.col("length").alias("copy_length"),
         F.col("start").alias("copy_start"),
+        F.col("full").alias("copy_hash"),
         "copy_rows",
         "keep_id",
         "group_size",
@@ -69,20 +71,16 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     )
 
 
-def _row_key(id_col: str, text: str) -> dict[str, Column]:
-    content = without_space(F.col(text))
-    return {
-        "_id": F.col(id_col),
-        "_length": F.octet_length(content),
-        "_start": F.xxhash64(F.substring(content, 1, PREFIX_CHARS)),
-    }
-
-
-def _same_row(members: DataFrame) -> Column:
+def _same_row(docs: DataFrame, members: DataFrame, id_col: str, text: str) -> Column:
+    """Whether a document is one of the members of :func:`copy_groups`."""
+    content = without_space(docs[text])
     return (
-        F.col("_id").eqNullSafe(members["copy_id"])
-        & (F.col("_length") == members["copy_length"])
-        & (F.col("_start") == members["copy_start"])
+        docs[id_col].eqNullSafe(members["copy_id"])
+        & (F.octet_length(content) == members["copy_length"])
+        & (F.xxhash64(F.substring(content, 1, PREFIX_CHARS)) == members["copy_start"])
+        # Hashes have one length. Not written as an equality, which would be a key
+        # of the join and hash every text, not only those that agree so far.
+        & F.sha2(content, 256).startswith(members["copy_hash"])
     )
 
 
@@ -92,15 +90,14 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     Columns of these names are replaced. A text without copies keeps itself.
     """
     members = copy_groups(docs, id_col, text)
-    rows = docs.drop("keep_id", "group_size", "kept").withColumns(_row_key(id_col, text))
-    rows = rows.join(members, _same_row(members), "left").drop("copy_id", "copy_length", "copy_start", "copy_rows")
-    return rows.withColumns(
-        {
-            "keep_id": F.when(F.col("group_size").isNull(), F.col("_id")).otherwise(F.col("keep_id")),
-            "group_size": F.coalesce("group_size", F.lit(1).cast("long")),
-            "kept": F.coalesce("kept", F.lit(True)),
-        }
-    ).drop("_id", "_length", "_start")
+    docs = docs.drop("keep_id", "group_size", "kept")
+    alone = members["group_size"].isNull()
+    return docs.join(members, _same_row(docs, members, id_col, text), "left").select(
+        *[docs[c] for c in docs.columns],
+        F.when(alone, docs[id_col]).otherwise(members["keep_id"]).alias("keep_id"),
+        F.coalesce(members["group_size"], F.lit(1).cast("long")).alias("group_size"),
+        F.coalesce(members["kept"], F.lit(True)).alias("kept"),
+    )
 
 
 def _few(members: DataFrame) -> DataFrame:
@@ -114,15 +111,17 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     """
     members = stored(copy_groups(docs, id_col, text).where("not kept or copy_rows > 1"), "exact_dedup")
     gone = _few(members.where("not kept"))
-    rest = docs.withColumns(_row_key(id_col, text)).join(gone, _same_row(gone), "left_anti")
+    rest = docs.join(gone, _same_row(docs, gone, id_col, text), "left_anti")
     repeated = members.where("kept")
     if repeated.isEmpty():
-        return rest.select(docs.columns)
+        return rest
     repeated = _few(repeated)
-    whole = F.struct(*[F.col(c) for c in docs.columns])
+    is_repeated = _same_row(rest, repeated, id_col, text)
+    whole = F.struct(*[F.col(c) for c in docs.columns]).alias("whole")
     one = (
-        rest.join(repeated, _same_row(repeated), "left_semi")
-        .groupBy("_id", F.sha2(without_space(F.col(text)), 256))
-        .agg(F.max_by(whole, F.char_length(F.coalesce(text, F.lit("")))).alias("_row"))
+        rest.join(repeated, is_repeated, "left_semi")
+        .select(whole, F.col(id_col).alias("id"), F.col(text).alias("content"))
+        .groupBy("id", F.sha2(without_space(F.col("content")), 256))
+        .agg(F.max_by("whole", F.char_length(F.coalesce("content", F.lit("")))).alias("row"))
     )
-    return rest.join(repeated, _same_row(repeated), "left_anti").select(docs.columns).unionByName(one.select("_row.*"))
+    return rest.join(repeated, is_repeated, "left_anti").unionByName(one.select("row.*"))
