@@ -58,7 +58,7 @@ def start_once(records: DataFrame, write: Write, checkpoint: str, trigger: dict
         store = RangeStore(batch.sparkSession, os.path.join(checkpoint, "ranges"))
         known = store.read_before(batch_id)
         landed = offset_ranges(batch).cache()
-        write(new_records(batch, landed, known), batch_id)
+        write(new_records(batch, landed, known) if batch_id else batch, batch_id)
         store.save(batch_id, merge_ranges(known, landed))
         landed.unpersist()
 
