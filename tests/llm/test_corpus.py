@@ -137,8 +137,8 @@ def test_languages_of_held_out_documents(spark, data_root, docs, empty):
     assert {lang for t, lang, _ in odd.values() if not any(c.isalpha() for c in t or "")} == {"und"}
     assert all(lang in filters.languages and 0 <= score <= 1 for _, lang, score in odd.values() if lang != "und")
     assert language.detect_language(empty, filters).count() == 0
-    with pytest.raises(ValueError):
-        language.fit_language_filters(known.limit(0))
+    nothing = language.detect_language(docs, language.fit_language_filters(known.limit(0)))
+    assert {(r["lang_pred"], r["score"]) for r in nothing.collect()} == {("und", 0.0)}
 
 
 def test_short_texts_pass_the_language_stage(spark):

@@ -1,7 +1,7 @@
 """Language identification with one Bloom filter per language, read all at once.
 
 The filters are bit-sliced: entry i of the table holds bit i of every
-language's filter. The AND of an n-gram's entries is the bitmask of all
+language's filter, in words of 64 languages. The AND of an n-gram's entries is the bitmask of all
 languages that know the n-gram. A text is given to the language that knows
 most of its n-grams, after taking off those expected as false positives.
 """
@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.batches import read_in_small_batches
+from tidelog.llm.batches import read_in_small_batches, sampled
 
 UNDETERMINED = "und"
 GRAM = 4
@@ -46,6 +46,11 @@ def _entries(codes: np.ndarray) -> list[np.ndarray]:
     return [(codes * np.uint64(m)) >> np.uint64(64 - FILTER_BITS) for m in MIXERS]
 
 
+def _per_language(masks: np.ndarray, languages: int) -> list[int]:
+    """How many of the bitmasks have each language's bit set."""
+    return [np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(languages)]
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
     languages: list[str]
@@ -54,23 +59,24 @@ class LanguageFilters:
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
-        """Filters of up to 64 languages from the codes of their n-grams."""
+        """Filters from the codes of each language's n-grams."""
         languages = sorted(grams)
-        table = np.zeros(1 << FILTER_BITS, dtype=np.uint64)
+        table = np.zeros((-(-len(languages) // 64), 1 << FILTER_BITS), dtype=np.uint64)
         for i, language in enumerate(languages):
             for at in _entries(grams[language]):
-                table[at] |= np.uint64(1 << i)
-        filled = [np.count_nonzero(table & np.uint64(1 << i)) / len(table) for i in range(len(languages))]
+                table[i // 64, at] |= np.uint64(1 << i % 64)
+        filled = [count / table.shape[1] for count in _per_language(table, len(languages))]
         return cls(languages, table, np.array(filled) ** len(MIXERS))
 
     def detect(self, text: str) -> tuple[str, float]:
-        """The language and its share of the n-grams' votes (0 to 1)."""
+        """The language and its share of the n-grams' votes (0 to 1); ``und`` if none was learnt."""
+        if not self.languages:
+            return UNDETERMINED, 0.0
         known, total = np.zeros(len(self.languages)), 0
         for at in range(0, max(1, len(text)), STEP):
             codes = gram_codes(text[at : at + STEP + GRAM - 1])
             first, second = _entries(codes)
-            masks = self.table[first] & self.table[second]
-            known += [np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.languages))]
+            known += _per_language(self.table[:, first] & self.table[:, second], len(self.languages))
             total += len(codes)
         votes = np.maximum(0, (known - total * self.false_positives) / (1 - self.false_positives))
         best = int(votes.argmax())
@@ -90,18 +96,17 @@ def fit_language_filters(
     """Learn the filters from texts with a known language.
 
     At most about ``sample_docs`` texts are read closely; rows with a null text
-    or language are left out. Raises ValueError when none is left.
+    or language are left out. When none is left, no language is known.
     """
     read_in_small_batches(labelled.sparkSession)
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang")
     )
     share = min(1.0, sample_docs / max(1, rows.count()))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    grams = rows.where(chosen).mapInPandas(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = rows.where(sampled(F.col("text"), share)).mapInPandas(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageFilters.build({})
     least = F.create_map(*[F.lit(x) for lang_, n in totals.items() for x in (lang_, MIN_SHARE * n)])
     # At most 1 / MIN_SHARE rows for each language.
     common = grams.where(F.col("n") >= least[F.col("lang")]).select("lang", "gram").toPandas()

@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.llm.batches import sampled
 from tidelog.llm.stored import stored
 from tidelog.operators.smalljoin import broadcast_if_small
 
@@ -51,11 +52,13 @@ def features(words: Column) -> Column:
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    model: PipelineModel
+    model: PipelineModel | None
     domains: list[str]
 
     def posteriors(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``posterior``: the probability of each of ``domains`` for the text."""
+        if self.model is None:
+            return docs.withColumn("posterior", F.array().cast("array<double>"))
         added = {"_words", "_features", "_tf", "_raw", "_probability", "_prediction"}
         docs = docs.drop("posterior").withColumn("_words", words_of(F.col(text)))
         scored = self.model.transform(docs.withColumn("_features", features(F.col("_words"))))
@@ -73,16 +76,16 @@ def fit_domains(
     """Learn domains from the documents named in ``labels`` (id and ``domain`` columns).
 
     At most about ``sample_docs`` labelled documents are used, chosen by a hash
-    of the id. Raises ValueError when no label has a document.
+    of the id. When no label has a document, no domain is known.
     """
     labels = labels.where(F.col(domain).isNotNull()).select(F.col(id_col).alias("_id"), F.col(domain).alias("_domain"))
     share = min(1.0, sample_docs / max(1, labels.count()))
-    labels = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labels = labels.where(sampled(F.col("_id"), share))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).join(broadcast_if_small(labels), "_id")
     rows = rows.select("_domain", words_of(F.col("_text")).alias("_words"))
     rows = stored(rows.select("_domain", features(F.col("_words")).alias("_features")), "mixing")
     if not rows.head(1):
-        raise ValueError("no labelled document to learn from")
+        return DomainClassifier(None, [])
     index = StringIndexer(inputCol="_domain", outputCol="_label", stringOrderType="alphabetAsc").fit(rows)
     fitted = Pipeline(
         stages=[
@@ -119,6 +122,8 @@ def fit_steps(
     tokens. Domains that ``weights`` leaves out are aimed at none.
     """
     k = len(domains)
+    if not k:
+        return []
 
     def totals(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens by domain at the present rates, and the curvature over documents with a rate."""
@@ -164,7 +169,7 @@ def mix(
     ``weights`` names each domain's share of the mix. ``copies`` is the rate
     rounded up or down by a hash of the id and text, so that it is right on
     average and repeated rows agree. A null text counts as empty, with no
-    tokens. Columns of these names are replaced.
+    tokens. Without known domains every document appears once. Columns of these names are replaced.
     """
     docs = docs.drop("tokens", "rate", "copies").withColumn("tokens", F.size(words_of(F.col(text))).cast("long"))
     # Stored with the documents, as scoring costs far more than reading them again.
