@@ -7,7 +7,7 @@ partition count and the number of groups, never by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import utc_timestamp
@@ -53,18 +53,53 @@ def group_positions(commits: DataFrame, group_id: str, topics: list[str] | None
     return committed_positions(c).select(*TP, "next_offset")
 
 
+# Partitions whose positions are written out as a filter.
+MAX_FILTERED_PARTITIONS = 2000
+
+
+def _any(conditions: list[Column]) -> Column:
+    """Whether one of the conditions holds, as a balanced tree: a long chain would be too deep to plan."""
+    while len(conditions) > 1:
+        pairs = [conditions[i : i + 2] for i in range(0, len(conditions), 2)]
+        conditions = [pair[0] | pair[1] if len(pair) > 1 else pair[0] for pair in pairs]
+    return conditions[0] if conditions else F.lit(False)
+
+
+def past_positions(positions: dict[str, dict[int, int]], missing: str = "earliest") -> Column:
+    """Whether a record lies at or past its partition's position, as a filter that reaches the scan.
+
+    ``positions`` gives the next offset by topic and partition. Files and row
+    groups that hold earlier offsets only are then not read.
+    """
+    topic, partition, offset = F.col("topic"), F.col("partition"), F.col("offset")
+    past = [
+        (topic == t) & (partition == p) & (offset >= n) for t, by_partition in positions.items() for p, n in by_partition.items()
+    ]
+    if missing == "earliest":
+        past += [(topic == t) & ~partition.isin(list(by_partition)) for t, by_partition in positions.items()]
+        past.append(~topic.isin(list(positions)) if positions else F.lit(True))
+    return _any(past)
+
+
 def read_past_positions(records: DataFrame, positions: DataFrame, missing: str = "earliest") -> DataFrame:
     """Records at or past their partition's position.
 
     ``missing`` says where a partition without a position starts:
     ``"earliest"`` reads it from its first record, ``"latest"`` reads nothing
-    (a new consumer group starts at the end of the log).
+    (a new consumer group starts at the end of the log). There is one position
+    for each topic partition.
     """
+    if missing not in ("earliest", "latest"):
+        raise ValueError(f"unknown start {missing!r}")
+    few = positions.select(*TP, "next_offset").limit(MAX_FILTERED_PARTITIONS + 1).collect()
+    if len(few) <= MAX_FILTERED_PARTITIONS:
+        known: dict[str, dict[int, int]] = {}
+        for row in few:
+            known.setdefault(row["topic"], {})[row["partition"]] = row["next_offset"]
+        return records.where(past_positions(known, missing))
     pos = broadcast_if_small(positions.select(*TP, F.col("next_offset").alias("_pos")))
     if missing == "latest":
         return records.join(pos, TP, "inner").where(F.col("offset") >= F.col("_pos")).drop("_pos")
-    if missing != "earliest":
-        raise ValueError(f"unknown start {missing!r}")
     return (
         records.join(pos, TP, "left")
         .where(F.col("_pos").isNull() | (F.col("offset") >= F.col("_pos")))

@@ -53,6 +53,8 @@ from tidelog.sources.topics import (
     topic_path,
 )
 from tidelog.streaming.join import start_join, start_readdress, start_waiting
+from tidelog.streaming.publish import read_outbox, start_publishing, to_outbox
+from tidelog.streaming.subscription import start_subscription
 from tidelog.streaming.topics import start_audit, start_copy, start_filter
 
 # Consumer group used by the group-based queries (ids are case-sensitive).
@@ -431,3 +433,21 @@ def landed_ranges_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark, [topic_path(sf_dir, t) for t in RECORD_TOPICS], new_run_dir(spark, "landed_ranges")
     )
     return ranges
+
+
+def topic_subscribe_streaming(spark: SparkSession, sf_dir: str, group_id: str = DEFAULT_GROUP) -> DataFrame:
+    """A group that continuously reads test and stream_log from its positions, and commits new ones."""
+    run = new_run_dir(spark, "topic_subscribe_streaming")
+    sources = [topic_path(sf_dir, t) for t in ("test", "stream_log")]
+    history = read_commit_history(spark, sf_dir)
+    start_subscription(spark, sources, history, group_id, f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(JOINED_SCHEMA).parquet(f"{run}/out").select(*TEXT_COLUMNS)
+
+
+def broker_publish_streaming(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The messages that copy, filter and enrichment hand over to a broker."""
+    run = new_run_dir(spark, "broker_publish")
+    sources = [topic_path(sf_dir, t) for t in ("stream_log", "order", "address")]
+    for query in start_publishing(spark, *sources, f"{run}/checkpoint", to_outbox(f"{run}/outbox")).values():
+        query.awaitTermination()
+    return read_outbox(spark, f"{run}/outbox")

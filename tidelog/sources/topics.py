@@ -18,6 +18,7 @@ from tidelog.functions.text import decode_utf8
 from tidelog.sources.envelope import (
     COMMIT_SCHEMA,
     COMMITS_TABLE,
+    POSITIONS_SCHEMA,
     RAW_SCHEMA,
     RECORD_ID,
     TOPIC_TABLES,
@@ -100,6 +101,39 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def end_positions(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Each partition's end, from the statistics of the topic folder ``path``.
+
+    No record is read: Spark takes the largest offsets from the footers of the
+    Parquet files. Output: topic, partition, next_offset.
+    """
+    # A session of its own, as the settings hold for all reads of a session.
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    folders = [c for c in ("run", "partition") if any(n.startswith(f"{c}=") for n in _folder_levels(spark, path))]
+    if "partition" not in folders:
+        raise ValueError(f"{path} has no folder for each partition")
+    ends = largest_offsets(session, path, folders).collect()
+    last: dict[int, int] = {}
+    for row in ends:
+        last[row["partition"]] = max(row["last"], last.get(row["partition"], row["last"]))
+    return spark.createDataFrame([(topic, p, o + 1) for p, o in sorted(last.items())], POSITIONS_SCHEMA)
+
+
+def largest_offsets(session: SparkSession, path: str, folders: list[str]) -> DataFrame:
+    """The largest offset in each folder. All folder levels are grouped by, or Spark would read the records."""
+    # The schema comes from the files, as Spark looks statistics up by a column's place there.
+    return session.read.parquet(path).groupBy(*folders).agg(F.max("offset").alias("last"))
+
+
+def _folder_levels(spark: SparkSession, path: str) -> list[str]:
+    """The names in ``path`` and in its folders of runs."""
+    names = _names(spark, path)
+    runs = [name for name in names if name.startswith("run=")]
+    return names + [name for run in runs for name in _names(spark, os.path.join(path, run))]
+
+
 def dedup_records(records: DataFrame) -> DataFrame:
     """One row per record: rows equal in (topic, partition, offset) are copies.
 
