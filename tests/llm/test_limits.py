@@ -5,8 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidelog.llm import language, mixing
+from tidelog.llm import language, mixing, passages
 from tidelog.llm.batches import sampled
+from tidelog.llm.wordcache import MAX_LETTERS, WordCache
 
 
 def test_more_languages_than_bits_in_a_word(spark):
@@ -41,3 +42,18 @@ def test_mix_without_labels_has_every_document_once(spark):
     labels = spark.createDataFrame([], "doc_id long, domain string")
     mixed = mixing.mix(docs, mixing.fit_domains(docs, labels), {"good": 1.0})
     assert [r.copies for r in mixed.collect()] == [1, 1, 1]
+
+
+def test_long_text_of_one_character(spark):
+    n = 3_000_000
+    docs = spark.createDataFrame([(1, "-" * n), (2, "kept " * 20)], "doc_id long, text string")
+    found = {r.doc_id: (r.n_bytes, len(r.kept), len(r.removed)) for r in passages.remove_repeats(docs).collect()}
+    assert found == {1: (n, 0, 1), 2: (100, 100, 0)}
+
+
+def test_word_cache_keeps_short_words_only():
+    asked = []
+    cache = WordCache(lambda word: asked.append(word) or len(word), limit=2)
+    long = "x" * (MAX_LETTERS + 1)
+    assert list(cache.values_of(["a", long, "a", long])) == [1, len(long)] * 2
+    assert asked == ["a", long, long] and list(cache) == ["a"]

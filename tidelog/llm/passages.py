@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.batches import read_in_small_batches
@@ -190,6 +190,23 @@ def repeated_spans(rows: DataFrame, length: int = MIN_BYTES, keep_one: bool = Fa
     return whole.unionByName(edges).unionByName(crowded)
 
 
+# Bytes of a text whose spans one task joins, as a power of two.
+JOIN_BITS = 16
+
+
+def joined(spans: DataFrame) -> DataFrame:
+    """Spans that touch or overlap as one, where they start in the same part of a text.
+
+    A long text of one character has a span for every byte.
+    """
+    part = Window.partitionBy("row", F.shiftright("start", JOIN_BITS)).orderBy("start")
+    before = F.max("end").over(part.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("apart", F.coalesce(F.col("start") > before, F.lit(True)))
+    numbered = apart.withColumn("span", F.count_if("apart").over(part.rowsBetween(Window.unboundedPreceding, 0)))
+    by_span = numbered.groupBy("row", F.shiftright("start", JOIN_BITS), "span")
+    return by_span.agg(F.min("start").alias("start"), F.max("end").alias("end")).select("row", "start", "end")
+
+
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Sorted spans with those that touch or overlap joined."""
     out: list[tuple[int, int]] = []
@@ -229,7 +246,7 @@ def remove_repeats(
     content = F.coalesce(docs[text], F.lit("")).cast("binary")
     rows = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[id_col], docs[text]).alias("row"), content.alias("content"))
     spans = repeated_spans(rows.select("row", "content"), length, keep_one)
-    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = joined(spans).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return (
         rows.join(spans, "row", "left")
         .select("id", "content", "spans")

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable
 
 # Words remembered before the older ones are forgotten.
 MAX_WORDS = 150_000
+# Longer words are computed each time. A text without spaces is one word, and hardly comes again.
+MAX_LETTERS = 40
 
 
 class WordCache(dict):
@@ -21,6 +23,8 @@ class WordCache(dict):
         self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, word: str):
+        if len(word) > MAX_LETTERS:
+            return self.compute(word)
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
