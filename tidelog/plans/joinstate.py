@@ -16,7 +16,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidelog.functions.text import decode_utf8
 from tidelog.operators.asof import asof_lookup
