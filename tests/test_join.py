@@ -181,3 +181,42 @@ def test_positions_of_other_topics_do_not_cut_orders(spark):
     addresses = records(spark, [(0, 5, "a", "Busan")], "address")
     since = spark.createDataFrame([("order", 0, 1), ("test", 0, 9)], "topic string, partition int, next_offset long")
     assert [r.value for r in stream_table_join(orders, addresses, since=since).collect()] == ["cup send to Busan"]
+
+
+def test_one_second_of_one_key_is_split_by_row_count(spark):
+    from tidelog.operators.asof import asof_lookup
+
+    # 100,000 orders at one moment, and as many addresses within the second around it.
+    n, half = 100_000, 50_000
+    orders = spark.range(n).selectExpr("'hot' as key", "id as offset", "timestamp_millis(500) as at")
+    addresses = spark.range(n).selectExpr(
+        "'hot' as key", "id as offset", "timestamp_micros(id * 10) as at", "cast(id as string) as value"
+    )
+    looked = asof_lookup(
+        orders, addresses, probe_time="at", change_time="at", bucket_rows=10_000, keep_unkeyed=False
+    ).withColumn("task", F.spark_partition_id())
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = looked.agg(
+            F.count("*"), F.countDistinct("offset"), F.min("change.offset"), F.max("change.offset"), F.countDistinct("task")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert tuple(got)[:4] == (n, n, half, half)
+    assert got[4] > 2
+
+
+def test_busy_buckets_give_the_same_join(spark, monkeypatch):
+    import random
+
+    from tidelog.operators import asof
+
+    monkeypatch.setattr(asof, "MIN_BUCKET_ROWS", 3)
+    rng = random.Random(3)
+    event = lambda i: (i, rng.randrange(4), rng.choice(["a", "a", "b", None]), rng.choice(["x", "y", "", None]), i % 3)
+    orders, addresses = [event(i) for i in range(150)], [event(i) for i in range(150)]
+    to_model = lambda rows: [(p, off, t, k, v) for off, t, k, v, p in rows]
+    o, a = records(spark, orders, topic="order"), records(spark, addresses, topic="address")
+    got = {(r.partition, r.offset, r.key, r.value) for r in stream_table_join(o, a).collect()}
+    assert got == model.join(to_model(orders), to_model(addresses))

@@ -18,6 +18,10 @@ two levels, so that no task holds all rows of a key:
 A probe takes its level-1 change if its bucket has one before it, else the
 level-2 one. A hot key's rows spread over as many tasks as it has buckets,
 and the level-2 table has at most two rows per key and bucket.
+
+A key can be so busy that one bucket holds too many rows, even at one moment.
+Such buckets are cut further by row count: about every ``bucket_rows``-th row,
+picked by a hash, starts a new one.
 """
 
 from __future__ import annotations
@@ -29,6 +33,16 @@ from pyspark.sql import functions as F
 # over many tasks; a quiet key has no more buckets than rows at any width.
 DEFAULT_BUCKET_SECONDS = 60
 
+# Rows after which a bucket is cut, and the most cuts over all keys, as they
+# are broadcast. Beyond that many the buckets grow instead.
+MIN_BUCKET_ROWS = 50_000
+MAX_CUTS = 200_000
+
+
+def rows_per_bucket(total_rows: int) -> int | None:
+    """Rows after which to cut a bucket of an input of ``total_rows``; None if none can be that large."""
+    return max(MIN_BUCKET_ROWS, total_rows // MAX_CUTS) if total_rows > MIN_BUCKET_ROWS else None
+
 
 def time_bucket(ts_col: str, bucket_seconds: int):
     """Bucket number of a timestamp (floor division; fine before 1970 too)."""
@@ -36,6 +50,23 @@ def time_bucket(ts_col: str, bucket_seconds: int):
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(width)).cast("long")
 
 
+def cut_busy_buckets(rows: DataFrame, bucket_rows: int) -> DataFrame:
+    """Number the parts of each ``(_k, _b)`` bucket, in the order of its rows, as part of ``_b``.
+
+    Buckets with fewer than two cuts stay whole. There are about as many cuts as
+    ``bucket_rows`` goes into the number of rows.
+    """
+    place = F.struct("_t", "_side", "_o")
+    cuts = (
+        rows.where(F.pmod(F.xxhash64("_t", "_side", "_o"), F.lit(bucket_rows)) == 0)
+        .groupBy("_k", "_b")
+        .agg(F.collect_set(place).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
+    )
+    part = F.when(F.col("_cuts").isNull(), 0).otherwise(F.size(F.filter("_cuts", lambda cut: cut <= place)))
+    return rows.join(F.broadcast(cuts), ["_k", "_b"], "left").withColumn("_b", F.struct("_b", part.alias("part"))).drop("_cuts")
+
+
 def asof_lookup(
     probes: DataFrame,
     changes: DataFrame,
@@ -48,6 +79,7 @@ def asof_lookup(
     key: str = "key",
     out_col: str = "change",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket_rows: int | None = None,
     keep_unkeyed: bool = True,
 ) -> DataFrame:
     """Return ``probes`` with ``out_col``: the struct ``(value, offset, time)`` of
@@ -56,7 +88,8 @@ def asof_lookup(
     ``out_col.value`` is null when that change was a delete. Changes with a
     null key are skipped; probes with a null key get a null ``out_col`` (or
     are left out with ``keep_unkeyed=False``). Copies of a change (same
-    offset) do not change the result.
+    offset) do not change the result. Buckets of far more than ``bucket_rows``
+    rows are cut; :func:`rows_per_bucket` gives a fitting number.
     """
     pcols = probes.columns
     payload = F.struct(*[F.col(c) for c in pcols])
@@ -86,6 +119,8 @@ def asof_lookup(
     pr = pr_all.where(F.col("_k").isNotNull())
 
     rows = ch.unionByName(pr)
+    if bucket_rows is not None:
+        rows = cut_busy_buckets(rows, bucket_rows)
 
     # Level 1: carry the last change forward inside each (key, bucket).
     w1 = (

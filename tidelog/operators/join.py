@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.text import decode_utf8, send_to
-from tidelog.operators.asof import DEFAULT_BUCKET_SECONDS, asof_lookup
+from tidelog.operators.asof import DEFAULT_BUCKET_SECONDS, asof_lookup, rows_per_bucket
 from tidelog.operators.changelog import latest_table
 from tidelog.operators.timeline import DEFAULT_BLOCK_BITS, effective_time
 
@@ -117,6 +117,7 @@ def match_orders(
         change_time="effective_ts",
         out_col="address",
         bucket_seconds=bucket_seconds,
+        bucket_rows=rows_per_bucket(orders.count() + addresses.count()),
         keep_unkeyed=keep_unkeyed,
     )
 
@@ -215,6 +216,7 @@ def late_order_mismatches(
         probe_time="_at",
         out_col="address",
         bucket_seconds=bucket_seconds,
+        bucket_rows=rows_per_bucket(2 * orders.count() + addresses.count()),
         keep_unkeyed=False,
     )
     paired = looked.groupBy("partition", "offset").agg(
