@@ -70,7 +70,6 @@ def word_token_ids(path: str) -> WordCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     model, plain = tokenizer.model, splits_at_marks(tokenizer)
 
     def encode_any(text: str) -> bytes:
