@@ -85,7 +85,6 @@ def test_packing_round_trip(docs, empty, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, path, capacity=512, open_sequences=4).collect()
     ids = collections.defaultdict(bytes)
     for r in sorted(pieces, key=lambda r: (r["doc_id"] or 0, r["piece"])):
@@ -107,6 +106,17 @@ def test_packing_round_trip(docs, empty, texts):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_special_tokens_in_a_text_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.word_token_ids(path)
+    # Made-up texts that hold a special token's name.
+    for text in ("one <|endoftext|> two", "one<|endoftext|>two", "<|startoftext|>a b<|endoftext|>!", "<|endoftext|"):
+        want = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(b"".join(words.values_of(text.split(" "))), "<u4").tolist() == want
+
+
 def test_open_sequences_take_the_best_fit_and_close_the_fullest():
     bins = packing.OpenSequences(capacity=10, limit=2)
     assert [bins.place(n) for n in (6, 7, 3, 9)] == [(0, 0), (1, 0), (1, 7), (2, 0)]
@@ -177,6 +187,21 @@ def test_fingerprints_are_sums_of_paragraphs(spark):
     assert near[1] == 1.0 and 0.6 < near[2] < 1 and near[6] < 0.3
 
 
+def test_an_edit_leaves_most_of_a_single_paragraph(spark):
+    sentences = [f"Sentence {i} of a text in one paragraph." for i in range(20)]
+    plain = " ".join(f"word{i}" for i in range(200))
+    texts = [
+        " ".join(sentences), " ".join(sentences[:10] + ["Something else."] + sentences[11:]), "Nothing in common. At all.",
+        plain, plain[:1000] + "other" * 60, "a\n\nb", "a\nb", "a\nb\n",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in fingerprint.fingerprints(df).select("doc_id", "fingerprint", fingerprint.signed(F.col("fingerprint")).alias("s")).collect()}
+    near = lambda a, b: spark.createDataFrame([(found[a]["s"], found[b]["s"])], "a array<double>, b array<double>").select(fingerprint.likeness(F.col("a"), F.col("b"))).first()[0]
+    assert near(0, 1) > 0.8 and near(0, 2) < 0.3 and near(3, 4) > 0.6
+    # Empty lines count, and the order of lines does not.
+    assert found[5]["fingerprint"] == found[7]["fingerprint"] != found[6]["fingerprint"]
+
+
 @pytest.mark.parametrize("per_block", [5_000, 7])
 def test_next_document_and_edit(docs, empty, texts, monkeypatch, per_block):
     monkeypatch.setattr(fingerprint, "ROWS_PER_BLOCK", per_block)

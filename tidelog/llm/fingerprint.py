@@ -1,5 +1,9 @@
 """Homomorphic fingerprints of documents as multisets of paragraphs.
 
+Long paragraphs are cut after each sentence, and after ``PIECE_CHARS`` characters
+without an end of sentence, so that an edit leaves most pieces of even a single
+paragraph as they were. Below, "paragraph" means such a piece.
+
 Each paragraph is hashed to a wide vector of bits and a document's fingerprint
 is the sum of its paragraphs' vectors, modulo a power of two. The order of the
 paragraphs does not matter, and a paragraph can be put in or taken out without
@@ -27,14 +31,19 @@ KEEP = sum(((1 << COUNTER_BITS) - 1) << (LANE * i) for i in range(LANES))
 SEEDS = (11, 23, 37, 53)
 WORDS = LANE * len(SEEDS)
 
+# Longest piece of a paragraph, the marks that end a sentence, and the pieces; an empty line is one.
+PIECE_CHARS = 64
+SENTENCE_ENDS = ".!?;。！？；"
+PIECE = rf"[^\n{SENTENCE_ENDS}]{{0,{PIECE_CHARS}}}+[{SENTENCE_ENDS}]++|[^\n{SENTENCE_ENDS}]{{1,{PIECE_CHARS}}}+|(?<![^\n])(?![^\n])"
+
 # Rows whose neighbours one task looks up, and the most blocks of them.
 ROWS_PER_BLOCK = 5_000
 MAX_BLOCKS = 10_000
 
 
 def paragraph_hashes(text: Column) -> Column:
-    """For each paragraph (line) of the text, one hash for each seed; a null text counts as empty."""
-    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n", -1)
+    """For each paragraph of the text, one hash for each seed; a null text counts as empty."""
+    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
     return F.transform(paragraphs, lambda p: F.array(*[F.xxhash64(F.lit(s), p) for s in SEEDS]))
 
 
