@@ -1,12 +1,14 @@
 import datetime as dt
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from conftest import EPOCH, records
 from test_join import ADDRESSES, EXPECTED, ORDERS
 from tidelog.operators.join import stream_table_join
 from tidelog.plans import jobs
+from tidelog.plans.joinstate import ADDRESS_SCHEMA, JoinState
 from tidelog.plans.state import work_root
 from tidelog.sources import kafka
 
@@ -232,3 +234,20 @@ def test_only_addresses_that_orders_can_meet_are_kept(spark):
     progress = [(1, "order", 0, 9, at(20)), (1, "order", 1, 9, at(25)), (0, "address", 0, 9, at(1))]
     kept = still_needed(spark.createDataFrame(rows, ADDRESS_SCHEMA), spark.createDataFrame(progress, PROGRESS_SCHEMA))
     assert sorted((r.key, r.value) for r in kept.collect()) == [("a", "Busan"), ("a", "Ulsan")]
+
+
+def _ranges_by_task(spark):
+    """Four ranges, each with the number of the task that made it as its first offset."""
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    return spark.range(0, 4, 1, 4).select(
+        F.lit("t").alias("topic"), F.col("id").cast("int").alias("partition"), task("id").alias("first_offset"), F.lit(1 << 40).alias("last_offset")
+    )
+
+
+def test_join_progress_is_worked_out_by_many_tasks(spark, tmp_path):
+    state = JoinState(spark, str(tmp_path))
+    progress = _ranges_by_task(spark).select(
+        F.lit(1).alias("side"), "topic", "partition", F.col("first_offset").alias("next_offset"), F.lit(EPOCH).alias("max_ts")
+    )
+    state.save(0, progress, spark.createDataFrame([], ADDRESS_SCHEMA), whole=True)
+    assert state.progress(0).select("next_offset").distinct().count() == 4

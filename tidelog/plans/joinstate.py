@@ -129,7 +129,7 @@ class JoinState:
         """Save the state after ``run``; with ``whole``, ``changes`` are all addresses there are."""
         # One row per topic partition. Read back, so that it is worked out once.
         pending = os.path.join(self._folder("pending"), f"seq={run}")
-        progress.coalesce(1).write.mode("overwrite").parquet(pending)
+        progress.repartition(1).write.mode("overwrite").parquet(pending)
         progress = self.spark.read.schema(PROGRESS_SCHEMA).parquet(pending)
         changes = changes.where("key is not null").select(ADDRESS_COLUMNS)
         if whole or run % SNAPSHOT_EVERY == 0:

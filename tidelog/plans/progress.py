@@ -51,8 +51,9 @@ class ProgressStore:
         return self.read(earlier[-1]) if earlier else self.spark.createDataFrame([], self.schema)
 
     def save(self, version: int, rows: DataFrame) -> None:
-        # Grows with partitions and gaps, not with records: a single file is plenty.
-        rows.select(*self.schema.fieldNames()).coalesce(1).write.mode("overwrite").parquet(
+        # As many files as the rows need. They are dealt out anew for it: with coalesce()
+        # a single task would also work out all of them.
+        rows.select(*self.schema.fieldNames()).hint("rebalance").write.mode("overwrite").parquet(
             os.path.join(self.path, f"seq={version}")
         )
 
