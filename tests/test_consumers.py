@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from conftest import EPOCH, records
@@ -12,7 +13,7 @@ from tidelog.sources import read_records, write_topic
 from tidelog.sources.envelope import COMMIT_SCHEMA, POSITIONS_SCHEMA
 from tidelog.sources.topics import end_positions, largest_offsets
 from tidelog.streaming.publish import read_outbox, start_publishing, to_outbox
-from tidelog.streaming.subscription import read_new_commits, start_subscription
+from tidelog.streaming.subscription import _commit, read_new_commits, start_subscription
 
 
 def _land(spark, path, rows, topic):
@@ -111,3 +112,12 @@ def test_messages_are_handed_over_once_and_again_after_a_failure(spark, tmp_path
     traced = [r for r in read_outbox(spark, box).collect() if r.topic == "order_join" and r.headers]
     assert {r.value.decode() for r in traced} == {line for offset, line in EXPECTED.items() if offset % 2 == 0}
     assert all([tuple(h) for h in r.headers] == [("trace", b"\x00\xff")] for r in traced)
+
+
+def test_commits_are_worked_out_by_many_tasks(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId() + 1, "long")
+    partition = F.col("id").cast("int").alias("partition")
+    positions = spark.range(0, 4, 1, 4).select(F.lit("test").alias("topic"), partition, task("id").alias("next_offset"))
+    before = F.broadcast(spark.createDataFrame([], POSITIONS_SCHEMA))
+    _commit(spark, positions, before, "g", str(tmp_path / "commits"))
+    assert spark.read.parquet(str(tmp_path / "commits")).select("next_offset").distinct().count() == 4

@@ -25,7 +25,7 @@ def _commit(spark: SparkSession, positions: DataFrame, before: DataFrame, group_
         F.lit(group_id).alias("group_id"), *TP, "next_offset",
         F.lit(None).cast("string").alias("metadata"), F.current_timestamp().alias("commit_timestamp"),
     )
-    commits.select(*COMMIT_SCHEMA.fieldNames()).coalesce(1).write.mode("overwrite").parquet(path)
+    commits.select(*COMMIT_SCHEMA.fieldNames()).repartition(1).write.mode("overwrite").parquet(path)
 
 
 def start_subscription(
