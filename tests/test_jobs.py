@@ -9,6 +9,7 @@ from test_join import ADDRESSES, EXPECTED, ORDERS
 from tidelog.operators.join import stream_table_join
 from tidelog.plans import jobs
 from tidelog.plans.joinstate import ADDRESS_SCHEMA, JoinState
+from tidelog.plans.progress import RangeStore
 from tidelog.plans.state import work_root
 from tidelog.sources import kafka
 
@@ -251,3 +252,9 @@ def test_join_progress_is_worked_out_by_many_tasks(spark, tmp_path):
     )
     state.save(0, progress, spark.createDataFrame([], ADDRESS_SCHEMA), whole=True)
     assert state.progress(0).select("next_offset").distinct().count() == 4
+
+
+def test_saved_ranges_are_worked_out_by_many_tasks(spark, tmp_path):
+    store = RangeStore(spark, str(tmp_path))
+    store.save(0, _ranges_by_task(spark))
+    assert store.read(0).select("first_offset").distinct().count() == 4
