@@ -19,6 +19,7 @@ no time zone changes. Nothing expires by a watermark.
 from __future__ import annotations
 
 import itertools
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,58 +81,90 @@ class Addresses:
     def __init__(self, handle: StatefulProcessorHandle, name: str = "address"):
         self.state = handle.getMapState(name, "key string", "value string")
         self.known: dict[str, str | None] = {}
-        self.changed: set[str] = set()
+        self.stored: dict[str, str | None] = {}
+        self.empty: bool | None = None
+
+    def _read(self, key: str) -> str | None:
+        """What the state holds for the key; each key is looked up once a batch, and none in an empty state."""
+        if self.empty is None:
+            self.empty = not self.state.exists()
+        if key not in self.stored:
+            found = None if self.empty else self.state.getValue((key,))
+            self.stored[key] = found[0] if found else None
+        return self.stored[key]
 
     def __getitem__(self, key: str) -> str | None:
-        if key not in self.known:
-            found = self.state.getValue((key,))
-            self.known[key] = found[0] if found else None
-        return self.known[key]
+        return self.known[key] if key in self.known else self._read(key)
 
     def __setitem__(self, key: str, value: str | None) -> None:
         self.known[key] = value
-        self.changed.add(key)
 
     def save(self) -> None:
         """Write what changed, and forget the rest of the batch."""
-        for key in self.changed:
-            value = self.known[key]
+        for key, value in self.known.items():
             if value is not None:
-                self.state.updateValue((key,), (value,))
-            elif self.state.containsKey((key,)):
+                if value != self.stored.get(key):
+                    self.state.updateValue((key,), (value,))
+            elif self._read(key) is not None:
                 self.state.removeKey((key,))
-        self.known, self.changed = {}, set()
+        self.known, self.stored, self.empty = {}, {}, None
 
 
 class Orders:
-    """Orders kept for each key in the state, oldest first."""
+    """Orders kept for each key, oldest first.
+
+    Those that a batch adds reach the state when it is saved, so an order that
+    is dropped in the same batch costs nothing there.
+    """
 
     def __init__(self, handle: StatefulProcessorHandle):
         self.ends = handle.getMapState("order_ends", "key string", "first long, next long")
         self.orders = handle.getMapState("orders", "key string, n long", ORDER_STATE)
+        self.stored: dict[str, tuple[int, int]] = {}
+        self.added: dict[str, deque[tuple]] = {}
+        self.empty: bool | None = None
 
     def _ends(self, key: str) -> tuple[int, int]:
-        found = self.ends.getValue((key,))
-        return (found[0], found[1]) if found else (0, 0)
+        """Numbers of the key's orders in the state: the first, and the one after the last."""
+        if self.empty is None:
+            self.empty = not self.ends.exists()
+        if key not in self.stored:
+            found = None if self.empty else self.ends.getValue((key,))
+            self.stored[key] = (found[0], found[1]) if found else (0, 0)
+        return self.stored[key]
 
     def add(self, key: str, order: tuple) -> None:
-        first, after = self._ends(key)
-        self.orders.updateValue((key, after), order)
-        self.ends.updateValue((key,), (first, after + 1))
+        self.added.setdefault(key, deque()).append(order)
 
     def all(self, key: str) -> Iterator[tuple]:
         for n in range(*self._ends(key)):
             yield tuple(self.orders.getValue((key, n)))
+        yield from self.added.get(key, ())
 
     def drop(self, key: str, many: int) -> None:
         """Forget the ``many`` oldest orders of the key."""
         first, after = self._ends(key)
-        for n in range(first, first + many):
+        kept = min(first + many, after)
+        for n in range(first, kept):
             self.orders.removeKey((key, n))
-        if first + many < after:
-            self.ends.updateValue((key,), (first + many, after))
-        elif after > first:
-            self.ends.removeKey((key,))
+        for _ in range(many - (kept - first)):
+            self.added[key].popleft()
+        if kept > first:
+            self.stored[key] = (kept, after)
+            if kept < after:
+                self.ends.updateValue((key,), (kept, after))
+            else:
+                self.ends.removeKey((key,))
+
+    def save(self) -> None:
+        """Write the orders that the batch added and did not drop."""
+        for key, orders in self.added.items():
+            if orders:
+                first, after = self._ends(key)
+                for n, order in enumerate(orders, after):
+                    self.orders.updateValue((key, n), order)
+                self.ends.updateValue((key,), (first, after + len(orders)))
+        self.stored, self.added, self.empty = {}, {}, None
 
 
 class PerCustomer(StatefulProcessor):
@@ -207,6 +240,10 @@ class NextAddress(PerCustomer):
         if released:
             self.waiting.drop(key, released)
 
+    def save(self):
+        super().save()
+        self.waiting.save()
+
 
 class ChangedAddress(PerCustomer):
     """Each order again for every new address that its customer gets soon after it."""
@@ -219,7 +256,7 @@ class ChangedAddress(PerCustomer):
     def init(self, handle):
         super().init(handle)
         self.open = Orders(handle)
-        # The last address that was not a delete: the one last sent for all open orders.
+        # For keys whose address was deleted, the one before: it was last sent for all open orders.
         self.sent = Addresses(handle, "sent")
 
     def _close(self, key: str, effective: int) -> None:
@@ -231,14 +268,17 @@ class ChangedAddress(PerCustomer):
 
     def on_order(self, key, address, order):
         if address is not None:
-            self._close(key, order[-1])
             self.open.add(key, order)
         return iter(())
 
     def on_address(self, key, value, offset, effective):
-        if value is None or value == self.sent[key]:
+        current = self.addresses[key]
+        if value is None:
+            if current is not None:
+                self.sent[key] = current
+            return
+        if value == (self.sent[key] if current is None else current):
             return
-        self.sent[key] = value
         self._close(key, effective)
         for order in self.open.all(key):
             if effective - order[-1] <= self.microseconds:
@@ -247,6 +287,10 @@ class ChangedAddress(PerCustomer):
     def save(self):
         super().save()
         self.sent.save()
+        for key, orders in self.open.added.items():
+            if orders:
+                self._close(key, orders[-1][-1])
+        self.open.save()
 
 
 def _side(records: DataFrame, side: int, headers: bool) -> DataFrame:
