@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from tidelog.streaming.keyed import ADDRESS, ORDER, ChangedAddress
+from tidelog.streaming.keyed import ADDRESS, ORDER, ChangedAddress, NextAddress
 
 
 class Handle:
@@ -54,3 +54,13 @@ def test_orders_closed_within_a_batch_stay_out_of_the_state():
     assert _take(ChangedAddress(5), handle, (ADDRESS, 1001, None), (ADDRESS, 1002, "Seoul")) == []
     got = _take(ChangedAddress(5), handle, (ADDRESS, 1003, "Busan"))
     assert got == [(f"o{at}", "Busan") for at in range(998, 1001)]
+
+
+def test_orders_released_within_a_batch_stay_out_of_the_state():
+    handle = Handle()
+    orders = [(ORDER, at, f"o{at}") for at in range(1000)]
+    got = _take(NextAddress(), handle, *orders, (ADDRESS, 1000, "Seoul"), (ADDRESS, 1001, None), (ORDER, 1002, "later"))
+    assert got == [(f"o{at}", "Seoul") for at in range(1000)]
+    assert len(handle.maps["orders"]) == 1 and handle.calls < 10
+    assert _take(NextAddress(), handle, (ADDRESS, 1003, "Busan")) == [("later", "Busan")]
+    assert not handle.maps["orders"] and not handle.maps["order_ends"]
