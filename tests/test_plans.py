@@ -64,3 +64,31 @@ def test_a_topic_is_deduplicated_and_written_in_one_shuffle(spark, tmp_path):
     assert _plan(clustered.dropDuplicates(["topic", "partition", "_block", "offset"])).count("Exchange") == 1
     write_topic_once(log, str(tmp_path / "t"))
     assert read_records(spark, str(tmp_path / "t")).count() == 50
+
+
+def test_a_long_partition_is_written_by_many_tasks(spark, tmp_path):
+    from conftest import records
+    from tidelog.sources.sinks import as_topic, write_topic_once
+
+    log = as_topic(records(spark, [(o % 900, o, "k", "v") for o in range(1000)]), "copy")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_topic_once(log, str(tmp_path / "t"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    files = sorted((tmp_path / "t" / "partition=0").glob("*.parquet"))
+    assert len(files) > 1
+    # Each file holds a stretch of offsets of its own.
+    offsets = [[r.offset for r in spark.read.parquet(str(f)).collect()] for f in files]
+    assert sorted(offsets) == offsets and sum(offsets, []) == list(range(900))
+
+
+def test_ranges_of_a_partition_are_merged_by_block(spark):
+    from tidelog.operators.ranges import merge_ranges
+    from tidelog.sources.envelope import RANGES_SCHEMA
+
+    ranges = spark.createDataFrame([("t", 0, 0, 70000), ("t", 0, 70002, 70003), ("t", 0, 70001, 70001)], RANGES_SCHEMA)
+    merged = merge_ranges(ranges)
+    assert "_block" in _plan(merged)
+    assert [tuple(r) for r in merged.collect()] == [("t", 0, 0, 70003)]

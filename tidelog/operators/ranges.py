@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.operators.smalljoin import broadcast_if_small
@@ -32,22 +32,56 @@ def _joined(ranges: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+# Offsets that fit the bits of a long, as a power of two.
+WORD_BITS = 6
+
+
+def _short_ranges(records: DataFrame) -> DataFrame:
+    """The runs of consecutive offsets within each 64 offsets.
+
+    The offsets of a word are gathered as its bits, where the records are read.
+    """
+    bit = F.expr(f"shiftleft(1L, int(offset & {2**WORD_BITS - 1}))")
+    words = records.groupBy(*TP, F.shiftright("offset", WORD_BITS).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bits, start = F.col("_bits"), F.shiftleft("_word", WORD_BITS)
+    firsts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    lasts = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))
+
+    def offsets(of: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.lit(2**WORD_BITS - 1)), lambda place: F.getbit(of, place) == 1)
+        return F.transform(places, lambda place: start + place)
+
+    runs = F.arrays_zip(offsets(firsts).alias("first_offset"), offsets(lasts).alias("last_offset"))
+    return words.select(*TP, F.inline(runs).alias("first_offset", "last_offset"))
+
+
 def offset_ranges(records: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
     """The longest runs of consecutive offsets in each partition of ``records``.
 
-    They are found within blocks of offsets first, so that no task holds all
-    records of a partition. Output: topic, partition, first_offset, last_offset.
+    They are found within 64 offsets first, so that no single records are
+    sorted. Output: topic, partition, first_offset, last_offset.
     """
-    offset = F.col("offset")
-    single = records.select(
-        *TP, F.shiftright("offset", block_bits).alias("_block"), offset.alias("first_offset"), offset.alias("last_offset")
-    )
-    return merge_ranges(_joined(single, [*TP, "_block"]))
+    return merge_ranges(_short_ranges(records), block_bits=block_bits)
+
 
+def merge_ranges(*ranges: DataFrame, block_bits: int = DEFAULT_BLOCK_BITS) -> DataFrame:
+    """The union of tables of ranges, each as long as it can be.
 
-def merge_ranges(*ranges: DataFrame) -> DataFrame:
-    """The union of tables of ranges, each as long as it can be."""
-    return _joined(reduce(DataFrame.unionByName, [r.select(*RANGE) for r in ranges]), TP).select(*RANGE)
+    Ranges are joined within blocks of offsets. Only those that reach a block's
+    edge can go on in the next one, so no task holds all ranges of a partition.
+    """
+    blocks = F.sequence(F.shiftright("first_offset", block_bits), F.shiftright("last_offset", block_bits))
+    start = F.shiftleft("_block", block_bits)
+    end = start + (2**block_bits - 1)
+    pieces = reduce(DataFrame.unionByName, [r.select(*RANGE) for r in ranges]).withColumn("_block", F.explode(blocks))
+    pieces = pieces.select(
+        *TP, "_block",
+        F.greatest("first_offset", start).alias("first_offset"),
+        F.least("last_offset", end).alias("last_offset"),
+    )
+    joined = _joined(pieces, [*TP, "_block"])
+    at_edge = (F.col("first_offset") == start) | (F.col("last_offset") == end)
+    return joined.where(~at_edge).select(*RANGE).unionByName(_joined(joined.where(at_edge), TP).select(*RANGE))
 
 
 def ranges_within(known: DataFrame, landed: DataFrame) -> DataFrame:

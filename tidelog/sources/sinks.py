@@ -59,12 +59,19 @@ def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def write_topic_once(records: DataFrame, path: str, mode: str = "append") -> None:
-    """As :func:`write_topic`, with copies of a record dropped in the same shuffle."""
-    block = F.shiftright(F.col("offset"), WRITE_BLOCK_BITS)
-    clustered = records.withColumn("_block", block).repartition("topic", "partition", "_block")
-    # Copies share a block, so Spark finds them where they are.
-    once = clustered.dropDuplicates(["topic", "partition", "_block", "offset"]).drop("_block")
-    once.sortWithinPartitions("partition", "offset").write.mode(mode).partitionBy("partition").parquet(path)
+    """As :func:`write_topic`, with copies of a record dropped in the same shuffle.
+
+    Each task gets a stretch of offsets that Spark cuts by size, so what it has
+    to sort stays small however long a partition is.
+    """
+    once_each(records).write.mode(mode).partitionBy("partition").parquet(path)
+
+
+def once_each(records: DataFrame) -> DataFrame:
+    """Records without copies, in stretches of ascending partition and offset."""
+    # The topic is left out here: if it is a constant, Spark would not see that copies are together already.
+    stretches = records.repartitionByRange("partition", "offset")
+    return stretches.dropDuplicates(["partition", "offset", "topic"]).sortWithinPartitions("partition", "offset")
 
 
 def read_topic_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
