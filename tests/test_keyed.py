@@ -1,8 +1,10 @@
 """How often the continuous joins turn to Spark's state."""
 
 import pandas as pd
+import pyarrow as pa
 
 from tidelog.streaming.keyed import ADDRESS, ORDER, ChangedAddress, NextAddress
+from tidelog.streaming.packed import Unpacked, pack, unpack
 
 
 class Handle:
@@ -64,3 +66,24 @@ def test_orders_released_within_a_batch_stay_out_of_the_state():
     assert len(handle.maps["orders"]) == 1 and handle.calls < 10
     assert _take(NextAddress(), handle, (ADDRESS, 1003, "Busan")) == [("later", "Busan")]
     assert not handle.maps["orders"] and not handle.maps["order_ends"]
+
+
+def test_records_reach_the_state_many_in_a_row():
+    batch = pa.table({
+        "partition": [n % 2 for n in range(2000)],
+        "offset": range(2000),
+        "value": [None if n % 7 == 0 else f"v{n}" for n in range(2000)],
+    })
+    rows = pack(batch, ["partition"]).to_pandas()
+    assert len(rows) == 8
+    assert all(set(t["partition"].to_pylist()) == {p} for p, t in zip(rows["partition"], unpack([rows]), strict=True))
+    assert pa.concat_tables(unpack([rows])).sort_by("offset") == batch
+    # What follows gets the records as they were.
+    handle = Handle()
+    records = [(ORDER, "k", "cup", 0, 1, 1, None, 1, 3), (ADDRESS, "k", "Seoul", 0, 2, 2, None, 2, 3)]
+    columns = ["side", "key", "value", "partition", "offset", "timestamp", "headers", "effective", "bucket"]
+    table = pa.Table.from_pandas(pd.DataFrame(records, columns=columns))
+    processor = Unpacked(NextAddress())
+    processor.init(handle)
+    found = list(processor.handleInputRows((3,), iter([pack(table, ["bucket"]).to_pandas()]), None))
+    assert [(r.value, r.address) for rows in found for r in rows.itertuples()] == [("cup", "Seoul")]

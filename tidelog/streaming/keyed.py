@@ -10,6 +10,9 @@ Two steps, each with state of its own:
    their own entries in the state: a micro-batch reads and writes only the keys
    that it holds, however long the history is.
 
+Records reach both steps packed (:mod:`tidelog.streaming.packed`), as handing
+them over one by one takes most of the time.
+
 A task holds one partition's or one bucket's share of a micro-batch, so cap the
 batch (``max_files_per_trigger``, or the broker's ``maxOffsetsPerTrigger``); a
 large backlog is a case for the batch join. Times travel as microseconds, which
@@ -24,19 +27,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidelog.functions.text import decode_utf8
 from tidelog.operators.records import Predicate
+from tidelog.streaming.packed import Unpacked, pack, packed, portions, unpack
 from tidelog.streaming.seen import first_sightings
 
 ADDRESS, ORDER = 0, 1
 
 HEADERS = "headers array<struct<key: string, value: binary>>"
-RECORD = f"side int, topic string, partition int, offset long, key string, value string, timestamp long, {HEADERS}"
-TIMED = f"{RECORD}, effective long"
 ORDER_FIELDS = ["value", "partition", "offset", "timestamp", "headers"]
 ORDER_STATE = f"value string, partition int, offset long, timestamp long, {HEADERS}, effective long"
 RESULT = f"key string, value string, partition int, offset long, timestamp long, {HEADERS}, address string"
@@ -46,7 +50,10 @@ KEY_BUCKETS = 1024
 
 
 class EffectiveTime(StatefulProcessor):
-    """Per topic partition: records not seen before, with their effective time."""
+    """Per topic partition: records not seen before, with their effective time, packed by bucket.
+
+    Records without a bucket count for the time only.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.latest = handle.getValueState("latest", "timestamp long")
@@ -57,19 +64,29 @@ class EffectiveTime(StatefulProcessor):
         return [(r[0], r[1]) for r in found[0]] if found else []
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        records = pd.concat(rows, ignore_index=True)
-        records = records.iloc[np.argsort(records["offset"].to_numpy(), kind="stable")]
+        tables = list(unpack(rows))
+        offsets, times = (np.concatenate([t[c].to_numpy() for t in tables]) for c in ("offset", "timestamp"))
+        order = np.argsort(offsets, kind="stable")
         new = first_sightings(
-            records["offset"].to_numpy(), self._ranges, lambda block, ranges: self.seen.updateValue((block,), (ranges,))
+            offsets[order], self._ranges, lambda block, ranges: self.seen.updateValue((block,), (ranges,))
         )
         if not new.any():
             return
-        records = records[new]
-        latest = np.maximum.accumulate(records["timestamp"].to_numpy())
+        order = order[new]
+        latest = np.maximum.accumulate(times[order])
         if self.latest.exists():
             latest = np.maximum(latest, self.latest.get()[0])
         self.latest.update((int(latest[-1]),))
-        yield records.assign(effective=latest)
+        effective, taken = np.zeros(len(offsets), np.int64), np.zeros(len(offsets), bool)
+        effective[order], taken[order] = latest, True
+        done = 0
+        for records in portions(tables):
+            these = slice(done, done + len(records))
+            done += len(records)
+            records = records.append_column("effective", pa.array(effective[these]))
+            records = records.filter(pc.and_(pa.array(taken[these]), pc.is_valid(records["bucket"])))
+            if len(records):
+                yield pack(records, ["bucket"]).to_pandas()
 
     def close(self) -> None:
         pass
@@ -319,10 +336,11 @@ def per_customer(
     adds to those of :data:`RESULT`.
     """
     both = _side(addresses, ADDRESS, False).unionByName(_side(orders, ORDER, headers))
-    timed = both.groupBy("side", "topic", "partition").transformWithStateInPandas(EffectiveTime(), TIMED, "append", "None")
-    timed = timed.where("key is not null")
+    taken = F.col("key").isNotNull()
     if predicate is not None:
-        timed = timed.where((F.col("side") == ADDRESS) | predicate(F.col("key"), F.col("value")))
-    timed = timed.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(key_buckets)))
-    found = timed.groupBy("bucket").transformWithStateInPandas(processor, RESULT + more, "append", "None")
+        taken &= (F.col("side") == ADDRESS) | predicate(F.col("key"), F.col("value"))
+    both = both.withColumn("bucket", F.when(taken, F.pmod(F.xxhash64("key"), F.lit(key_buckets))))
+    sources = packed(both, "side int, topic string, partition int").groupBy("side", "topic", "partition")
+    timed = sources.transformWithStateInPandas(EffectiveTime(), "bucket long, records binary", "append", "None")
+    found = timed.groupBy("bucket").transformWithStateInPandas(Unpacked(processor), RESULT + more, "append", "None")
     return found.withColumn("timestamp", F.timestamp_micros("timestamp"))
