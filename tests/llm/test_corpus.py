@@ -161,6 +161,14 @@ def test_short_texts_pass_the_language_stage(spark):
     assert found == {1: "aa", 2: "bb", 3: "bb", 5: "bb"}
 
 
+def test_filters_on_the_language_read_no_text_twice(spark):
+    docs = spark.createDataFrame([(1, "stuvwxyz " * 9), (2, "12.")], "doc_id long, text string")
+    filters = language.LanguageFilters.build({"b": language.gram_codes("stuvwxyz " * 9)})
+    found = language.detect_language(docs, filters).where("lang_pred <> 'und'")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert rows(found, "lang_pred") == {1: "b"}
+
+
 def test_long_texts_are_read_in_steps(monkeypatch):
     filters = language.LanguageFilters.build({"a": language.gram_codes("abcdefgh" * 9), "b": language.gram_codes("stuvwxyz" * 9)})
     whole = filters.detect("abcdefgh" * 50 + "stuv")

@@ -128,7 +128,8 @@ def detect_language(docs: DataFrame, filters: LanguageFilters, text: str = "text
         return pd.DataFrame(found, columns=["lang", "score"])
 
     has_letter = F.coalesce(F.col(text).rlike(LETTER), F.lit(False))
-    found = docs.drop("lang_pred", "score").withColumn("_found", detect(text))
+    # Not deterministic, or a later filter on the language would read every text a second time.
+    found = docs.drop("lang_pred", "score").withColumn("_found", detect.asNondeterministic()(text))
     return found.withColumns(
         {
             "lang_pred": F.when(has_letter, F.col("_found.lang")).otherwise(UNDETERMINED),
