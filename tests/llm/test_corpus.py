@@ -117,6 +117,34 @@ def test_special_tokens_in_a_text_keep_their_ids():
         assert np.frombuffer(b"".join(words.values_of(text.split(" "))), "<u4").tolist() == want
 
 
+def test_words_of_latin_letters_go_to_the_model_alone(monkeypatch):
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    encoded = []
+
+    class Watched:
+        from_file = staticmethod(lambda _: Watched())
+
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Watched)
+    words = packing.word_token_ids.__wrapped__(path)
+    letters = [c for c in map(chr, range(0x300)) if c.isalpha()]
+    made = [w for c in letters for w in (c, f"th{c}re", f"{c}{c.swapcase()}n,")] + ["Été", "niño.", "GRÖSSE!!", "l'été", "e\u0301te"]
+    for word in made:
+        want = tokenizer.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(words[word], "<u4").tolist() == want, word
+    assert {",", ".", "!!", "l'été"} <= set(encoded)
+    assert not {"é", "thñre", "ßSSn,", "Été", "niño.", "GRÖSSE!!"} & set(encoded)
+
+
 def test_open_sequences_take_the_best_fit_and_close_the_fullest():
     bins = packing.OpenSequences(capacity=10, limit=2)
     assert [bins.place(n) for n in (6, 7, 3, 9)] == [(0, 0), (1, 0), (1, 7), (2, 0)]

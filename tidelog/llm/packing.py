@@ -12,7 +12,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
-from string import ascii_letters, punctuation
+from string import punctuation
 
 import pandas as pd
 from pyspark import TaskContext
@@ -23,6 +23,7 @@ from tidelog.llm.wordcache import WordCache
 
 CAPACITY = 4096
 OPEN_SEQUENCES = 1024
+LATIN_LETTERS = [c for c in map(chr, range(0x250)) if c.isalpha()]
 
 
 class OpenSequences:
@@ -70,7 +71,7 @@ def word_token_ids(path: str) -> WordCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    model, plain = tokenizer.model, splits_at_marks(tokenizer)
+    to_model, letters = tokenizer.model.tokenize, letters_as_read(tokenizer)
 
     def encode_any(text: str) -> bytes:
         return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -78,22 +79,34 @@ def word_token_ids(path: str) -> WordCache:
     marks = lru_cache(10_000)(encode_any)
 
     def encode(word: str) -> bytes:
-        letters = word.rstrip(punctuation)
-        if not (plain and letters.isascii() and letters.isalpha()):
+        stem = word.rstrip(punctuation)
+        try:
+            read = "".join(map(letters.__getitem__, stem))
+        except KeyError:
+            read = ""
+        if not read:
             return encode_any(word)
         # The model alone takes a third of the time.
-        ids = array("I", [x.id for x in model.tokenize(letters.lower())]).tobytes()
-        return ids + marks(word[len(letters) :]) if len(letters) < len(word) else ids
+        ids = array("I", [x.id for x in to_model(read)]).tobytes()
+        return ids + marks(word[len(stem) :]) if len(stem) < len(word) else ids
 
     return WordCache(encode)
 
 
-def splits_at_marks(tokenizer) -> bool:
-    """Whether ASCII letters reach the model in lower case, apart from marks that follow them."""
+def letters_as_read(tokenizer) -> dict[str, str]:
+    """What the model reads for each Latin letter, such as a lower-case one or a symbol for each byte.
+
+    Empty if the tokenizer does not keep a word of such letters whole and apart from marks that follow it.
+    """
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return False
-    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(ascii_letters + punctuation))
-    return [text for text, _ in pieces] == [ascii_letters.lower(), punctuation]
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        return [x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    # A letter that falls apart, as a dotted capital I may, is left to the tokenizer.
+    letters = {c: found[0] for c in LATIN_LETTERS if len(found := pieces(c)) == 1}
+    return letters if pieces("".join(letters) + punctuation) == ["".join(letters.values()), punctuation] else {}
 
 
 def pack_documents(
