@@ -45,6 +45,18 @@ def test_subscription_goes_on_where_it_stopped(spark, tmp_path):
     assert read() == (sorted([*second, ("test", 0, 8)]), positions)
 
 
+def test_subscription_leaves_out_old_records_and_headers_in_the_scan(spark, tmp_path):
+    test, run = str(tmp_path / "test"), str(tmp_path / "run")
+    history = spark.createDataFrame([("g", "test", 0, 4, None, EPOCH)], COMMIT_SCHEMA)
+    _land(spark, f"{test}/a", [(2, 2, "k", "v"), (4, 4, None, None), (4, 4, None, None)], "test")
+    query = start_subscription(spark, [test], history, "g", f"{run}/out", f"{run}/ck")
+    query.awaitTermination()
+    assert [(r.offset, r.key, r.value) for r in spark.read.parquet(f"{run}/out").collect()] == [(4, None, None)]
+    scan = query._jsq.explainInternal(True)
+    assert "GreaterThanOrEqual(offset,4)" in scan and "ReadSchema" in scan
+    assert "headers" not in scan.split("ReadSchema")[1].splitlines()[0]
+
+
 def test_positions_reach_the_scan(spark, tmp_path):
     rows = [(o, o, "k", "v", p) for o in range(100) for p in range(3)]
     write_topic(records(spark, rows, topic="t"), str(tmp_path / "t"))

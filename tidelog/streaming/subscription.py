@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.operators.offsets import TP, group_positions, merge_positions, next_offsets, read_past_positions
 from tidelog.plans.progress import PositionStore
-from tidelog.sources.envelope import COMMIT_SCHEMA
-from tidelog.sources.sinks import write_topic_once
+from tidelog.sources.envelope import COMMIT_SCHEMA, JOINED_SCHEMA, TEXT_COLUMNS
+from tidelog.sources.sinks import read_topic_folder, write_topic_once
 from tidelog.sources.topics import decode_records, read_commits, read_records
 from tidelog.streaming.topics import open_source, run_folder, start_once
 
@@ -61,16 +61,18 @@ def start_subscription(
     start = store.read(0)
 
     def write(new: DataFrame, batch_id: int) -> None:
-        read = read_past_positions(new, start)
-        write_topic_once(decode_records(read), run_folder(out, batch_id), mode="overwrite")
+        folder = run_folder(out, batch_id)
+        write_topic_once(decode_records(new), folder, mode="overwrite")
         before = store.read_before(batch_id + 1)
-        now = merge_positions(before, read).cache()
+        now = merge_positions(before, read_topic_folder(spark, folder, JOINED_SCHEMA)).cache()
         _commit(spark, now, before, group_id, os.path.join(commits, f"seq={batch_id + 1}"))
         store.save(batch_id + 1, now)
         now.unpersist()
 
-    streams = [open_source(spark, s, max_files_per_trigger) for s in sources]
-    return start_once(reduce(DataFrame.unionByName, streams), write, checkpoint, trigger)
+    # Each use of a micro-batch reads its files anew, so columns and records not needed are left out before it.
+    streams = [open_source(spark, s, max_files_per_trigger).select(*TEXT_COLUMNS) for s in sources]
+    records = read_past_positions(reduce(DataFrame.unionByName, streams), start)
+    return start_once(records, write, checkpoint, trigger)
 
 
 def read_new_commits(spark: SparkSession, checkpoint: str) -> DataFrame:
