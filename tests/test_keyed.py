@@ -3,7 +3,9 @@
 import pandas as pd
 import pyarrow as pa
 
-from tidelog.streaming.keyed import ADDRESS, ORDER, ChangedAddress, NextAddress
+from conftest import records
+from test_join import ADDRESSES, ORDERS
+from tidelog.streaming.keyed import ADDRESS, ORDER, ChangedAddress, CurrentAddress, NextAddress, per_customer
 from tidelog.streaming.packed import Unpacked, pack, unpack
 
 
@@ -87,3 +89,18 @@ def test_records_reach_the_state_many_in_a_row():
     processor.init(handle)
     found = list(processor.handleInputRows((3,), iter([pack(table, ["bucket"]).to_pandas()]), None))
     assert [(r.value, r.address) for rows in found for r in rows.itertuples()] == [("cup", "Seoul")]
+
+
+def test_headers_are_packed_only_if_asked_for(spark):
+    for headers in (False, True):
+        joined = per_customer(records(spark, ORDERS), records(spark, ADDRESSES), CurrentAddress(), headers=headers)
+        plan = joined._jdf.queryExecution().analyzed().toString()
+        packing = next(line for line in plan.splitlines() if "MapInArrow" in line)
+        assert ("headers" in packing) == headers
+    # Orders that come without headers have none.
+    processor = CurrentAddress()
+    processor.init(Handle())
+    rows = [(ADDRESS, "k", "Seoul", 0, 1, 1, 1), (ORDER, "k", None, 0, 1, 2, 2), (ORDER, "k", "cup", 0, 2, 3, 3)]
+    columns = ["side", "key", "value", "partition", "offset", "timestamp", "effective"]
+    found = pd.concat(processor.handleInputRows((0,), iter([pd.DataFrame(rows, columns=columns)]), None))
+    assert found.values.tolist() == [["k", "cup", 0, 2, 3, None, "Seoul"]]

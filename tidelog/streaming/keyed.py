@@ -205,6 +205,8 @@ class PerCustomer(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         records = pd.concat(rows, ignore_index=True).sort_values(["effective", "side", "offset"])
+        if "headers" not in records:
+            records["headers"] = None
         out: list[tuple] = []
         fields = [records[c].tolist() for c in ("side", "key", *ORDER_FIELDS, "effective")]
         for side, customer, *order in zip(*fields):
@@ -336,6 +338,9 @@ def per_customer(
     adds to those of :data:`RESULT`.
     """
     both = _side(addresses, ADDRESS, False).unionByName(_side(orders, ORDER, headers))
+    if not headers:
+        # Handing a column of null lists to Python takes longer than all the others together.
+        both = both.drop("headers")
     taken = F.col("key").isNotNull()
     if predicate is not None:
         taken &= (F.col("side") == ADDRESS) | predicate(F.col("key"), F.col("value"))
