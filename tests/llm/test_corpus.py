@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import re
 import uuid
 
 import numpy as np
@@ -238,6 +239,23 @@ def test_an_edit_leaves_most_of_a_single_paragraph(spark):
     assert found[5]["fingerprint"] == found[7]["fingerprint"] != found[6]["fingerprint"]
 
 
+def test_texts_are_cut_after_each_sentence_and_64_characters(spark):
+    # Made up to hold every mark, empty lines and long stretches without a mark.
+    cases = {
+        "One.Two!Three?Four;一。二！三？四；five": ["One.", "Two!", "Three?", "Four;", "一。", "二！", "三？", "四；", "five"],
+        "\n\nWait?!。 \n...": ["", "", "Wait?!。", " ", "..."],
+        "é" * 64 + "!" + "😀" * 65 + "；": ["é" * 64 + "!", "😀" * 64, "😀；"],
+        "漢" * 130: ["漢" * 64, "漢" * 64, "漢" * 2],
+        "": [""],
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "text string")
+    found = df.select("text", F.regexp_extract_all("text", F.lit(fingerprint.PIECE), F.lit(0)).alias("pieces")).collect()
+    assert {r["text"]: r["pieces"] for r in found} == cases
+    # No class of the pattern lists more than two characters beyond Latin-1, but for the one of the marks themselves.
+    classes = re.findall(r"\[\^[^\[\]]*\]", fingerprint.PIECE)
+    assert classes and all(sum(c > "\xff" for c in characters) <= 2 for characters in classes)
+
+
 @pytest.mark.parametrize("per_block", [5_000, 7])
 def test_next_document_and_edit(docs, empty, texts, monkeypatch, per_block):
     monkeypatch.setattr(fingerprint, "ROWS_PER_BLOCK", per_block)

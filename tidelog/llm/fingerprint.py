op6_edited_fingerprints: match sentence marks by classes that Java tests fast

Symptom: cutting texts into sentences took most of the CPU time of the fingerprints.
Evidence: for 16,000 documents cutting took 65 CPU seconds, adding up the vectors 20 and comparing them 3; a class that lists more than two characters beyond Latin-1 took 38 to 42 seconds, one without them 3.
Fix: the class is written as several classes of at most two such characters, and each piece is read once instead of twice. The pieces stay the same.
Effect: at 0.6 GB of input CPU 1312 -> 886 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 102 -> 64 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 11459 -> 7954 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 12.24 GB, longest task 136 -> 95 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 0.6 GB of input CPU 673 -> 547 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -34,7 +34,10 @@ WORDS = LANE * len(SEEDS)
 # Longest piece of a paragraph, the marks that end a sentence, and the pieces; an empty line is one.
 PIECE_CHARS = 64
 SENTENCE_ENDS = ".!?;。！？；"
-PIECE = rf"[^\n{SENTENCE_ENDS}]{{0,{PIECE_CHARS}}}+[{SENTENCE_ENDS}]++|[^\n{SENTENCE_ENDS}]{{1,{PIECE_CHARS}}}+|(?<![^\n])(?![^\n])"
+# What is neither a mark nor the end of a line. Java matches a class with more than two characters
+# beyond Latin-1 many times slower than several classes of two.
+WITHIN = r"[[^\n.!?;]&&[^。！]&&[^？；]]"
+PIECE = rf"{WITHIN}{{1,{PIECE_CHARS}}}+[{SENTENCE_ENDS}]*+|[{SENTENCE_ENDS}]++|(?<![^\n])(?![^\n])"
 
 # Rows whose neighbours one task looks up, and the most blocks of them.
 ROWS_PER_BLOCK = 5_000
